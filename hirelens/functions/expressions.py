@@ -83,3 +83,16 @@ def exact_median(c: Column | str) -> Column:
 def exact_quantile(c: Column | str, q: float) -> Column:
     """Continuous q-quantile, interpolating at position 1 + q(n-1)."""
     return F.percentile(_col(c), F.lit(q))
+
+
+def null_safe_join(left, right, keys: list[str], how: str = "inner"):
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group).
+
+    Columns of ``right`` named in ``keys`` are dropped from the result.
+    """
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import cleaning, funnel
+from hirelens.operators import cleaning, forecast, funnel, stats
 from hirelens.sources.readers import read_raw_tables, read_table
 
 
@@ -152,3 +152,114 @@ def rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def final_stage_passers(spark: SparkSession, source_dir: str) -> DataFrame:
     return funnel.final_stage_passers(Tables(spark, source_dir).events)
+
+
+# Hypothesis tests.
+
+
+def _durations(t: Tables) -> DataFrame:
+    return funnel.hire_durations(t.candidates, t.offers)
+
+
+def channel_tth_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.channel_tth_summary(_durations(Tables(spark, source_dir)))
+
+
+def linkedin_tth_ttest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.linkedin_tth_ttest(_durations(Tables(spark, source_dir)))
+
+
+def department_tth_ttest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.department_tth_ttest(_durations(Tables(spark, source_dir)))
+
+
+def channel_ttest_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stats.channel_ttest_by_department(_durations(Tables(spark, source_dir)))
+
+
+def recruiter_reason_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return stats.recruiter_reason_crosstab(t.events, t.recruiters)
+
+
+def expected_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return stats.expected_reason_counts(t.events, t.recruiters)
+
+
+def recruiter_reason_chi_square(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return stats.recruiter_reason_chi_square(t.events, t.recruiters)
+
+
+def reason_chi_square_by_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return stats.reason_chi_square_by_stage(t.events, t.recruiters)
+
+
+def recruiter_median_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return stats.recruiter_median_span(t.events, t.recruiters)
+
+
+def recruiter_acceptance_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return stats.recruiter_acceptance_rate(t.events, t.recruiters, t.offers)
+
+
+def recruiter_speed_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return stats.recruiter_speed_summary(t.events, t.recruiters, t.offers)
+
+
+def speed_acceptance_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return stats.speed_acceptance_correlation(t.events, t.recruiters, t.offers)
+
+
+# Forecasts.
+
+
+def _forecast(spark: SparkSession, source_dir: str, by=()) -> forecast.HireForecast:
+    t = Tables(spark, source_dir)
+    return forecast.HireForecast(t.candidates, t.offers, by=by)
+
+
+def monthly_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.monthly_applications(Tables(spark, source_dir).candidates)
+
+
+def monthly_hires(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.monthly_hires(Tables(spark, source_dir).offers)
+
+
+def monthly_hiring_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _forecast(spark, source_dir).series
+
+
+def hire_trend_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _forecast(spark, source_dir).fit
+
+
+def hire_trend_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _forecast(spark, source_dir).residuals
+
+
+def hire_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _forecast(spark, source_dir).projection.drop("step")
+
+
+def target_shortfall(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _forecast(spark, source_dir).target
+
+
+def forecast_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _forecast(spark, source_dir).band.drop("step", "cumulative_hires")
+
+
+def application_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.application_trend(_forecast(spark, source_dir).series)
+
+
+def hire_forecast_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _forecast(spark, source_dir, by=["department"]).projection.drop("step")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from hirelens.operators import cleaning, funnel
+from hirelens.operators import cleaning, forecast, funnel, stats
 from hirelens.plans import queries
 from tests.compare import assert_matches
 from tests.conftest import data_root
@@ -48,6 +48,37 @@ CASES = {
 }
 
 
+CASES.update(
+    {
+        "channel_tth_summary": (queries.channel_tth_summary, stats.CHANNEL_TTH_SUMMARY_SQL),
+        "recruiter_reason_crosstab": (
+            queries.recruiter_reason_crosstab,
+            stats.RECRUITER_REASON_CROSSTAB_SQL,
+        ),
+        "expected_reason_counts": (queries.expected_reason_counts, stats.EXPECTED_REASON_COUNTS_SQL),
+        "recruiter_median_span": (queries.recruiter_median_span, stats.RECRUITER_MEDIAN_SPAN_SQL),
+        "recruiter_acceptance_rate": (
+            queries.recruiter_acceptance_rate,
+            stats.RECRUITER_ACCEPTANCE_RATE_SQL,
+        ),
+        "recruiter_speed_summary": (queries.recruiter_speed_summary, stats.RECRUITER_SPEED_SUMMARY_SQL),
+        "monthly_applications": (queries.monthly_applications, forecast.MONTHLY_APPLICATIONS_SQL),
+        "monthly_hires": (queries.monthly_hires, forecast.MONTHLY_HIRES_SQL),
+        "monthly_hiring_series": (queries.monthly_hiring_series, forecast.MONTHLY_HIRING_SERIES_SQL),
+        "hire_trend_fit": (queries.hire_trend_fit, forecast.HIRE_TREND_FIT_SQL),
+        "hire_trend_residuals": (queries.hire_trend_residuals, forecast.HIRE_TREND_RESIDUALS_SQL),
+        "hire_projection": (queries.hire_projection, forecast.HIRE_PROJECTION_SQL),
+        "target_shortfall": (queries.target_shortfall, forecast.TARGET_SHORTFALL_SQL),
+        "forecast_band": (queries.forecast_band, forecast.FORECAST_BAND_SQL),
+        "application_trend": (queries.application_trend, forecast.APPLICATION_TREND_SQL),
+        "hire_forecast_by_department": (
+            queries.hire_forecast_by_department,
+            forecast.HIRE_FORECAST_BY_DEPARTMENT_SQL,
+        ),
+    }
+)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, folder):
