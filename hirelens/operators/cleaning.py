@@ -39,19 +39,27 @@ def dedup_candidates(
     key: str = "candidate_id",
     order_by: str = "application_date",
     tie_break: list[str] | None = None,
+    rows_col: str | None = None,
 ) -> DataFrame:
     """One whole row per ``key``: the earliest ``order_by`` (NULL loses).
 
     Ties go to the smallest ``tie_break`` values in order, strings by code
     point, NULL last. Implemented as ``min`` over a struct whose fields are
     (is-NULL, value) pairs, so NULL sorts last and no value is altered.
+    ``rows_col``, if given, names an extra column with the input rows per key.
     """
     tie_break = DEDUP_TIE_BREAK if tie_break is None else tie_break
     order = [order_by, *tie_break]
     rest = [c for c in candidates.columns if c != key and c not in order]
     fields = [x for c in order for x in _null_last(c)] + [F.col(c) for c in rest]
-    best = candidates.groupBy(key).agg(F.min(F.struct(*fields)).alias("_best"))
-    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in candidates.columns if c != key])
+    aggs = [F.min(F.struct(*fields)).alias("_best")]
+    if rows_col:
+        aggs.append(F.count("*").alias(rows_col))
+    best = candidates.groupBy(key).agg(*aggs)
+    extra = [rows_col] if rows_col else []
+    return best.select(
+        key, *[F.col(f"_best.{c}").alias(c) for c in candidates.columns if c != key], *extra
+    )
 
 
 def standard_channel(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import cleaning, forecast, funnel, stats
+from hirelens.operators import cleaning, forecast, funnel, journey, quality, stats
 from hirelens.sources.readers import read_raw_tables, read_table
 
 
@@ -263,3 +263,66 @@ def application_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hire_forecast_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
     return _forecast(spark, source_dir, by=["department"]).projection.drop("step")
+
+
+# Audits and constraint checks.
+
+
+def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return quality.cleaning_audit(t.raw("candidates"), t.raw("pipeline_events"), t.offers)
+
+
+def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    offers = cleaning.flag_offer_date_inversions(t.offers)
+    return quality.validation_summary(t.candidates, t.events, offers)
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_primary_keys(Tables(spark, source_dir).all_raw())
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(Tables(spark, source_dir).all_raw())
+
+
+def check_column_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_column_rules(Tables(spark, source_dir).all_raw())
+
+
+# Journeys and operational reports.
+
+
+def candidate_journey(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return journey.candidate_journey(t.candidates, t.events, t.offers)
+
+
+def stage_attrition(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journey.stage_attrition(Tables(spark, source_dir).events)
+
+
+def stage_sequence_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journey.stage_sequence_check(Tables(spark, source_dir).events)
+
+
+def expired_pending_offers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journey.expired_pending_offers(Tables(spark, source_dir).offers)
+
+
+def role_headcount_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journey.role_headcount_summary(Tables(spark, source_dir).job_roles)
+
+
+def late_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journey.late_event_audit(Tables(spark, source_dir).events)
+
+
+def recruiter_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return journey.recruiter_scorecard(t.events, t.recruiters, t.offers)
+
+
+def funnel_snapshot_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journey.funnel_snapshot_as_known(Tables(spark, source_dir).raw("pipeline_events"))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from hirelens.operators import cleaning, forecast, funnel, stats
+from hirelens.operators import cleaning, forecast, funnel, journey, quality, stats
 from hirelens.plans import queries
 from tests.compare import assert_matches
 from tests.conftest import data_root
@@ -75,6 +75,22 @@ CASES.update(
             queries.hire_forecast_by_department,
             forecast.HIRE_FORECAST_BY_DEPARTMENT_SQL,
         ),
+        "cleaning_audit": (queries.cleaning_audit, quality.CLEANING_AUDIT_SQL),
+        "validation_summary": (queries.validation_summary, quality.VALIDATION_SUMMARY_SQL),
+        "check_primary_keys": (queries.check_primary_keys, quality.CHECK_PRIMARY_KEYS_SQL),
+        "check_foreign_keys": (queries.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
+        "check_column_rules": (queries.check_column_rules, quality.CHECK_COLUMN_RULES_SQL),
+        "candidate_journey": (queries.candidate_journey, journey.CANDIDATE_JOURNEY_SQL),
+        "stage_attrition": (queries.stage_attrition, journey.STAGE_ATTRITION_SQL),
+        "stage_sequence_check": (queries.stage_sequence_check, journey.STAGE_SEQUENCE_CHECK_SQL),
+        "expired_pending_offers": (queries.expired_pending_offers, journey.EXPIRED_PENDING_OFFERS_SQL),
+        "role_headcount_summary": (queries.role_headcount_summary, journey.ROLE_HEADCOUNT_SUMMARY_SQL),
+        "late_event_audit": (queries.late_event_audit, journey.LATE_EVENT_AUDIT_SQL),
+        "recruiter_scorecard": (queries.recruiter_scorecard, journey.RECRUITER_SCORECARD_SQL),
+        "funnel_snapshot_as_known": (
+            queries.funnel_snapshot_as_known,
+            journey.FUNNEL_SNAPSHOT_AS_KNOWN_SQL,
+        ),
     }
 )
 
