@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.expressions import month_start, null_safe_join
-from hirelens.operators.funnel import _CLEAN
+from hirelens.operators.funnel import CLEAN_LAYER_CTE
 
 HORIZON = 6
 TARGET = 18.0
@@ -239,7 +239,7 @@ class HireForecast:
 
 # Reference SQL (DuckDB) over the raw tables.
 
-MONTHLY_APPLICATIONS_SQL = f"""{_CLEAN}
+MONTHLY_APPLICATIONS_SQL = f"""{CLEAN_LAYER_CTE}
 SELECT date_trunc('month', application_date)::DATE AS month, count(*)::BIGINT AS applications
 FROM clean_candidates WHERE application_date IS NOT NULL GROUP BY 1
 """
@@ -321,7 +321,7 @@ SELECT p.month_dt, p.month_num, p.predicted_hires, p.cumulative_hires, b.band_lo
 FROM p JOIN b ON p.month_num = b.month_num
 """
 
-HIRE_FORECAST_BY_DEPARTMENT_SQL = f"""{_CLEAN},
+HIRE_FORECAST_BY_DEPARTMENT_SQL = f"""{CLEAN_LAYER_CTE},
 a AS (SELECT department, date_trunc('month', application_date)::DATE AS month, count(*) AS applications
       FROM clean_candidates WHERE application_date IS NOT NULL GROUP BY 1, 2),
 h AS (SELECT c.department, date_trunc('month', o.offer_date)::DATE AS month, count(*) AS hires

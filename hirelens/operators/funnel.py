@@ -322,12 +322,12 @@ def final_stage_passers(events: DataFrame, final_stage: str = schemas.FINAL_STAG
 
 # Reference SQL (DuckDB) over the raw tables.
 
-_CLEAN = f"""
+CLEAN_LAYER_CTE = f"""
 WITH clean_candidates AS ({CLEAN_CANDIDATES_SQL}),
 clean_events AS ({CLEAN_STAGE_EVENTS_SQL})
 """
 
-STAGE_CONVERSION_SQL = f"""{_CLEAN}
+STAGE_CONVERSION_SQL = f"""{CLEAN_LAYER_CTE}
 SELECT e.recruiter_id, r.name AS recruiter_name, e.stage_name,
        count(DISTINCT e.candidate_id)::BIGINT AS total_candidates,
        count(DISTINCT CASE WHEN e.outcome = 'pass' THEN e.candidate_id END)::BIGINT AS passed,
@@ -343,13 +343,13 @@ gaps AS (
   FROM clean_events WHERE candidate_id IS NOT NULL)
 """
 
-TIME_IN_STAGE_SQL = f"""{_CLEAN}, {_GAPS_SQL}
+TIME_IN_STAGE_SQL = f"""{CLEAN_LAYER_CTE}, {_GAPS_SQL}
 SELECT stage_name, round(quantile_cont(gap, 0.5), 1) AS median_days,
        round(quantile_cont(gap, 0.9), 1) AS p90_days, count(*)::BIGINT AS n_candidates
 FROM gaps WHERE gap IS NOT NULL GROUP BY stage_name
 """
 
-TIME_IN_STAGE_BY_QUARTER_SQL = f"""{_CLEAN}, {_GAPS_SQL}
+TIME_IN_STAGE_BY_QUARTER_SQL = f"""{CLEAN_LAYER_CTE}, {_GAPS_SQL}
 SELECT stage_name, date_trunc('quarter', event_date)::DATE AS quarter,
        round(quantile_cont(gap, 0.5), 1) AS median_days,
        round(quantile_cont(gap, 0.9), 1) AS p90_days, count(*)::BIGINT AS n_candidates
@@ -364,7 +364,7 @@ FROM {cands} c LEFT JOIN offers o ON c.candidate_id = o.candidate_id
 GROUP BY {keys}
 """
 
-SOURCE_CHANNEL_ROI_SQL = f"""{_CLEAN},
+SOURCE_CHANNEL_ROI_SQL = f"""{CLEAN_LAYER_CTE},
 counts AS ({_CHANNEL_COUNTS.format(keys="c.source_channel", cands="clean_candidates")})
 SELECT source_channel, applications, offers_extended, offers_accepted,
        {pct_sql("offers_extended", "applications", 1)} AS offer_rate_pct,
@@ -373,7 +373,7 @@ SELECT source_channel, applications, offers_extended, offers_accepted,
 FROM counts WHERE applications >= 10
 """
 
-CHANNEL_FUNNEL_BY_COHORT_SQL = f"""{_CLEAN},
+CHANNEL_FUNNEL_BY_COHORT_SQL = f"""{CLEAN_LAYER_CTE},
 dated AS (SELECT *, date_trunc('month', application_date)::DATE AS cohort
           FROM clean_candidates WHERE application_date IS NOT NULL),
 counts AS ({_CHANNEL_COUNTS.format(keys="c.cohort, c.source_channel", cands="dated")})
@@ -389,7 +389,7 @@ SELECT date_trunc('month', offer_date)::DATE AS month, count(*)::BIGINT AS offer
 FROM offers GROUP BY 1
 """
 
-ACCEPTANCE_BY_LEVEL_QUARTER_SQL = f"""{_CLEAN}
+ACCEPTANCE_BY_LEVEL_QUARTER_SQL = f"""{CLEAN_LAYER_CTE}
 SELECT c.role_level, date_trunc('quarter', o.offer_date)::DATE AS quarter, count(*)::BIGINT AS offers,
        count(*) FILTER (WHERE o.accepted)::BIGINT AS accepted,
        {pct_sql("count(*) FILTER (WHERE o.accepted)", "count(*)", 1)} AS acceptance_pct
@@ -408,7 +408,7 @@ SELECT quarter, offers, accepted, {pct_sql("accepted", "offers", 1)} AS acceptan
 FROM l
 """
 
-HIRE_DURATIONS_SQL = f"""{_CLEAN}
+HIRE_DURATIONS_SQL = f"""{CLEAN_LAYER_CTE}
 SELECT o.offer_id, o.candidate_id, c.source_channel, c.department,
        (o.offer_date - c.application_date)::INTEGER AS days_to_hire
 FROM offers o JOIN clean_candidates c ON o.candidate_id = c.candidate_id
@@ -429,7 +429,7 @@ q AS (SELECT d.*, date_trunc('quarter', o.offer_date)::DATE AS quarter FROM d JO
 SELECT department, quarter, {_HIRE_TIME} FROM q GROUP BY department, quarter
 """
 
-RECRUITER_PERFORMANCE_SQL = f"""{_CLEAN},
+RECRUITER_PERFORMANCE_SQL = f"""{CLEAN_LAYER_CTE},
 spans AS (
   SELECT e.recruiter_id, e.candidate_id, (max(e.event_date) - min(e.event_date)) AS span
   FROM clean_events e WHERE e.candidate_id IS NOT NULL GROUP BY 1, 2)
@@ -440,7 +440,7 @@ FROM spans s JOIN recruiters r ON s.recruiter_id = r.recruiter_id
 GROUP BY r.name
 """
 
-REJECTION_REASONS_SQL = f"""{_CLEAN},
+REJECTION_REASONS_SQL = f"""{CLEAN_LAYER_CTE},
 c AS (
   SELECT r.name AS recruiter_name, e.reject_reason, count(*)::BIGINT AS rejections
   FROM clean_events e JOIN recruiters r ON e.recruiter_id = r.recruiter_id
@@ -451,7 +451,7 @@ SELECT recruiter_name, reject_reason, rejections,
 FROM c
 """
 
-FINAL_STAGE_PASSERS_SQL = f"""{_CLEAN}
+FINAL_STAGE_PASSERS_SQL = f"""{CLEAN_LAYER_CTE}
 SELECT candidate_id, max(event_date) AS last_event_date
 FROM clean_events WHERE candidate_id IS NOT NULL
 GROUP BY candidate_id

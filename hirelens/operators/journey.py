@@ -17,7 +17,7 @@ from hirelens.functions.expressions import (
     pct,
 )
 from hirelens.functions.sql_text import pct_sql
-from hirelens.operators.funnel import _CLEAN, FAIL, PASS, PENDING, WITHDRAWN
+from hirelens.operators.funnel import CLEAN_LAYER_CTE, FAIL, PASS, PENDING, WITHDRAWN
 from hirelens.sources import schemas
 
 AS_OF = "2024-08-15"
@@ -216,7 +216,7 @@ def funnel_snapshot_as_known(raw_events: DataFrame, known_at: str = KNOWN_AT) ->
 
 # Reference SQL (DuckDB) over the raw tables.
 
-CANDIDATE_JOURNEY_SQL = f"""{_CLEAN},
+CANDIDATE_JOURNEY_SQL = f"""{CLEAN_LAYER_CTE},
 ev AS (
   SELECT candidate_id, count(*) AS events, min(event_date) AS first_event_date, max(event_date) AS last_event_date,
          arg_max(struct_pack(s := stage_name, o := outcome), (event_date, event_id)) AS l
@@ -237,7 +237,7 @@ _STAGE_ORDER_SQL = (
     + " ELSE 0 END"
 )
 
-STAGE_ATTRITION_SQL = f"""{_CLEAN},
+STAGE_ATTRITION_SQL = f"""{CLEAN_LAYER_CTE},
 s AS (SELECT *, {_STAGE_ORDER_SQL} AS stage_order FROM clean_events WHERE candidate_id IS NOT NULL),
 c AS (
   SELECT stage_order::INTEGER AS stage_order, stage_name, count(DISTINCT candidate_id)::BIGINT AS reached,
@@ -249,7 +249,7 @@ c AS (
 SELECT *, {pct_sql("reached - passed", "reached", 1)} AS attrition_pct FROM c
 """
 
-STAGE_SEQUENCE_CHECK_SQL = f"""{_CLEAN},
+STAGE_SEQUENCE_CHECK_SQL = f"""{CLEAN_LAYER_CTE},
 s AS (SELECT candidate_id, event_date, event_id, {_STAGE_ORDER_SQL} AS o FROM clean_events WHERE candidate_id IS NOT NULL),
 f AS (SELECT *, lag(o) OVER (PARTITION BY candidate_id ORDER BY event_date, event_id) AS prev FROM s WHERE o > 0),
 g AS (SELECT candidate_id, max(o)::INTEGER AS highest_stage, (max(o) - count(DISTINCT o))::INTEGER AS missing_stages,
@@ -272,7 +272,7 @@ SELECT department, count(*)::BIGINT AS roles, count(*) FILTER (WHERE closed_date
 FROM job_roles GROUP BY department
 """
 
-LATE_EVENT_AUDIT_SQL = f"""{_CLEAN},
+LATE_EVENT_AUDIT_SQL = f"""{CLEAN_LAYER_CTE},
 l AS (SELECT event_date, date_diff('microsecond', event_date::TIMESTAMP, loaded_at) AS us FROM clean_events)
 SELECT date_trunc('month', event_date)::DATE AS month, count(*)::BIGINT AS events,
        count(*) FILTER (WHERE us > {LATE_HOURS * 3600 * 1_000_000})::BIGINT AS late_events,
@@ -281,7 +281,7 @@ SELECT date_trunc('month', event_date)::DATE AS month, count(*)::BIGINT AS event
 FROM l GROUP BY 1
 """
 
-RECRUITER_SCORECARD_SQL = f"""{_CLEAN},
+RECRUITER_SCORECARD_SQL = f"""{CLEAN_LAYER_CTE},
 spans AS (SELECT recruiter_id, candidate_id, max(event_date) - min(event_date) AS span
           FROM clean_events WHERE candidate_id IS NOT NULL GROUP BY 1, 2),
 e AS (SELECT recruiter_id, count(DISTINCT candidate_id) AS candidates,

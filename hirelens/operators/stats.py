@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.distributions import chi2_upper_p, t_two_sided_p
 from hirelens.functions.expressions import exact_median, null_safe_join
 from hirelens.operators import funnel
-from hirelens.operators.funnel import _CLEAN, HIRE_DURATIONS_SQL
+from hirelens.operators.funnel import CLEAN_LAYER_CTE, HIRE_DURATIONS_SQL
 
 LINKEDIN = "LinkedIn"
 ALPHA = 0.05
@@ -351,7 +351,7 @@ fails AS (
   WHERE e.outcome = 'fail' AND e.reject_reason <> 'Not Provided')
 """
 
-RECRUITER_REASON_CROSSTAB_SQL = f"""{_CLEAN}, {_FAILS_SQL}
+RECRUITER_REASON_CROSSTAB_SQL = f"""{CLEAN_LAYER_CTE}, {_FAILS_SQL}
 SELECT n.recruiter_name, c.reject_reason,
        (SELECT count(*) FROM fails f WHERE f.recruiter_name = n.recruiter_name AND f.reject_reason = c.reject_reason)::BIGINT AS n
 FROM (SELECT DISTINCT recruiter_name FROM fails) n, (SELECT DISTINCT reject_reason FROM fails) c
@@ -365,7 +365,7 @@ SELECT recruiter_name, reject_reason, n AS observed,
 FROM x
 """
 
-RECRUITER_MEDIAN_SPAN_SQL = f"""{_CLEAN},
+RECRUITER_MEDIAN_SPAN_SQL = f"""{CLEAN_LAYER_CTE},
 spans AS (
   SELECT r.name, e.candidate_id, max(e.event_date) - min(e.event_date) AS span
   FROM clean_events e JOIN recruiters r ON e.recruiter_id = r.recruiter_id
@@ -373,7 +373,7 @@ spans AS (
 SELECT name, quantile_cont(span, 0.5) AS median_tth FROM spans GROUP BY name
 """
 
-RECRUITER_ACCEPTANCE_RATE_SQL = f"""{_CLEAN}
+RECRUITER_ACCEPTANCE_RATE_SQL = f"""{CLEAN_LAYER_CTE}
 SELECT r.name, avg(CASE WHEN o.accepted THEN 1.0 WHEN NOT o.accepted THEN 0.0 END) AS acceptance_rate
 FROM clean_events e JOIN recruiters r ON e.recruiter_id = r.recruiter_id
 LEFT JOIN offers o ON e.candidate_id = o.candidate_id

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import cleaning, forecast, funnel, journey, quality, stats
+from hirelens.operators import approx, cleaning, forecast, funnel, identity, journey, quality, stats
+from hirelens.plans import jobs
+from hirelens.sources.sinks import CatalogTarget
+from hirelens.sources.workspace import new_run_dir
 from hirelens.sources.readers import read_raw_tables, read_table
 
 
@@ -326,3 +329,73 @@ def recruiter_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def funnel_snapshot_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
     return journey.funnel_snapshot_as_known(Tables(spark, source_dir).raw("pipeline_events"))
+
+
+# Approximate reports and identities.
+
+
+def approx_channel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_channel_reach(Tables(spark, source_dir).raw("candidates"))
+
+
+def approx_time_in_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_time_in_stage(Tables(spark, source_dir).events)
+
+
+def approx_recruiter_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return approx.approx_recruiter_span(t.events, t.recruiters)
+
+
+def assign_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.assign_surrogate_ids(Tables(spark, source_dir).candidates)
+
+
+# Jobs. Each run writes under a fresh folder of the session's checkpoint folder.
+
+
+def ingest_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.ingest_raw_tables(spark, source_dir, new_run_dir(spark, "raw"))
+
+
+def _clean_layer(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
+    clean_dir = new_run_dir(spark, "clean")
+    summary = jobs.clean_hiring_tables(spark, source_dir, clean_dir)
+    return clean_dir, summary
+
+
+def clean_hiring_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _clean_layer(spark, source_dir)[1]
+
+
+def replace_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean_dir, _ = _clean_layer(spark, source_dir)
+    root = new_run_dir(spark, "warehouse")
+    return jobs.replace_warehouse_tables(spark, clean_dir, CatalogTarget("hiring", root))
+
+
+def hiring_report_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean_dir, _ = _clean_layer(spark, source_dir)
+    return jobs.hiring_report_batch(spark, clean_dir, new_run_dir(spark, "reports"))
+
+
+def hiring_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean_dir, _ = _clean_layer(spark, source_dir)
+    return jobs.hiring_stats_job(jobs.read_layer(spark, clean_dir, clean=True))
+
+
+def hire_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean_dir, _ = _clean_layer(spark, source_dir)
+    clean = jobs.read_layer(spark, clean_dir, clean=True)
+    return jobs.hire_forecast_job(clean, side_dir=new_run_dir(spark, "forecast"))
+
+
+def export_clean_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean_dir, _ = _clean_layer(spark, source_dir)
+    clean = jobs.read_layer(spark, clean_dir, clean=True)
+    return jobs.export_clean_csv(spark, clean, new_run_dir(spark, "csv"))
+
+
+def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = Tables(spark, source_dir).all_raw()
+    return jobs.quarantine_invalid_rows(spark, raw, new_run_dir(spark, "quarantine"))

@@ -16,25 +16,32 @@ from pyspark.sql import types as T
 
 from hirelens.sources import schemas
 
-# Column values that read as NULL in a CSV feed besides the empty field.
-CSV_NULL_TOKENS: tuple[str, ...] = ()
-
 DATE_FORMAT = "yyyy-MM-dd"
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# CSV options shared by the writer and the reader, so text round-trips:
-# RFC 4180 quote doubling, no trimming, quoted "" for the empty string.
-CSV_OPTIONS = {
+# CSV dialect shared by the writer and the reader: RFC 4180 quote doubling and
+# no trimming, so leading and trailing blanks and tabs survive. The writer
+# leaves NULL as an empty field and writes the empty string as a quoted "".
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": DATE_FORMAT,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
-    "timestampFormat": TIMESTAMP_FORMAT,
+}
+
+# The reader maps only an unquoted empty field to NULL: its NULL token is a
+# control character that never occurs in the feeds, so a quoted "" stays the
+# empty string.
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0001",
 }
 
 
@@ -76,7 +83,11 @@ def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV feed with every column as text."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+    return (
+        spark.read.options(**CSV_READ_OPTIONS)
+        .option("multiLine", str(multi_line).lower())
+        .csv(path)
+    )
 
 
 def csv_scan_typed(
@@ -117,7 +128,7 @@ def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     exploring an unknown feed, not for production loads (use the typed scan).
     """
     return (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_READ_OPTIONS)
         .option("inferSchema", "true")
         .option("preferDate", "true")
         .csv(path)

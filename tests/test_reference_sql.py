@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from hirelens.operators import cleaning, forecast, funnel, journey, quality, stats
+from hirelens.operators import cleaning, forecast, funnel, identity, journey, quality, stats
 from hirelens.plans import queries
 from tests.compare import assert_matches
 from tests.conftest import data_root
@@ -87,6 +87,9 @@ CASES.update(
         "role_headcount_summary": (queries.role_headcount_summary, journey.ROLE_HEADCOUNT_SUMMARY_SQL),
         "late_event_audit": (queries.late_event_audit, journey.LATE_EVENT_AUDIT_SQL),
         "recruiter_scorecard": (queries.recruiter_scorecard, journey.RECRUITER_SCORECARD_SQL),
+        "assign_surrogate_ids": (queries.assign_surrogate_ids, identity.ASSIGN_SURROGATE_IDS_SQL),
+        "clean_hiring_tables": (queries.clean_hiring_tables, quality.VALIDATION_SUMMARY_SQL),
+        "hire_forecast_job": (queries.hire_forecast_job, forecast.HIRE_FORECAST_JOB_SQL),
         "funnel_snapshot_as_known": (
             queries.funnel_snapshot_as_known,
             journey.FUNNEL_SNAPSHOT_AS_KNOWN_SQL,
