@@ -97,7 +97,7 @@ def _catalog_replace(
     swap = {}
     for t in reversed(order):
         name = f"`{db}`.`{t}`"
-        exists = spark.catalog.tableExists(t, db)
+        exists = spark.catalog.tableExists(f"{db}.{t}")
         same = exists and spark.table(name).schema.simpleString() == tables[t].schema.simpleString()
         if exists and not same:
             spark.sql(f"DROP TABLE {name}")
