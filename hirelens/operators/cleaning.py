@@ -111,10 +111,12 @@ def orphan_candidates(candidates: DataFrame, events: DataFrame) -> DataFrame:
 def clean_stage_events(events: DataFrame, label: str = schemas.NOT_PROVIDED) -> DataFrame:
     """One row per event id; a NULL ``reject_reason`` becomes ``label`` on every row.
 
-    Rows sharing an event id are replayed copies of one load, so a whole-row
-    distinct (a hash aggregate on the row) collapses them.
+    Rows sharing an event id are replayed copies of one load, so keeping one
+    row per event id collapses them. Keying the dedup on the id alone (rather
+    than a whole-row distinct) lets column pruning drop unused columns before
+    the shuffle, so a report reading three columns shuffles only those.
     """
-    return events.distinct().withColumn(
+    return events.dropDuplicates(["event_id"]).withColumn(
         "reject_reason", F.coalesce(F.col("reject_reason"), F.lit(label))
     )
 
