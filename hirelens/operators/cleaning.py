@@ -111,12 +111,14 @@ def orphan_candidates(candidates: DataFrame, events: DataFrame) -> DataFrame:
 def clean_stage_events(events: DataFrame, label: str = schemas.NOT_PROVIDED) -> DataFrame:
     """One row per event id; a NULL ``reject_reason`` becomes ``label`` on every row.
 
-    Rows sharing an event id are replayed copies of one load, so keeping one
-    row per event id collapses them. Keying the dedup on the id alone (rather
-    than a whole-row distinct) lets column pruning drop unused columns before
-    the shuffle, so a report reading three columns shuffles only those.
+    Rows sharing an event id are replayed copies of one load, so a whole-row
+    distinct collapses them. A whole-row distinct is a hash aggregate; filters
+    on any column pass below it to the scan; and Catalyst removes it entirely
+    under duplicate-insensitive reports (min/max spans, distinct candidate
+    counts). Keying it on the id alone would narrow the shuffle for reports
+    that count rows, but would block both of those.
     """
-    return events.dropDuplicates(["event_id"]).withColumn(
+    return events.distinct().withColumn(
         "reject_reason", F.coalesce(F.col("reject_reason"), F.lit(label))
     )
 

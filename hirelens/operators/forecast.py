@@ -9,7 +9,7 @@ ordinary least-squares fit is the ``regr_*`` family of aggregates).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.expressions import month_start, null_safe_join
@@ -67,90 +67,107 @@ def monthly_hiring_series(
     return s.withColumn("mean_hires", F.avg("hires").over(w_all))
 
 
-def linear_trend(series: DataFrame, y: str, x: str = "month_num", by=()) -> DataFrame:
-    """Least-squares line of ``y`` on ``x`` per series: n_months, slope, intercept, r2.
-
-    r2 is 1 - SSres/SStot (1 when SStot is 0); all three are NULL below two rows.
-    """
-    by = _key(by)
+def _fit_stats(y: str, x: str):
     ys, xs = F.col(y).cast("double"), F.col(x).cast("double")
-    agg = series.groupBy(*by).agg(
-        F.count("*").alias("n_months"),
-        F.regr_slope(ys, xs).alias("_slope"),
-        F.regr_intercept(ys, xs).alias("_intercept"),
-        F.covar_pop(xs, ys).alias("_cxy"),
-        F.var_pop(xs).alias("_vx"),
-        F.var_pop(ys).alias("_vy"),
-    )
+    return {
+        "n_months": F.count(F.lit(1)),
+        "_slope": F.regr_slope(ys, xs),
+        "_intercept": F.regr_intercept(ys, xs),
+        "_cxy": F.covar_pop(xs, ys),
+        "_vx": F.var_pop(xs),
+        "_vy": F.var_pop(ys),
+    }
+
+
+def _fit_values():
     enough = F.col("n_months") >= 2
     r2 = F.when(F.col("_vy") == 0, F.lit(1.0)).otherwise(
         F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy"))
     )
-    return agg.select(
-        *by,
-        "n_months",
-        F.when(enough, F.col("_slope")).alias("slope"),
-        F.when(enough, F.col("_intercept")).alias("intercept"),
-        F.when(enough, r2).alias("r2"),
-    )
+    return {
+        "slope": F.when(enough, F.col("_slope")),
+        "intercept": F.when(enough, F.col("_intercept")),
+        "r2": F.when(enough, r2),
+    }
+
+
+def linear_trend(series: DataFrame, y: str, x: str = "month_num", by=()) -> DataFrame:
+    """Least-squares line of ``y`` on ``x`` per series: n_months, slope, intercept, r2.
 
+    r2 is 1 - SSres/SStot (1 when SStot is 0); all three are NULL below two rows.
+    """
+    by = _key(by)
+    agg = series.groupBy(*by).agg(*[c.alias(n) for n, c in _fit_stats(y, x).items()])
+    return agg.select(*by, "n_months", *[c.alias(n) for n, c in _fit_values().items()])
 
-def _fitted(fit_cols: tuple[str, str], x: Column) -> Column:
-    slope, intercept = fit_cols
-    return F.col(intercept) + F.col(slope) * x
 
+def with_trend(series: DataFrame, y: str, x: str = "month_num", by=()) -> DataFrame:
+    """Each series row with its series' fit (slope, intercept, r2) and fitted value.
 
-def _attach(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
-    """Join per-series values; a single series joins on a constant key."""
-    if by:
-        return null_safe_join(left, right, by)
-    return left.withColumn("_all", F.lit(0)).join(right.withColumn("_all", F.lit(0)), "_all").drop(
-        "_all"
+    The fit is a window aggregate over the series' months, so no per-series
+    result is joined back (and a single series needs no join at all).
+    """
+    by = _key(by)
+    w = Window.partitionBy(*by)
+    fitted = series.select("*", *[c.over(w).alias(n) for n, c in _fit_stats(y, x).items()])
+    fitted = fitted.select(
+        *series.columns, "n_months", *[c.alias(n) for n, c in _fit_values().items()]
     )
+    return fitted.withColumn("fitted", F.col("intercept") + F.col("slope") * F.col(x))
 
 
-def trend_residuals(series: DataFrame, fit: DataFrame, y: str = "hires", by=()) -> DataFrame:
+def trend_residuals(series: DataFrame, y: str = "hires", by=()) -> DataFrame:
     """Fitted value (not clipped) and residual for every past month."""
     by = _key(by)
-    j = _attach(series, fit.select(*by, "slope", "intercept"), by)
-    fitted = _fitted(("slope", "intercept"), F.col("month_num"))
-    return j.select(
-        *by,
-        "month_dt",
-        "month_num",
-        y,
-        fitted.alias("fitted"),
-        (F.col(y) - fitted).alias("residual"),
+    t = with_trend(series, y, by=by)
+    return t.select(
+        *by, "month_dt", "month_num", y, "fitted", (F.col(y) - F.col("fitted")).alias("residual")
     )
 
 
-def project_hires(series: DataFrame, fit: DataFrame, horizon: int = HORIZON, by=()) -> DataFrame:
+def project_hires(series: DataFrame, y: str = "hires", horizon: int = HORIZON, by=()) -> DataFrame:
     """Next ``horizon`` calendar months after each series' last month.
 
-    predicted_hires = max(0, intercept + slope * month_num); cumulative_hires
-    is its running total. Both are NULL when the fit is NULL.
+    predicted_hires = max(0, intercept + slope * month_num) and its running
+    total cumulative_hires, both NULL when the fit is NULL; band_low and
+    band_high are predicted_hires minus and plus the sample standard
+    deviation of the series' residuals (NULL below two months).
     """
     by = _key(by)
-    last = series.groupBy(*by).agg(
-        F.max("month_dt").alias("_last_month"), F.max("month_num").alias("_last_num")
+    w = Window.partitionBy(*by)
+    t = with_trend(series, y, by=by).withColumn("_residual", F.col(y) - F.col("fitted"))
+    t = t.select(
+        "*",
+        F.stddev_samp("_residual").over(w).alias("_s"),
+        F.max("month_num").over(w).alias("_last_num"),
     )
-    base = _attach(last, fit.select(*by, "slope", "intercept"), by)
-    steps = base.select(
-        *by, "_last_month", "_last_num", "slope", "intercept",
+    last = t.where(F.col("month_num") == F.col("_last_num"))
+    steps = last.select(
+        *by, "month_dt", "_last_num", "slope", "intercept", "_s",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
     )
     num = (F.col("_last_num") + F.col("step")).cast("int")
-    raw = _fitted(("slope", "intercept"), num)
+    raw = F.col("intercept") + F.col("slope") * num
     pred = F.when(raw.isNotNull(), F.greatest(raw, F.lit(0.0)))
     proj = steps.select(
         *by,
         "step",
-        F.add_months("_last_month", F.col("step")).alias("month_dt"),
+        F.add_months("month_dt", F.col("step")).alias("month_dt"),
         num.alias("month_num"),
         pred.alias("predicted_hires"),
+        "_s",
+    )
+    run = Window.partitionBy(*by).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    return proj.select(
+        *by,
+        "step",
+        "month_dt",
+        "month_num",
+        "predicted_hires",
+        F.sum("predicted_hires").over(run).alias("cumulative_hires"),
+        (F.col("predicted_hires") - F.col("_s")).alias("band_low"),
+        (F.col("predicted_hires") + F.col("_s")).alias("band_high"),
     )
-    w = Window.partitionBy(*by).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    return proj.withColumn("cumulative_hires", F.sum("predicted_hires").over(w))
 
 
 def target_shortfall(
@@ -175,34 +192,24 @@ def target_shortfall(
     )
 
 
-def forecast_band(projection: DataFrame, residuals: DataFrame, by=()) -> DataFrame:
+def forecast_band(projection: DataFrame, by=()) -> DataFrame:
     """Projection with a band of one residual sample standard deviation each side."""
     by = _key(by)
-    spread = residuals.groupBy(*by).agg(F.stddev_samp("residual").alias("_s"))
-    j = _attach(projection, spread, by)
-    return j.select(
-        *by,
-        "step",
-        "month_dt",
-        "month_num",
-        "predicted_hires",
-        (F.col("predicted_hires") - F.col("_s")).alias("band_low"),
-        (F.col("predicted_hires") + F.col("_s")).alias("band_high"),
-        "cumulative_hires",
+    return projection.select(
+        *by, "month_dt", "month_num", "predicted_hires", "band_low", "band_high"
     )
 
 
 def application_trend(series: DataFrame, by=()) -> DataFrame:
     """Fit of applications on month number, with the fitted value of every past month."""
     by = _key(by)
-    fit = linear_trend(series, "applications", by=by)
-    j = _attach(series, fit.drop("n_months"), by)
-    return j.select(
+    t = with_trend(series, "applications", by=by)
+    return t.select(
         *by,
         "month_dt",
         "month_num",
         "applications",
-        _fitted(("slope", "intercept"), F.col("month_num")).alias("fitted_applications"),
+        F.col("fitted").alias("fitted_applications"),
         "slope",
         "intercept",
         "r2",
@@ -231,9 +238,9 @@ class HireForecast:
         hires = monthly_hires(hired, self.by)
         self.series = monthly_hiring_series(apps, hires, self.by)
         self.fit = linear_trend(self.series, "hires", by=self.by)
-        self.residuals = trend_residuals(self.series, self.fit, by=self.by)
-        self.projection = project_hires(self.series, self.fit, horizon, self.by)
-        self.band = forecast_band(self.projection, self.residuals, self.by)
+        self.residuals = trend_residuals(self.series, by=self.by)
+        self.projection = project_hires(self.series, horizon=horizon, by=self.by)
+        self.band = forecast_band(self.projection, self.by)
         self.target = target_shortfall(self.projection, target, months, self.by)
 
 

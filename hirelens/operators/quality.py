@@ -57,7 +57,7 @@ def cleaning_audit(candidates: DataFrame, events: DataFrame, offers: DataFrame)
         ),
         F.sum("_o").alias("orphans"),
     )
-    labelled = events.dropDuplicates(["event_id"]).agg(
+    labelled = events.select("event_id", "reject_reason").distinct().agg(
         F.count_if(F.col("reject_reason").isNull()).alias("reasons_labelled")
     )
     inverted = cleaning.flag_offer_date_inversions(offers).agg(

@@ -9,13 +9,14 @@ pandas UDF over one row per test.
 * ``chi_square_test``: independence of two labels, with Yates' correction
   for a 2x2 table. Empty cells are never materialised: their expected counts
   sum to ``N - sum(E over non-empty cells)``, and a 2x2 table's four cells
-  come from its two row and two column totals;
+  come from its two row and two column totals. Per-test totals are window
+  aggregates over the (small) label totals, so no aggregate is joined back;
 * ``pearson_test``: correlation with a two-sided t-based p-value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.distributions import chi2_upper_p, t_two_sided_p
@@ -131,28 +132,23 @@ def crosstab_zero_filled(df: DataFrame, row: str, col: str) -> DataFrame:
     return long.select(row, F.col(f"_cell.{col}").alias(col), F.coalesce("_cell.n", F.lit(0)).cast("long").alias("n"))
 
 
-def _grouping(df: DataFrame, by) -> tuple[DataFrame, list[str]]:
-    """Group keys, with a constant key standing in for "no grouping"."""
-    by = list(by)
-    if by:
-        return df, by
-    return df.withColumn("_all", F.lit(0)), ["_all"]
+def _over(by: list[str]) -> Window:
+    """Window over one test's rows (the whole frame when there is no grouping).
+
+    Only ever applied to per-label totals or to contingency cells, whose
+    count is bounded by the label vocabularies, never to fact rows.
+    """
+    return Window.partitionBy(*by)
 
 
 def expected_counts(cells: DataFrame, row: str, col: str, by: list[str] | tuple = ()) -> DataFrame:
     """Observed and expected (row total * column total / N) count of each given cell."""
-    out_by = list(by)
-    cells, by = _grouping(cells, by)
-    rows = cells.groupBy(*by, row).agg(F.sum("n").alias("_rt"))
-    cols = cells.groupBy(*by, col).agg(F.sum("n").alias("_ct"))
-    grand = cells.groupBy(*by).agg(F.sum("n").alias("_n"))
-    j = null_safe_join(null_safe_join(null_safe_join(cells, rows, [*by, row]), cols, [*by, col]), grand, by)
-    return j.select(
-        *out_by,
-        row,
-        col,
-        F.col("n").alias("observed"),
-        (F.col("_rt") * F.col("_ct") / F.col("_n")).alias("expected"),
+    by = list(by)
+    rt = F.sum("n").over(Window.partitionBy(*by, row))
+    ct = F.sum("n").over(Window.partitionBy(*by, col))
+    total = F.sum("n").over(_over(by))
+    return cells.select(
+        *by, row, col, F.col("n").alias("observed"), (rt * ct / total).alias("expected")
     )
 
 
@@ -163,42 +159,43 @@ def chi_square_test(
 
     One row per group: n_rows, n_cols, chi2, dof, p_value, significant.
     """
-    out_by = list(by)
-    df, by = _grouping(df, by)
+    by = list(by)
     cells = contingency_counts(df, row, col, by)
-    rows = cells.groupBy(*by, row).agg(F.sum("n").alias("_rt"))
-    cols = cells.groupBy(*by, col).agg(F.sum("n").alias("_ct"))
-    # For a 2x2 table the two totals of a side are its min and max.
-    row_m = rows.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.sum("_rt").alias("_n"),
-        F.min("_rt").alias("_r0"),
-        F.max("_rt").alias("_r1"),
-    )
-    col_m = cols.groupBy(*by).agg(
-        F.count("*").alias("n_cols"), F.min("_ct").alias("_c0"), F.max("_ct").alias("_c1")
+    w = _over(by)
+    # Row and column totals, each carrying its side's count and, for a 2x2
+    # table (the Yates case), its two totals as min and max.
+    rows = cells.groupBy(*by, row).agg(F.sum("n").alias("_rt")).select(
+        *by, row, "_rt",
+        F.count("*").over(w).alias("n_rows"),
+        F.sum("_rt").over(w).alias("_n"),
+        F.min("_rt").over(w).alias("_r0"),
+        F.max("_rt").over(w).alias("_r1"),
     )
-    margins = null_safe_join(row_m, col_m, by).withColumn(
-        "dof", ((F.col("n_rows") - 1) * (F.col("n_cols") - 1)).cast("long")
+    cols = cells.groupBy(*by, col).agg(F.sum("n").alias("_ct")).select(
+        *by, col, "_ct",
+        F.count("*").over(w).alias("n_cols"),
+        F.min("_ct").over(w).alias("_c0"),
+        F.max("_ct").over(w).alias("_c1"),
     )
-    yates = F.col("dof") == 1
-
+    j = null_safe_join(null_safe_join(cells, rows, [*by, row]), cols, [*by, col])
+    dof = (F.col("n_rows") - 1) * (F.col("n_cols") - 1)
+    yates = dof == 1
     exp = F.col("_rt") * F.col("_ct") / F.col("_n")
     diff = F.abs(F.col("n") - exp)
     adj = F.when(yates, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
-    cell_terms = null_safe_join(
-        null_safe_join(null_safe_join(cells, rows, [*by, row]), cols, [*by, col]),
-        margins.select(*by, "_n", "dof"),
-        by,
-    )
-    sums = cell_terms.groupBy(*by).agg(
+    res = j.groupBy(*by).agg(
+        F.first("n_rows").alias("n_rows"),
+        F.first("n_cols").alias("n_cols"),
+        F.first("_n").alias("_n"),
+        *[F.first(c).alias(c) for c in ("_r0", "_r1", "_c0", "_c1")],
         F.sum(adj * adj / exp).alias("_obs_part"),
         F.sum(exp).alias("_exp_seen"),
         F.sum(F.when(yates, F.greatest(exp - 0.5, F.lit(0.0)) ** 2 / exp).otherwise(0.0)).alias(
             "_yates_seen"
         ),
     )
-    res = null_safe_join(margins, sums, by)
+    dof = ((F.col("n_rows") - 1) * (F.col("n_cols") - 1)).cast("long")
+    yates = dof == 1
 
     def yates_cell(r: str, c: str) -> Column:
         e = F.col(r) * F.col(c) / F.col("_n")
@@ -213,10 +210,10 @@ def chi_square_test(
     empty_part = F.when(yates, yates_all - F.col("_yates_seen")).otherwise(
         F.col("_n") - F.col("_exp_seen")
     )
-    chi2 = F.when(F.col("dof") == 0, F.lit(0.0)).otherwise(
+    chi2 = F.when(dof == 0, F.lit(0.0)).otherwise(
         F.col("_obs_part") + F.greatest(empty_part, F.lit(0.0))
     )
-    out = res.select(*out_by, "n_rows", "n_cols", chi2.alias("chi2"), "dof")
+    out = res.select(*by, "n_rows", "n_cols", chi2.alias("chi2"), dof.alias("dof"))
     p = F.when(F.col("dof") == 0, F.lit(1.0)).otherwise(chi2_upper_p(F.col("chi2"), F.col("dof")))
     out = out.withColumn("p_value", p)
     return out.withColumn("significant", _significant(F.col("p_value"), alpha))

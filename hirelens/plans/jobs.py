@@ -182,7 +182,7 @@ def hire_forecast_job(
     if side_dir:
         write_parquet(fc.fit, os.path.join(side_dir, "hire_trend_fit"))
         write_parquet(fc.target, os.path.join(side_dir, "target_shortfall"))
-    return fc.band.select(
+    return fc.projection.select(
         "month_dt", "month_num", "predicted_hires", "cumulative_hires", "band_low", "band_high"
     )
 

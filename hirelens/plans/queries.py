@@ -249,7 +249,9 @@ def hire_trend_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hire_projection(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _forecast(spark, source_dir).projection.drop("step")
+    return _forecast(spark, source_dir).projection.select(
+        "month_dt", "month_num", "predicted_hires", "cumulative_hires"
+    )
 
 
 def target_shortfall(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,7 +259,7 @@ def target_shortfall(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _forecast(spark, source_dir).band.drop("step", "cumulative_hires")
+    return _forecast(spark, source_dir).band
 
 
 def application_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,7 +267,9 @@ def application_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hire_forecast_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _forecast(spark, source_dir, by=["department"]).projection.drop("step")
+    return _forecast(spark, source_dir, by=["department"]).projection.select(
+        "department", "month_dt", "month_num", "predicted_hires", "cumulative_hires"
+    )
 
 
 # Audits and constraint checks.
