@@ -194,6 +194,19 @@ def check_column_rules(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _with_known_flag(df: DataFrame, col: str, keys: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: True when ``col`` matches a parent key, NULL otherwise.
+
+    Rows whose ``col`` is NULL can never match, so they bypass the join: an
+    outer join would hash every NULL key into the same shuffle partition.
+    """
+    cols = df.columns
+    known = df.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col(keys.columns[0]), "left")
+    known = known.select(*cols, F.col(flag))
+    unknown = df.where(F.col(col).isNull()).select(*cols, F.lit(None).cast("boolean").alias(flag))
+    return known.unionByName(unknown)
+
+
 def rule_tags(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Each raw table with ``rules``: its broken rule names, sorted, comma-joined ('' if none).
 
@@ -221,7 +234,7 @@ def rule_tags(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             if t == table
         ]
         if table in ("pipeline_events", "offers"):
-            df = df.join(cand_ids, F.col("candidate_id") == F.col("_cid"), "left")
+            df = _with_known_flag(df, "candidate_id", cand_ids, "_cand_known")
             tags.append(
                 F.when(
                     F.col("candidate_id").isNotNull() & F.col("_cand_known").isNull(),
@@ -229,7 +242,7 @@ def rule_tags(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
                 )
             )
         if table == "pipeline_events":
-            df = df.join(rec_ids, F.col("recruiter_id") == F.col("_rid"), "left")
+            df = _with_known_flag(df, "recruiter_id", rec_ids, "_rec_known")
             tags.append(
                 F.when(
                     F.col("recruiter_id").isNotNull() & F.col("_rec_known").isNull(),
