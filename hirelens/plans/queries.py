@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelens.operators import approx, cleaning, forecast, funnel, identity, journey, quality, stats
+from hirelens.operators import (
+    approx,
+    cleaning,
+    forecast,
+    funnel,
+    identity,
+    insights,
+    journey,
+    quality,
+    stats,
+)
 from hirelens.plans import jobs
 from hirelens.sources.sinks import CatalogTarget
 from hirelens.sources.workspace import new_run_dir
@@ -335,6 +345,22 @@ def funnel_snapshot_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
     return journey.funnel_snapshot_as_known(Tables(spark, source_dir).raw("pipeline_events"))
 
 
+# Further analyses.
+
+
+def offer_band_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.offer_band_acceptance(Tables(spark, source_dir).offers)
+
+
+def reapplication_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.reapplication_summary(Tables(spark, source_dir).raw("candidates"))
+
+
+def recruiter_monthly_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return insights.recruiter_monthly_load(t.events, t.recruiters)
+
+
 # Approximate reports and identities.
 
 

@@ -28,7 +28,7 @@ REPORTS = [
         "check_primary_keys check_foreign_keys check_column_rules candidate_journey stage_attrition "
         "stage_sequence_check expired_pending_offers role_headcount_summary late_event_audit "
         "recruiter_scorecard funnel_snapshot_as_known approx_channel_reach approx_time_in_stage "
-        "approx_recruiter_span"
+        "approx_recruiter_span offer_band_acceptance reapplication_summary recruiter_monthly_load"
     ).split()
 ]
 

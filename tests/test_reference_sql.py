@@ -6,7 +6,16 @@ import os
 
 import pytest
 
-from hirelens.operators import cleaning, forecast, funnel, identity, journey, quality, stats
+from hirelens.operators import (
+    cleaning,
+    forecast,
+    funnel,
+    identity,
+    insights,
+    journey,
+    quality,
+    stats,
+)
 from hirelens.plans import queries
 from tests.compare import assert_matches
 from tests.conftest import data_root
@@ -90,6 +99,9 @@ CASES.update(
         "assign_surrogate_ids": (queries.assign_surrogate_ids, identity.ASSIGN_SURROGATE_IDS_SQL),
         "clean_hiring_tables": (queries.clean_hiring_tables, quality.VALIDATION_SUMMARY_SQL),
         "hire_forecast_job": (queries.hire_forecast_job, forecast.HIRE_FORECAST_JOB_SQL),
+        "offer_band_acceptance": (queries.offer_band_acceptance, insights.OFFER_BAND_ACCEPTANCE_SQL),
+        "reapplication_summary": (queries.reapplication_summary, insights.REAPPLICATION_SUMMARY_SQL),
+        "recruiter_monthly_load": (queries.recruiter_monthly_load, insights.RECRUITER_MONTHLY_LOAD_SQL),
         "funnel_snapshot_as_known": (
             queries.funnel_snapshot_as_known,
             journey.FUNNEL_SNAPSHOT_AS_KNOWN_SQL,

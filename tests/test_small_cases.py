@@ -280,3 +280,12 @@ def test_distinct_ids_are_kept(spark):
     out = cleaning.dedup_candidates(df)
     assert sorted(r[0] for r in out.select("candidate_id").collect()) == list(range(7))
     assert cleaning.dedup_candidates(out).collect() == out.collect()
+
+
+def test_standard_band_spellings(spark):
+    from hirelens.operators.insights import standard_band
+
+    raw = ["Band 3", "band 3", "Band 2 ", "B4", None, "band05", "Grade A"]
+    df = spark.createDataFrame([(s,) for s in raw], "b string")
+    got = [r[0] for r in df.select(standard_band("b")).collect()]
+    assert got == ["Band 3", "Band 3", "Band 2", "Band 4", "Unknown", "Band 5", "Grade A"]
