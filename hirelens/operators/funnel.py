@@ -31,6 +31,7 @@ from hirelens.functions.expressions import (
     rounded_ratio,
 )
 from hirelens.functions.sql_text import pct_sql, ratio_sql
+from hirelens.operators.sequences import with_neighbours
 from hirelens.operators.cleaning import CLEAN_CANDIDATES_SQL, CLEAN_STAGE_EVENTS_SQL
 from hirelens.sources import schemas
 
@@ -68,24 +69,18 @@ def stage_gaps(events: DataFrame) -> DataFrame:
 
     Events are ordered per candidate by date, then event id; the last event of
     a candidate has no gap and is dropped. Columns: candidate_id, stage_name,
-    event_date, gap_days.
+    event_date, gap_days. The next event comes from ``with_neighbours``, which
+    splits any candidate with an outsized number of events across tasks.
     """
-    w = Window.partitionBy("candidate_id").orderBy("event_date", "event_id")
-    return (
-        events.where(F.col("candidate_id").isNotNull())
-        .select(
-            "candidate_id",
-            "stage_name",
-            "event_date",
-            F.lead("event_date").over(w).alias("_next_date"),
-        )
-        .where(F.col("_next_date").isNotNull())
-        .select(
-            "candidate_id",
-            "stage_name",
-            "event_date",
-            days_between("_next_date", "event_date").alias("gap_days"),
-        )
+    ev = events.where(F.col("candidate_id").isNotNull()).select(
+        "candidate_id", "stage_name", "event_date", "event_id"
+    )
+    nb = with_neighbours(ev, "candidate_id", ["event_date", "event_id"], ["event_date"])
+    return nb.where(F.col("next_event_date").isNotNull()).select(
+        "candidate_id",
+        "stage_name",
+        "event_date",
+        days_between("next_event_date", "event_date").alias("gap_days"),
     )
 
 

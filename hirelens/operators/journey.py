@@ -7,7 +7,7 @@ a ranking window that would gather a whole candidate in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.expressions import (
@@ -18,6 +18,7 @@ from hirelens.functions.expressions import (
 )
 from hirelens.functions.sql_text import pct_sql
 from hirelens.operators.funnel import CLEAN_LAYER_CTE, FAIL, PASS, PENDING, WITHDRAWN
+from hirelens.operators.sequences import with_neighbours
 from hirelens.sources import schemas
 
 AS_OF = "2024-08-15"
@@ -98,11 +99,13 @@ def stage_sequence_check(events: DataFrame) -> DataFrame:
         events.where(F.col("candidate_id").isNotNull())
         .withColumn("_order", stage_order())
         .where(F.col("_order") > 0)
+        .select("candidate_id", "event_date", "event_id", "_order")
     )
-    w = Window.partitionBy("candidate_id").orderBy("event_date", "event_id")
-    prev = F.lag("_order").over(w)
-    flagged = staged.select(
-        "candidate_id", "_order", F.coalesce(F.col("_order") <= prev, F.lit(False)).alias("_back")
+    nb = with_neighbours(staged, "candidate_id", ["event_date", "event_id"], ["_order"])
+    flagged = nb.select(
+        "candidate_id",
+        "_order",
+        F.coalesce(F.col("_order") <= F.col("prev__order"), F.lit(False)).alias("_back"),
     )
     per = flagged.groupBy("candidate_id").agg(
         F.max("_order").alias("highest_stage"),

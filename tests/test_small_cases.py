@@ -289,3 +289,21 @@ def test_standard_band_spellings(spark):
     df = spark.createDataFrame([(s,) for s in raw], "b string")
     got = [r[0] for r in df.select(standard_band("b")).collect()]
     assert got == ["Band 3", "Band 3", "Band 2", "Band 4", "Unknown", "Band 5", "Grade A"]
+
+
+def test_neighbours_split_hot_groups_exactly(spark):
+    from hirelens.operators.sequences import with_neighbours
+
+    # Made-up sequence: key 1 is hot (200 rows), keys 2-5 are small, one NULL key.
+    rows = [(1, d // 3, d, f"s{d}") for d in range(200)]
+    rows += [(k, d, 1000 * k + d, None if d == 1 else f"t{d}") for k in range(2, 6) for d in range(3)]
+    rows += [(None, 0, 9999, "x")]
+    df = spark.createDataFrame(rows, "k long, day int, id long, v string")
+    got = with_neighbours(df, "k", ["day", "id"], ["v", "id"], hot_rows=50)
+    plain = with_neighbours(df, "k", ["day", "id"], ["v", "id"], hot_rows=10_000)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    by_id = {r.id: r for r in got.collect()}
+    assert by_id[0].prev_id is None and by_id[0].next_id == 1
+    assert all(by_id[i].next_id == i + 1 and by_id[i + 1].prev_id == i for i in range(199))
+    assert by_id[2001].prev_v == "t0" and by_id[2000].next_v is None and by_id[2002].prev_v is None
+    assert by_id[9999].next_v is None
