@@ -38,6 +38,26 @@ from hirelens.sources import schemas
 PASS, FAIL, WITHDRAWN, PENDING = "pass", "fail", "withdrawn", "pending"
 
 
+# Presentation order of each report as (column, descending) pairs.
+REPORT_ORDER = {
+    "stage_conversion": [("recruiter_name", False), ("stage_name", False)],
+    "time_in_stage": [("median_days", True), ("stage_name", False)],
+    "source_channel_roi": [("source_quality_index", True), ("source_channel", False)],
+    "monthly_acceptance": [("month", False)],
+    "time_to_hire_by_department": [("median_tth_days", True), ("department", False)],
+    "recruiter_performance": [("median_tth_days", True), ("recruiter_name", False)],
+    "acceptance_by_level_quarter": [("quarter", False), ("role_level", False)],
+    "rejection_reasons": [("recruiter_name", False), ("rejections", True), ("reject_reason", False)],
+}
+
+
+def report_order(name: str) -> list:
+    """Sort columns of a report: NULL first when descending, last when ascending."""
+    return [
+        F.desc_nulls_first(c) if desc else F.asc_nulls_last(c) for c, desc in REPORT_ORDER[name]
+    ]
+
+
 def _recruiter_names(recruiters: DataFrame) -> DataFrame:
     return recruiters.select("recruiter_id", F.col("name").alias("recruiter_name"))
 

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.expressions import null_safe_join
 from hirelens.operators import cleaning
 from hirelens.operators.cleaning import (
     CLEAN_CANDIDATES_SQL,
@@ -100,13 +101,19 @@ def check_primary_key(df: DataFrame, table: str, key: str) -> DataFrame:
     """Key values that are NULL or carried by more than one row.
 
     rows counts the rows carrying the value; distinct_rows the distinct whole
-    rows among them (1 means exact copies).
+    rows among them (1 means exact copies). Repeated keys are found with a
+    key-only count; only their rows go through the whole-row distinct, so the
+    wide shuffle covers the offending rows, not the table.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    per_key = per_row.groupBy(key).agg(
-        F.sum("_copies").alias("rows"), F.count("*").alias("distinct_rows")
+    counts = (
+        df.groupBy(key)
+        .agg(F.count("*").alias("rows"))
+        .where(F.col(key).isNull() | (F.col("rows") > 1))
     )
-    return per_key.where(F.col(key).isNull() | (F.col("rows") > 1)).select(
+    repeated = df.join(counts.where(F.col(key).isNotNull()).select(key), key, "left_semi")
+    offending = repeated.unionByName(df.where(F.col(key).isNull()))
+    distinct = offending.distinct().groupBy(key).agg(F.count("*").alias("distinct_rows"))
+    return null_safe_join(counts, distinct, [key]).select(
         F.lit(table).alias("table_name"),
         F.col(key).cast("long").alias("key_value"),
         "rows",

@@ -136,7 +136,8 @@ def hiring_report_batch(spark: SparkSession, clean_dir: str, report_dir: str) ->
     out = []
     for name, df in run_reports(clean).items():
         dest = os.path.join(report_dir, name)
-        write_parquet(df, dest)
+        # Reports are small aggregates; a sorted write keeps their reading order.
+        write_parquet(df.orderBy(*funnel.report_order(name)), dest)
         written = spark.read.parquet(dest)
         if name == "recruiter_performance":
             csv_sink(written, os.path.join(report_dir, f"{name}_csv"))

@@ -91,15 +91,27 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
 
 
 def csv_scan_typed(
-    spark: SparkSession, path: str, table: str, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    table: str,
+    multi_line: bool = False,
+    null_tokens: tuple[str, ...] = (),
 ) -> tuple[DataFrame, Column]:
     """Read a headed CSV feed and cast it to the declared schema of ``table``.
 
     Returns the typed frame and an aggregate column that counts cast failures:
     non-empty fields that do not parse as their declared type (they become
     NULL). Evaluate it in the same pass as the row count to avoid a second scan.
+    Fields equal to one of ``null_tokens`` (such as ``NA``) read as NULL.
     """
     text = read_csv_text(spark, path, multi_line)
+    if null_tokens:
+        text = text.select(
+            *[
+                F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c)
+                for c in text.columns
+            ]
+        )
     schema = schemas.TABLES[table]
     present = set(text.columns)
     typed, failures = [], []

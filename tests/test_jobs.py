@@ -141,3 +141,26 @@ def test_ingest_csv_supplies_missing_headcount(spark, sf0001, scratch_dir):
     assert roles.where(F.col("headcount_target") != 1).count() == 0
     events = jobs.read_layer(spark, os.path.join(scratch_dir, "raw"))["pipeline_events"]
     assert _rows(events) == _rows(raw["pipeline_events"])
+
+
+def test_csv_null_tokens(spark, scratch_dir):
+    # Made-up recruiters feed where a pandas export wrote NA for missing values.
+    path = os.path.join(scratch_dir, "recruiters.csv")
+    with open(path, "w") as f:
+        f.write("recruiter_id,name,team,join_date,region\n1,Ann,NA,2020-01-01,North\n2,Bo,Core,NA,NA\n")
+    df, failures = csv_scan_typed(spark, path, "recruiters", null_tokens=("NA",))
+    rows = {r.recruiter_id: r for r in df.collect()}
+    assert rows[1].team is None and rows[2].join_date is None and rows[2].region is None
+    assert df.agg(failures).first()[0] == 0
+
+
+def test_report_batch_writes_sorted_reports(spark, sf0001, scratch_dir):
+    clean_dir = os.path.join(scratch_dir, "clean")
+    jobs.clean_hiring_tables(spark, sf0001, clean_dir)
+    out = jobs.hiring_report_batch(spark, clean_dir, os.path.join(scratch_dir, "reports"))
+    assert sorted(r.report_name for r in out.collect()) == sorted(jobs.REPORTS)
+    perf = spark.read.parquet(os.path.join(scratch_dir, "reports", "recruiter_performance")).collect()
+    medians = [r.median_tth_days for r in perf]
+    assert medians == sorted(medians, reverse=True)
+    csv = spark.read.option("header", "true").csv(os.path.join(scratch_dir, "reports", "recruiter_performance_csv"))
+    assert csv.count() == len(perf)
