@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.operators import cleaning, forecast, funnel, quality, stats
+from hirelens.operators.cleaning import CLEAN_CANDIDATES_SQL, CLEAN_STAGE_EVENTS_SQL
 from hirelens.sources import schemas
 from hirelens.sources.readers import (
     conform_schema,
@@ -265,3 +266,66 @@ def merge_candidate_batches(
     if state is None:
         return spark.createDataFrame([], schemas.CANDIDATES)
     return cleaning.standardise_channels(state)
+
+
+# Reference SQL (DuckDB) over the raw tables for the jobs' returned rows.
+
+INGEST_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows_read, count(*)::BIGINT AS rows_written, "
+    f"0::BIGINT AS cast_failures FROM {t}"
+    for t in schemas.TABLES
+)
+
+REPLACE_WAREHOUSE_TABLES_SQL = f"""
+SELECT 'recruiters' AS table_name, 1 AS load_order, (SELECT count(*) FROM recruiters)::BIGINT AS rows_loaded
+UNION ALL SELECT 'job_roles', 2, (SELECT count(*) FROM job_roles)::BIGINT
+UNION ALL SELECT 'candidates', 3, (SELECT count(*) FROM ({CLEAN_CANDIDATES_SQL}))::BIGINT
+UNION ALL SELECT 'pipeline_events', 4, (SELECT count(*) FROM ({CLEAN_STAGE_EVENTS_SQL}))::BIGINT
+UNION ALL SELECT 'offers', 5, (SELECT count(*) FROM offers)::BIGINT
+"""
+
+HIRING_REPORT_BATCH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({sql}))::BIGINT AS rows"
+    for name, sql in [
+        ("stage_conversion", funnel.STAGE_CONVERSION_SQL),
+        ("time_in_stage", funnel.TIME_IN_STAGE_SQL),
+        ("source_channel_roi", funnel.SOURCE_CHANNEL_ROI_SQL),
+        ("monthly_acceptance", funnel.MONTHLY_ACCEPTANCE_SQL),
+        ("time_to_hire_by_department", funnel.TIME_TO_HIRE_BY_DEPARTMENT_SQL),
+        ("recruiter_performance", funnel.RECRUITER_PERFORMANCE_SQL),
+        ("acceptance_by_level_quarter", funnel.ACCEPTANCE_BY_LEVEL_QUARTER_SQL),
+        ("rejection_reasons", funnel.REJECTION_REASONS_SQL),
+    ]
+)
+
+EXPORT_CLEAN_CSV_SQL = CLEAN_CANDIDATES_SQL
+
+
+def _rule_sql(table: str) -> str:
+    terms = []
+    for t, c, rule, n in quality.column_rules():
+        if t != table:
+            continue
+        if rule == "not_null":
+            terms.append(f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END")
+        else:
+            terms.append(f"CASE WHEN length({c}) > {n} THEN 'length:{c}' END")
+    if table in ("pipeline_events", "offers"):
+        terms.append(
+            "CASE WHEN candidate_id IS NOT NULL AND candidate_id NOT IN "
+            "(SELECT candidate_id FROM candidates WHERE candidate_id IS NOT NULL) THEN 'fk:candidate_id' END"
+        )
+    if table == "pipeline_events":
+        terms.append(
+            "CASE WHEN recruiter_id IS NOT NULL AND recruiter_id NOT IN "
+            "(SELECT recruiter_id FROM recruiters WHERE recruiter_id IS NOT NULL) THEN 'fk:recruiter_id' END"
+        )
+    key = schemas.TABLES[table].fields[0].name
+    return (
+        f"SELECT '{table}' AS table_name, {key}::BIGINT AS row_key, rules FROM ("
+        f"SELECT {key}, array_to_string(list_sort(list_filter([{', '.join(terms)}], lambda x: x IS NOT NULL)), ',') "
+        f"AS rules FROM {table}) WHERE rules <> ''"
+    )
+
+
+QUARANTINE_INVALID_ROWS_SQL = "\nUNION ALL\n".join(_rule_sql(t) for t in schemas.TABLES)

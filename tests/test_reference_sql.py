@@ -16,7 +16,7 @@ from hirelens.operators import (
     quality,
     stats,
 )
-from hirelens.plans import queries
+from hirelens.plans import jobs, queries
 from tests.compare import assert_matches
 from tests.conftest import data_root
 
@@ -99,6 +99,11 @@ CASES.update(
         "assign_surrogate_ids": (queries.assign_surrogate_ids, identity.ASSIGN_SURROGATE_IDS_SQL),
         "clean_hiring_tables": (queries.clean_hiring_tables, quality.VALIDATION_SUMMARY_SQL),
         "hire_forecast_job": (queries.hire_forecast_job, forecast.HIRE_FORECAST_JOB_SQL),
+        "ingest_raw_tables": (queries.ingest_raw_tables, jobs.INGEST_RAW_TABLES_SQL),
+        "replace_warehouse_tables": (queries.replace_warehouse_tables, jobs.REPLACE_WAREHOUSE_TABLES_SQL),
+        "hiring_report_batch": (queries.hiring_report_batch, jobs.HIRING_REPORT_BATCH_SQL),
+        "export_clean_csv": (queries.export_clean_csv, jobs.EXPORT_CLEAN_CSV_SQL),
+        "quarantine_invalid_rows": (queries.quarantine_invalid_rows, jobs.QUARANTINE_INVALID_ROWS_SQL),
         "offer_band_acceptance": (queries.offer_band_acceptance, insights.OFFER_BAND_ACCEPTANCE_SQL),
         "reapplication_summary": (queries.reapplication_summary, insights.REAPPLICATION_SUMMARY_SQL),
         "recruiter_monthly_load": (queries.recruiter_monthly_load, insights.RECRUITER_MONTHLY_LOAD_SQL),
