@@ -37,15 +37,36 @@ def linkedin_flag(channel: str = "source_channel") -> Column:
     return F.coalesce(F.col(channel) == LINKEDIN, F.lit(False))
 
 
+def two_group_summary(
+    df: DataFrame,
+    value: str,
+    in_group: Column,
+    labels: tuple[str, str] = ("in", "out"),
+    by: list[str] | tuple = (),
+    group_col: str = "group",
+) -> DataFrame:
+    """Count, continuous median and mean of ``value`` inside and outside a group.
+
+    NULL values are dropped; a NULL ``in_group`` counts as outside.
+    """
+    rows = df.where(F.col(value).isNotNull()).withColumn(
+        group_col,
+        F.when(F.coalesce(in_group, F.lit(False)), F.lit(labels[0])).otherwise(F.lit(labels[1])),
+    )
+    return rows.groupBy(*by, group_col).agg(
+        F.count("*").alias("n"),
+        exact_median(value).alias("median"),
+        F.avg(value).alias("mean"),
+    )
+
+
 def channel_tth_summary(durations: DataFrame) -> DataFrame:
     """Count, median and mean days to hire for LinkedIn against everyone else."""
-    rows = durations.where(F.col("days_to_hire").isNotNull()).withColumn(
-        "channel_group", F.when(linkedin_flag(), F.lit(LINKEDIN)).otherwise(F.lit("Other"))
+    summary = two_group_summary(
+        durations, "days_to_hire", linkedin_flag(), (LINKEDIN, "Other"), group_col="channel_group"
     )
-    return rows.groupBy("channel_group").agg(
-        F.count("*").alias("n"),
-        exact_median("days_to_hire").alias("median_days"),
-        F.avg("days_to_hire").alias("mean_days"),
+    return summary.select(
+        "channel_group", "n", F.col("median").alias("median_days"), F.col("mean").alias("mean_days")
     )
 
 
