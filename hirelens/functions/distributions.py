@@ -1,25 +1,23 @@
 """Tail probabilities of Student's t and chi-square distributions.
 
-Spark SQL has no log-gamma or incomplete beta/gamma, so the p-value step is a
-pandas UDF. It only ever runs on aggregated rows (one row per test or per
-group), never on fact rows: executors reduce the facts to counts and moments
-with built-in aggregates first.
+Spark SQL has no log-gamma or incomplete beta/gamma, so they are built here
+from built-in expressions: a Lanczos log-gamma, and the continued fractions
+and series as ``aggregate`` folds over an index sequence. They run in the JVM
+on aggregated rows (one row per test or per group), so no Python worker is
+needed on the executors.
 
 The incomplete beta uses its continued fraction (modified Lentz), and the
 incomplete gamma its power series below ``a + 1`` and continued fraction above
-(DLMF 8.7, 8.9, 8.17).
+(DLMF 8.7, 8.9, 8.17). The plain-Python functions compute the same values on
+the driver or in tests.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _EPS = 1e-15
 _TINY = 1e-300
@@ -115,35 +113,172 @@ def chi2_upper(x: float | None, dof: float | None) -> float | None:
     return upper_gamma(dof / 2.0, x / 2.0)
 
 
-def _apply(fn, a: pd.Series, b: pd.Series) -> pd.Series:
-    out = [
-        fn(None if pd.isna(x) else float(x), None if pd.isna(y) else float(y))
-        for x, y in zip(a, b, strict=True)
-    ]
-    return pd.Series(out, dtype="float64")
+# The same tail probabilities as Spark expressions, evaluated in the JVM.
+#
+# log-gamma uses the Lanczos approximation with g = 7 and these nine published
+# coefficients (relative error about 1e-15 for arguments of at least 0.5):
+LANCZOS_G = 7.0
+LANCZOS_COEFFICIENTS = [
+    0.99999999999980993,
+    676.5203681218851,
+    -1259.1392167224028,
+    771.32342877765313,
+    -176.61502916214059,
+    12.507343278686905,
+    -0.13857109526572012,
+    9.9843695780195716e-6,
+    1.5056327351493116e-7,
+]
+# Iteration bound of the continued fractions and series: enough for shape
+# parameters up to about 1e9; converged steps pass their state through.
+JVM_MAX_ITER = 100_000
 
 
-def _t_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
-    return _apply(t_two_sided, t, dof)
+def log_gamma(z: Column) -> Column:
+    """log(Gamma(z)) for z >= 0.5, as a Spark expression."""
+    zm = z - F.lit(1.0)
+    series = F.lit(LANCZOS_COEFFICIENTS[0])
+    for i, coef in enumerate(LANCZOS_COEFFICIENTS[1:], start=1):
+        series = series + F.lit(coef) / (zm + F.lit(float(i)))
+    t = zm + F.lit(LANCZOS_G + 0.5)
+    return (
+        F.lit(0.5 * math.log(2.0 * math.pi))
+        + (zm + F.lit(0.5)) * F.log(t)
+        - t
+        + F.log(series)
+    )
+
+
+# Above this shape parameter, log Gamma(a + b) - log Gamma(a) is computed
+# directly from Stirling's series instead of as a difference of two large values.
+_STIRLING_FROM = 1.0e4
+
+
+def _stirling_tail(z: Column) -> Column:
+    """Stirling correction of log Gamma(z): 1/(12z) - 1/(360z^3) + 1/(1260z^5)."""
+    return F.lit(1.0) / (z * 12.0) - F.lit(1.0) / (F.pow(z, 3) * 360.0) + F.lit(1.0) / (F.pow(z, 5) * 1260.0)
+
+
+def log_gamma_ratio(a: Column, b: Column) -> Column:
+    """log Gamma(a + b) - log Gamma(a), accurate when ``a`` is large."""
+    direct = log_gamma(a + b) - log_gamma(a)
+    stirling = (
+        b * F.log(a)
+        + (a + b - F.lit(0.5)) * F.log1p(b / a)
+        - b
+        + _stirling_tail(a + b)
+        - _stirling_tail(a)
+    )
+    return F.when(a >= F.lit(_STIRLING_FROM), stirling).otherwise(direct)
+
+
+def _guard(v: Column) -> Column:
+    return F.when(F.abs(v) < F.lit(_TINY), F.lit(_TINY)).otherwise(v)
+
+
+def _beta_cf_expr(a: Column, b: Column, x: Column) -> Column:
+    """Continued fraction of the incomplete beta (modified Lentz), as a fold."""
+    qab, qap, qam = a + b, a + F.lit(1.0), a - F.lit(1.0)
+    d0 = F.lit(1.0) / _guard(F.lit(1.0) - qab * x / qap)
+    start = F.struct(F.lit(1.0).alias("c"), d0.alias("d"), d0.alias("h"), F.lit(False).alias("done"))
+
+    def step(acc, m):
+        m = m.cast("double")
+        m2 = m * 2.0
+        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
+        d = F.lit(1.0) / _guard(F.lit(1.0) + aa * acc["d"])
+        c = _guard(F.lit(1.0) + aa / acc["c"])
+        h = acc["h"] * d * c
+        aa2 = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
+        d2 = F.lit(1.0) / _guard(F.lit(1.0) + aa2 * d)
+        c2 = _guard(F.lit(1.0) + aa2 / c)
+        delta = d2 * c2
+        nxt = F.struct(
+            c2.alias("c"), d2.alias("d"), (h * delta).alias("h"),
+            (F.abs(delta - F.lit(1.0)) < F.lit(_EPS)).alias("done"),
+        )
+        return F.when(acc["done"], acc).otherwise(nxt)
+
+    folded = F.aggregate(F.sequence(F.lit(1), F.lit(JVM_MAX_ITER)), start, step)
+    return folded["h"]
+
+
+def regularized_beta_expr(
+    a: Column, b: Column, x: Column, one_minus_x: Column | None = None, log_x: Column | None = None
+) -> Column:
+    """I_x(a, b) as a Spark expression.
+
+    When ``x`` is close to 1, pass ``one_minus_x`` and ``log_x`` computed without
+    forming ``x`` first; they are derived from ``x`` otherwise.
+    """
+    omx = F.lit(1.0) - x if one_minus_x is None else one_minus_x
+    lx = F.log(x) if log_x is None else log_x
+    big, small = F.greatest(a, b), F.least(a, b)
+    front = F.exp(log_gamma_ratio(big, small) - log_gamma(small) + a * lx + b * F.log(omx))
+    direct = (x < (a + F.lit(1.0)) / (a + b + F.lit(2.0)))
+    sa = F.when(direct, a).otherwise(b)
+    sb = F.when(direct, b).otherwise(a)
+    sx = F.when(direct, x).otherwise(omx)
+    cf = _beta_cf_expr(sa, sb, sx)
+    value = F.when(direct, front * cf / a).otherwise(F.lit(1.0) - front * cf / b)
+    return F.when(x <= 0, F.lit(0.0)).when(omx <= 0, F.lit(1.0)).otherwise(value)
 
 
-def _chi2_udf(x: pd.Series, dof: pd.Series) -> pd.Series:
-    return _apply(chi2_upper, x, dof)
+def upper_gamma_expr(a: Column, x: Column) -> Column:
+    """Q(a, x) as a Spark expression: series below a + 1, continued fraction above."""
+    log_front = -x + a * F.log(x) - log_gamma(a)
+    seq = F.sequence(F.lit(1), F.lit(JVM_MAX_ITER))
 
+    s0 = F.struct((F.lit(1.0) / a).alias("term"), (F.lit(1.0) / a).alias("total"), F.lit(False).alias("done"))
 
-# Ship this module's code with the UDFs, so executors need not have the
-# package installed to evaluate a p-value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    def s_step(acc, n):
+        term = acc["term"] * x / (a + n.cast("double"))
+        total = acc["total"] + term
+        nxt = F.struct(term.alias("term"), total.alias("total"),
+                       (F.abs(term) < F.abs(total) * F.lit(_EPS)).alias("done"))
+        return F.when(acc["done"], acc).otherwise(nxt)
 
-_t_pandas = F.pandas_udf(_t_udf, T.DoubleType())
-_chi2_pandas = F.pandas_udf(_chi2_udf, T.DoubleType())
+    series = F.aggregate(seq, s0, s_step)["total"]
+    lower = F.greatest(F.lit(0.0), F.lit(1.0) - series * F.exp(log_front))
 
+    b0 = x + F.lit(1.0) - a
+    c0 = F.struct(
+        b0.alias("b"), F.lit(1.0 / _TINY).alias("c"), (F.lit(1.0) / b0).alias("d"),
+        (F.lit(1.0) / b0).alias("h"), F.lit(False).alias("done"),
+    )
+
+    def c_step(acc, i):
+        i = i.cast("double")
+        an = -i * (i - a)
+        b = acc["b"] + F.lit(2.0)
+        d = F.lit(1.0) / _guard(an * acc["d"] + b)
+        c = _guard(b + an / acc["c"])
+        delta = d * c
+        nxt = F.struct(b.alias("b"), c.alias("c"), d.alias("d"), (acc["h"] * delta).alias("h"),
+                       (F.abs(delta - F.lit(1.0)) < F.lit(_EPS)).alias("done"))
+        return F.when(acc["done"], acc).otherwise(nxt)
 
-def t_two_sided_p(t: Column, dof: Column) -> Column:
-    """Column of two-sided Student's t p-values."""
-    return _t_pandas(t.cast("double"), dof.cast("double"))
+    upper = F.exp(log_front) * F.aggregate(seq, c0, c_step)["h"]
+    value = F.when(x < a + F.lit(1.0), lower).otherwise(upper)
+    return F.when(x <= 0, F.lit(1.0)).otherwise(value)
+
+
+def t_two_sided_expr(t: Column, dof: Column) -> Column:
+    """Two-sided Student's t p-value as a Spark expression; NULL when undefined."""
+    t, dof = t.cast("double"), dof.cast("double")
+    t2 = t * t
+    p = regularized_beta_expr(
+        dof / 2.0,
+        F.lit(0.5),
+        dof / (dof + t2),
+        one_minus_x=t2 / (dof + t2),
+        log_x=-F.log1p(t2 / dof),
+    )
+    return F.when(t.isNull() | dof.isNull() | (dof <= 0) | F.isnan(t), F.lit(None).cast("double")).otherwise(p)
 
 
-def chi2_upper_p(x: Column, dof: Column) -> Column:
-    """Column of chi-square upper-tail p-values."""
-    return _chi2_pandas(x.cast("double"), dof.cast("double"))
+def chi2_upper_expr(x: Column, dof: Column) -> Column:
+    """Chi-square upper-tail p-value as a Spark expression; NULL when undefined."""
+    x, dof = x.cast("double"), dof.cast("double")
+    p = upper_gamma_expr(dof / 2.0, x / 2.0)
+    return F.when(x.isNull() | dof.isNull() | (dof <= 0) | F.isnan(x), F.lit(None).cast("double")).otherwise(p)

@@ -2,8 +2,8 @@
 
 Executors reduce the fact rows to counts, means and variances with built-in
 aggregates, grouped by any ``by`` columns, so one job runs one test per group
-(per department, per stage). Only the final p-value crosses into Python, as a
-pandas UDF over one row per test.
+(per department, per stage). The p-value is one more expression on each
+result row, evaluated in the JVM (``hirelens.functions.distributions``).
 
 * ``two_sample_ttest``: Student's t with pooled variance;
 * ``chi_square_test``: independence of two labels, with Yates' correction
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.distributions import chi2_upper_p, t_two_sided_p
+from hirelens.functions.distributions import chi2_upper_expr, t_two_sided_expr
 from hirelens.functions.expressions import exact_median, null_safe_join
 from hirelens.operators import funnel
 from hirelens.operators.funnel import CLEAN_LAYER_CTE, HIRE_DURATIONS_SQL
@@ -100,7 +100,7 @@ def two_sample_ttest(
         valid, (F.col("_m1") - F.col("_m2")) / F.sqrt(sp2 * (F.lit(1.0) / n1 + F.lit(1.0) / n2))
     )
     out = stats.select(*by, "n1", "n2", t.alias("t_stat"), dof.cast("long").alias("dof"))
-    p = t_two_sided_p(F.col("t_stat"), F.col("dof"))
+    p = t_two_sided_expr(F.col("t_stat"), F.col("dof"))
     out = out.withColumn("p_value", F.when(F.col("t_stat").isNotNull(), p))
     return out.withColumn("significant", _significant(F.col("p_value"), alpha))
 
@@ -235,7 +235,7 @@ def chi_square_test(
         F.col("_obs_part") + F.greatest(empty_part, F.lit(0.0))
     )
     out = res.select(*by, "n_rows", "n_cols", chi2.alias("chi2"), dof.alias("dof"))
-    p = F.when(F.col("dof") == 0, F.lit(1.0)).otherwise(chi2_upper_p(F.col("chi2"), F.col("dof")))
+    p = F.when(F.col("dof") == 0, F.lit(1.0)).otherwise(chi2_upper_expr(F.col("chi2"), F.col("dof")))
     out = out.withColumn("p_value", p)
     return out.withColumn("significant", _significant(F.col("p_value"), alpha))
 
@@ -336,7 +336,7 @@ def pearson_test(
         F.when(rc.isNull(), F.lit(None).cast("double"))
         .when(F.col("n") == 2, F.lit(1.0))
         .when(F.abs(rc) == 1.0, F.lit(0.0))
-        .otherwise(t_two_sided_p(F.when((F.abs(rc) < 1.0) & (dof > 0), t), dof))
+        .otherwise(t_two_sided_expr(F.when((F.abs(rc) < 1.0) & (dof > 0), t), dof))
     )
     direction = (
         F.when(rc < -0.3, F.lit("negative")).when(rc > 0.3, F.lit("positive")).when(rc.isNotNull(), F.lit("weak"))
