@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EPS = 1e-15
@@ -172,76 +172,103 @@ def log_gamma_ratio(a: Column, b: Column) -> Column:
     return F.when(a >= F.lit(_STIRLING_FROM), stirling).otherwise(direct)
 
 
+def _steps(*sizes: Column) -> Column:
+    """Index sequence for a fold: the continued fractions and series converge in
+    O(sqrt(shape)) steps, so 20 * sqrt + 200 steps, capped by JVM_MAX_ITER."""
+    bound = F.ceil(F.sqrt(F.greatest(*sizes, F.lit(1.0))) * 20.0).cast("int") + F.lit(200)
+    return F.sequence(F.lit(1), F.least(bound, F.lit(JVM_MAX_ITER)))
+
+
 def _guard(v: Column) -> Column:
     return F.when(F.abs(v) < F.lit(_TINY), F.lit(_TINY)).otherwise(v)
 
 
 def _beta_cf_expr(a: Column, b: Column, x: Column) -> Column:
-    """Continued fraction of the incomplete beta (modified Lentz), as a fold."""
+    """Continued fraction of the incomplete beta (modified Lentz), as a fold.
+
+    Each fold element is one half-step (the even then the odd coefficient of
+    iteration m), which keeps the per-element expression small.
+    """
     qab, qap, qam = a + b, a + F.lit(1.0), a - F.lit(1.0)
     d0 = F.lit(1.0) / _guard(F.lit(1.0) - qab * x / qap)
     start = F.struct(F.lit(1.0).alias("c"), d0.alias("d"), d0.alias("h"), F.lit(False).alias("done"))
 
-    def step(acc, m):
-        m = m.cast("double")
+    def step(acc, k):
+        first_half = (k % 2) == 1
+        m = F.ceil(k / 2.0).cast("double")
         m2 = m * 2.0
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
+        even = m * (b - m) * x / ((qam + m2) * (a + m2))
+        odd = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
+        aa = F.when(first_half, even).otherwise(odd)
         d = F.lit(1.0) / _guard(F.lit(1.0) + aa * acc["d"])
         c = _guard(F.lit(1.0) + aa / acc["c"])
-        h = acc["h"] * d * c
-        aa2 = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d2 = F.lit(1.0) / _guard(F.lit(1.0) + aa2 * d)
-        c2 = _guard(F.lit(1.0) + aa2 / c)
-        delta = d2 * c2
         nxt = F.struct(
-            c2.alias("c"), d2.alias("d"), (h * delta).alias("h"),
-            (F.abs(delta - F.lit(1.0)) < F.lit(_EPS)).alias("done"),
+            c.alias("c"),
+            d.alias("d"),
+            (acc["h"] * d * c).alias("h"),
+            ((~first_half) & (F.abs(d * c - F.lit(1.0)) < F.lit(_EPS))).alias("done"),
         )
         return F.when(acc["done"], acc).otherwise(nxt)
 
-    folded = F.aggregate(F.sequence(F.lit(1), F.lit(JVM_MAX_ITER)), start, step)
+    steps = _steps(a, b)
+    folded = F.aggregate(F.sequence(F.lit(1), F.size(steps) * 2), start, step)
     return folded["h"]
 
 
-def regularized_beta_expr(
-    a: Column, b: Column, x: Column, one_minus_x: Column | None = None, log_x: Column | None = None
-) -> Column:
-    """I_x(a, b) as a Spark expression.
+def with_regularized_beta(
+    df: DataFrame, a: Column, b: Column, x: Column, one_minus_x: Column, log_x: Column, out: str
+) -> DataFrame:
+    """Add column ``out`` = I_x(a, b).
 
-    When ``x`` is close to 1, pass ``one_minus_x`` and ``log_x`` computed without
-    forming ``x`` first; they are derived from ``x`` otherwise.
+    The shape parameters and x are materialised as columns before the fold, so
+    the fold's body refers to plain columns instead of repeating their trees.
     """
-    omx = F.lit(1.0) - x if one_minus_x is None else one_minus_x
-    lx = F.log(x) if log_x is None else log_x
-    big, small = F.greatest(a, b), F.least(a, b)
-    front = F.exp(log_gamma_ratio(big, small) - log_gamma(small) + a * lx + b * F.log(omx))
-    direct = (x < (a + F.lit(1.0)) / (a + b + F.lit(2.0)))
-    sa = F.when(direct, a).otherwise(b)
-    sb = F.when(direct, b).otherwise(a)
-    sx = F.when(direct, x).otherwise(omx)
-    cf = _beta_cf_expr(sa, sb, sx)
-    value = F.when(direct, front * cf / a).otherwise(F.lit(1.0) - front * cf / b)
-    return F.when(x <= 0, F.lit(0.0)).when(omx <= 0, F.lit(1.0)).otherwise(value)
-
-
-def upper_gamma_expr(a: Column, x: Column) -> Column:
-    """Q(a, x) as a Spark expression: series below a + 1, continued fraction above."""
-    log_front = -x + a * F.log(x) - log_gamma(a)
-    seq = F.sequence(F.lit(1), F.lit(JVM_MAX_ITER))
-
-    s0 = F.struct((F.lit(1.0) / a).alias("term"), (F.lit(1.0) / a).alias("total"), F.lit(False).alias("done"))
+    tmp = ["_ba", "_bb", "_bx", "_bomx", "_blx", "_bdirect", "_bsa", "_bsb", "_bsx", "_bcf"]
+    d = df.select(
+        "*",
+        a.cast("double").alias("_ba"),
+        b.cast("double").alias("_bb"),
+        x.cast("double").alias("_bx"),
+        one_minus_x.cast("double").alias("_bomx"),
+        log_x.cast("double").alias("_blx"),
+    )
+    ca, cb, cx = F.col("_ba"), F.col("_bb"), F.col("_bx")
+    d = d.withColumn("_bdirect", cx < (ca + F.lit(1.0)) / (ca + cb + F.lit(2.0)))
+    direct = F.col("_bdirect")
+    d = d.select(
+        "*",
+        F.when(direct, ca).otherwise(cb).alias("_bsa"),
+        F.when(direct, cb).otherwise(ca).alias("_bsb"),
+        F.when(direct, cx).otherwise(F.col("_bomx")).alias("_bsx"),
+    )
+    d = d.withColumn("_bcf", _beta_cf_expr(F.col("_bsa"), F.col("_bsb"), F.col("_bsx")))
+    big, small = F.greatest(ca, cb), F.least(ca, cb)
+    front = F.exp(
+        log_gamma_ratio(big, small) - log_gamma(small) + ca * F.col("_blx") + cb * F.log(F.col("_bomx"))
+    )
+    cf = F.col("_bcf")
+    value = F.when(direct, front * cf / ca).otherwise(F.lit(1.0) - front * cf / cb)
+    value = F.when(cx <= 0, F.lit(0.0)).when(F.col("_bomx") <= 0, F.lit(1.0)).otherwise(value)
+    return d.withColumn(out, value).drop(*tmp)
+
+
+def with_upper_gamma(df: DataFrame, a: Column, x: Column, out: str) -> DataFrame:
+    """Add column ``out`` = Q(a, x): series below a + 1, continued fraction above."""
+    tmp = ["_ga", "_gx", "_gseries", "_gcf"]
+    d = df.select("*", a.cast("double").alias("_ga"), x.cast("double").alias("_gx"))
+    ca, cx = F.col("_ga"), F.col("_gx")
+    seq = _steps(ca, cx)
+
+    s0 = F.struct((F.lit(1.0) / ca).alias("term"), (F.lit(1.0) / ca).alias("total"), F.lit(False).alias("done"))
 
     def s_step(acc, n):
-        term = acc["term"] * x / (a + n.cast("double"))
+        term = acc["term"] * cx / (ca + n.cast("double"))
         total = acc["total"] + term
         nxt = F.struct(term.alias("term"), total.alias("total"),
                        (F.abs(term) < F.abs(total) * F.lit(_EPS)).alias("done"))
         return F.when(acc["done"], acc).otherwise(nxt)
 
-    series = F.aggregate(seq, s0, s_step)["total"]
-    lower = F.greatest(F.lit(0.0), F.lit(1.0) - series * F.exp(log_front))
-
-    b0 = x + F.lit(1.0) - a
+    b0 = cx + F.lit(1.0) - ca
     c0 = F.struct(
         b0.alias("b"), F.lit(1.0 / _TINY).alias("c"), (F.lit(1.0) / b0).alias("d"),
         (F.lit(1.0) / b0).alias("h"), F.lit(False).alias("done"),
@@ -249,36 +276,40 @@ def upper_gamma_expr(a: Column, x: Column) -> Column:
 
     def c_step(acc, i):
         i = i.cast("double")
-        an = -i * (i - a)
-        b = acc["b"] + F.lit(2.0)
-        d = F.lit(1.0) / _guard(an * acc["d"] + b)
-        c = _guard(b + an / acc["c"])
-        delta = d * c
-        nxt = F.struct(b.alias("b"), c.alias("c"), d.alias("d"), (acc["h"] * delta).alias("h"),
-                       (F.abs(delta - F.lit(1.0)) < F.lit(_EPS)).alias("done"))
+        an = -i * (i - ca)
+        bb = acc["b"] + F.lit(2.0)
+        dd = F.lit(1.0) / _guard(an * acc["d"] + bb)
+        cc = _guard(bb + an / acc["c"])
+        nxt = F.struct(bb.alias("b"), cc.alias("c"), dd.alias("d"), (acc["h"] * dd * cc).alias("h"),
+                       (F.abs(dd * cc - F.lit(1.0)) < F.lit(_EPS)).alias("done"))
         return F.when(acc["done"], acc).otherwise(nxt)
 
-    upper = F.exp(log_front) * F.aggregate(seq, c0, c_step)["h"]
-    value = F.when(x < a + F.lit(1.0), lower).otherwise(upper)
-    return F.when(x <= 0, F.lit(1.0)).otherwise(value)
-
-
-def t_two_sided_expr(t: Column, dof: Column) -> Column:
-    """Two-sided Student's t p-value as a Spark expression; NULL when undefined."""
-    t, dof = t.cast("double"), dof.cast("double")
-    t2 = t * t
-    p = regularized_beta_expr(
-        dof / 2.0,
-        F.lit(0.5),
-        dof / (dof + t2),
-        one_minus_x=t2 / (dof + t2),
-        log_x=-F.log1p(t2 / dof),
+    use_series = cx < ca + F.lit(1.0)
+    d = d.withColumn("_gseries", F.when(use_series, F.aggregate(seq, s0, s_step)["total"]))
+    d = d.withColumn("_gcf", F.when(~use_series, F.aggregate(seq, c0, c_step)["h"]))
+    log_front = -cx + ca * F.log(cx) - log_gamma(ca)
+    lower = F.greatest(F.lit(0.0), F.lit(1.0) - F.col("_gseries") * F.exp(log_front))
+    upper = F.exp(log_front) * F.col("_gcf")
+    value = F.when(cx <= 0, F.lit(1.0)).when(use_series, lower).otherwise(upper)
+    return d.withColumn(out, value).drop(*tmp)
+
+
+def with_t_two_sided(df: DataFrame, t: str, dof: str, out: str) -> DataFrame:
+    """Add column ``out``: two-sided Student's t p-value; NULL when undefined."""
+    tt = F.col(t).cast("double")
+    nu = F.when(F.col(dof) > 0, F.col(dof).cast("double"))
+    t2 = tt * tt
+    d = with_regularized_beta(
+        df, nu / 2.0, F.lit(0.5), nu / (nu + t2), t2 / (nu + t2), -F.log1p(t2 / nu), "_tp"
     )
-    return F.when(t.isNull() | dof.isNull() | (dof <= 0) | F.isnan(t), F.lit(None).cast("double")).otherwise(p)
+    undefined = tt.isNull() | nu.isNull() | F.isnan(tt)
+    return d.withColumn(out, F.when(~undefined, F.col("_tp"))).drop("_tp")
 
 
-def chi2_upper_expr(x: Column, dof: Column) -> Column:
-    """Chi-square upper-tail p-value as a Spark expression; NULL when undefined."""
-    x, dof = x.cast("double"), dof.cast("double")
-    p = upper_gamma_expr(dof / 2.0, x / 2.0)
-    return F.when(x.isNull() | dof.isNull() | (dof <= 0) | F.isnan(x), F.lit(None).cast("double")).otherwise(p)
+def with_chi2_upper(df: DataFrame, x: str, dof: str, out: str) -> DataFrame:
+    """Add column ``out``: chi-square upper-tail p-value; NULL when undefined."""
+    cx = F.col(x).cast("double")
+    nu = F.when(F.col(dof) > 0, F.col(dof).cast("double"))
+    d = with_upper_gamma(df, nu / 2.0, cx / 2.0, "_cp")
+    undefined = cx.isNull() | nu.isNull() | F.isnan(cx)
+    return d.withColumn(out, F.when(~undefined, F.col("_cp"))).drop("_cp")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.distributions import chi2_upper_expr, t_two_sided_expr
+from hirelens.functions.distributions import with_chi2_upper, with_t_two_sided
 from hirelens.functions.expressions import exact_median, null_safe_join
 from hirelens.operators import funnel
 from hirelens.operators.funnel import CLEAN_LAYER_CTE, HIRE_DURATIONS_SQL
@@ -100,8 +100,7 @@ def two_sample_ttest(
         valid, (F.col("_m1") - F.col("_m2")) / F.sqrt(sp2 * (F.lit(1.0) / n1 + F.lit(1.0) / n2))
     )
     out = stats.select(*by, "n1", "n2", t.alias("t_stat"), dof.cast("long").alias("dof"))
-    p = t_two_sided_expr(F.col("t_stat"), F.col("dof"))
-    out = out.withColumn("p_value", F.when(F.col("t_stat").isNotNull(), p))
+    out = with_t_two_sided(out, "t_stat", "dof", "p_value")
     return out.withColumn("significant", _significant(F.col("p_value"), alpha))
 
 
@@ -235,8 +234,10 @@ def chi_square_test(
         F.col("_obs_part") + F.greatest(empty_part, F.lit(0.0))
     )
     out = res.select(*by, "n_rows", "n_cols", chi2.alias("chi2"), dof.alias("dof"))
-    p = F.when(F.col("dof") == 0, F.lit(1.0)).otherwise(chi2_upper_expr(F.col("chi2"), F.col("dof")))
-    out = out.withColumn("p_value", p)
+    out = with_chi2_upper(out, "chi2", "dof", "_p")
+    out = out.withColumn(
+        "p_value", F.when(F.col("dof") == 0, F.lit(1.0)).otherwise(F.col("_p"))
+    ).drop("_p")
     return out.withColumn("significant", _significant(F.col("p_value"), alpha))
 
 
@@ -331,17 +332,18 @@ def pearson_test(
     r = F.when((F.col("n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r_raw)))
     out = agg.select(*by, "n", r.alias("r"), (F.col("n") - 2).cast("long").alias("dof"))
     rc, dof = F.col("r"), F.col("dof")
-    t = rc * F.sqrt(dof / (F.lit(1.0) - rc * rc))
+    t = F.when((F.abs(rc) < 1.0) & (dof > 0), rc * F.sqrt(dof / (F.lit(1.0) - rc * rc)))
+    out = with_t_two_sided(out.withColumn("_t", t), "_t", "dof", "_p")
     p = (
         F.when(rc.isNull(), F.lit(None).cast("double"))
         .when(F.col("n") == 2, F.lit(1.0))
         .when(F.abs(rc) == 1.0, F.lit(0.0))
-        .otherwise(t_two_sided_expr(F.when((F.abs(rc) < 1.0) & (dof > 0), t), dof))
+        .otherwise(F.col("_p"))
     )
     direction = (
         F.when(rc < -0.3, F.lit("negative")).when(rc > 0.3, F.lit("positive")).when(rc.isNotNull(), F.lit("weak"))
     )
-    out = out.withColumn("p_value", p).withColumn("direction", direction)
+    out = out.withColumn("p_value", p).withColumn("direction", direction).drop("_t", "_p")
     return out.withColumn("significant", _significant(F.col("p_value"), alpha))
 
 

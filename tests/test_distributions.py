@@ -5,16 +5,13 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
-
 from hirelens.functions import distributions as dist
 
 
 def test_t_tail_matches_python_and_closed_forms(spark):
     rows = [(t, d) for d in [1.0, 2.0, 3.0, 7.0, 30.0, 842.0, 1e4, 1e5] for t in [0.0, 0.3, 1.0, 2.8, 9.0, -4.0]]
     got = (
-        spark.createDataFrame(rows, "t double, dof double")
-        .select("t", "dof", dist.t_two_sided_expr(F.col("t"), F.col("dof")).alias("p"))
+        dist.with_t_two_sided(spark.createDataFrame(rows, "t double, dof double"), "t", "dof", "p")
         .collect()
     )
     for r in got:
@@ -28,8 +25,7 @@ def test_t_tail_matches_python_and_closed_forms(spark):
 def test_chi2_tail_matches_python_and_closed_forms(spark):
     rows = [(x, d) for d in [1.0, 2.0, 3.0, 12.0, 826.0, 1e4] for x in [0.0, 0.5, 5.4, 20.0, d, 1.3 * d + 7]]
     got = (
-        spark.createDataFrame(rows, "x double, dof double")
-        .select("x", "dof", dist.chi2_upper_expr(F.col("x"), F.col("dof")).alias("p"))
+        dist.with_chi2_upper(spark.createDataFrame(rows, "x double, dof double"), "x", "dof", "p")
         .collect()
     )
     for r in got:
@@ -43,8 +39,7 @@ def test_chi2_tail_matches_python_and_closed_forms(spark):
 def test_t_tail_large_dof_approaches_normal(spark):
     rows = [(t, 1e9) for t in [0.3, 1.0, 2.0, 5.0]]
     got = (
-        spark.createDataFrame(rows, "t double, dof double")
-        .select("t", dist.t_two_sided_expr(F.col("t"), F.col("dof")).alias("p"))
+        dist.with_t_two_sided(spark.createDataFrame(rows, "t double, dof double"), "t", "dof", "p")
         .collect()
     )
     for r in got:
@@ -53,8 +48,5 @@ def test_t_tail_large_dof_approaches_normal(spark):
 
 def test_undefined_inputs_give_null(spark):
     df = spark.createDataFrame([(None, 3.0), (1.0, 0.0), (1.0, None)], "v double, dof double")
-    got = df.select(
-        dist.t_two_sided_expr(F.col("v"), F.col("dof")).alias("t"),
-        dist.chi2_upper_expr(F.col("v"), F.col("dof")).alias("c"),
-    ).collect()
+    got = dist.with_chi2_upper(dist.with_t_two_sided(df, "v", "dof", "t"), "v", "dof", "c").collect()
     assert all(r.t is None and r.c is None for r in got)
