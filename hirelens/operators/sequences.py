@@ -4,9 +4,11 @@ A window partitioned by the group key moves each whole group into one task,
 which is fine while groups are small (a candidate's few stage events) but not
 when one key holds a large share of the rows. ``with_neighbours`` therefore:
 
-1. counts rows per key (a group-by with a map-side partial stage) and takes
-   the keys above ``hot_rows`` -- at most ``total / hot_rows`` of them, a
-   bounded list that is broadcast;
+1. finds the hot keys from a sample of about ``HOT_SAMPLES / hot_rows`` of
+   the rows, counted per key: a key of ``hot_rows`` rows shows up about
+   ``HOT_SAMPLES`` times. At most ``2 * total / hot_rows`` keys pass, a
+   bounded list that is broadcast. Both paths below are exact, so a key the
+   sample misses is still right, only not split;
 2. runs one window over all rows, partitioned by (key, chunk): the chunk is
    NULL for ordinary keys, so each stays whole, and the first order value
    (an event day) for hot keys, so each is cut into contiguous runs spread
@@ -26,6 +28,9 @@ from pyspark.sql import functions as F
 
 # A group above this many rows is split into chunks.
 HOT_ROWS = 1_000_000
+# Expected sampled rows of a group of exactly HOT_ROWS rows; a key is treated
+# as hot when its sampled rows exceed half of this.
+HOT_SAMPLES = 100
 
 
 def _neighbour_cols(carry: list[str], w: Window) -> list:
@@ -49,9 +54,13 @@ def with_neighbours(
     the first order column should have many values per key (an event day).
     """
     cols = df.columns
-    sizes = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
-    # At most (rows / hot_rows) keys, so the broadcast side is bounded.
-    hot = sizes.where(F.col("_rows") > hot_rows).select(key, F.lit(True).alias("_hot"))
+    fraction = min(1.0, HOT_SAMPLES / float(hot_rows))
+    sampled = df.where(F.col(key).isNotNull()).sample(False, fraction, seed=11)
+    sizes = sampled.groupBy(key).agg(F.count("*").alias("_seen"))
+    # At most 2 * rows / hot_rows keys pass, so the broadcast side is bounded.
+    hot = sizes.where(F.col("_seen") > fraction * hot_rows / 2).select(
+        key, F.lit(True).alias("_hot")
+    )
     tagged = df.join(F.broadcast(hot), key, "left")
     # Cold keys keep one window partition per key (chunk NULL); hot keys get
     # one per key and first order value.
