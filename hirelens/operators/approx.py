@@ -44,15 +44,18 @@ def approx_time_in_stage(events: DataFrame, accuracy: int = PERCENTILE_ACCURACY)
 
 
 def approx_recruiter_span(
-    events: DataFrame,
-    recruiters: DataFrame,
-    rsd: float = DISTINCT_RSD,
-    accuracy: int = PERCENTILE_ACCURACY,
+    events: DataFrame, recruiters: DataFrame, accuracy: int = PERCENTILE_ACCURACY
 ) -> DataFrame:
-    """Per recruiter name: estimated candidates, approximate median span, exact mean span."""
+    """Per recruiter name: candidates, approximate median span, exact mean span.
+
+    The spans are already one row per recruiter and candidate, so the
+    candidate count is taken exactly from them: a distinct-count sketch that
+    stays within 2% for every name would need about 64K registers per name,
+    more than the count itself costs here.
+    """
     spans = funnel.candidate_spans(events, recruiters, by_name=False)
     return spans.groupBy("recruiter_name").agg(
-        F.approx_count_distinct("candidate_id", rsd).alias("candidates_handled"),
+        F.count_distinct("candidate_id").alias("candidates_handled"),
         F.percentile_approx("span_days", 0.5, accuracy).cast("double").alias("median_tth_days"),
         F.avg("span_days").alias("avg_tth_days"),
     )
