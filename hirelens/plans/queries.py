@@ -71,31 +71,38 @@ class Tables:
 
 
 def dedup_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One whole row per ``key``: the earliest ``order_by`` (NULL loses)."""
     return cleaning.dedup_candidates(Tables(spark, source_dir).raw("candidates"))
 
 
 def standardise_channels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace ``col`` by its standard spelling; every row is kept."""
     return cleaning.standardise_channels(Tables(spark, source_dir).raw("candidates"))
 
 
 def clean_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean candidates: one row per candidate, standard channel, has_events flag."""
     return Tables(spark, source_dir).candidates
 
 
 def orphan_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct candidate ids with no stage event at all."""
     t = Tables(spark, source_dir)
     return cleaning.orphan_candidates(t.raw("candidates"), t.raw("pipeline_events"))
 
 
 def clean_stage_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean stage events: one row per event id, missing reasons labelled."""
     return Tables(spark, source_dir).events
 
 
 def missing_reason_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often failures lack a reason, over raw rows as stored."""
     return cleaning.missing_reason_rate(Tables(spark, source_dir).raw("pipeline_events"))
 
 
 def flag_offer_date_inversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add ``date_inversion_flag``: join date present and before the offer date."""
     return cleaning.flag_offer_date_inversions(Tables(spark, source_dir).offers)
 
 
@@ -103,67 +110,81 @@ def flag_offer_date_inversions(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def stage_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per recruiter id and stage: candidates seen, candidates passed, conversion %."""
     t = Tables(spark, source_dir)
     return funnel.stage_conversion(t.events, t.recruiters)
 
 
 def time_in_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th-percentile days spent in each stage before the next event."""
     return funnel.time_in_stage(Tables(spark, source_dir).events)
 
 
 def time_in_stage_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage medians per calendar quarter of the earlier event."""
     return funnel.time_in_stage_by_quarter(Tables(spark, source_dir).events)
 
 
 def source_channel_roi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel: applicants, offered, accepted, and the three rates."""
     t = Tables(spark, source_dir)
     return funnel.source_channel_roi(t.candidates, t.offers)
 
 
 def channel_funnel_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per application month and channel: applicants, offered, accepted, quality index."""
     t = Tables(spark, source_dir)
     return funnel.channel_funnel_by_cohort(t.candidates, t.offers)
 
 
 def monthly_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offers made and accepted per offer month, pending ones in the denominator."""
     return funnel.monthly_acceptance(Tables(spark, source_dir).offers)
 
 
 def acceptance_by_level_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acceptance per candidate seniority level and offer quarter."""
     t = Tables(spark, source_dir)
     return funnel.acceptance_by_level_quarter(t.offers, t.candidates)
 
 
 def acceptance_change_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly acceptance and its relative change from the previous quarter."""
     return funnel.acceptance_change_by_quarter(Tables(spark, source_dir).offers)
 
 
 def hire_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per accepted offer of a known candidate, with days from application to offer."""
     t = Tables(spark, source_dir)
     return funnel.hire_durations(t.candidates, t.offers)
 
 
 def time_to_hire_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per department: hires, median and mean days from application to accepted offer."""
     t = Tables(spark, source_dir)
     return funnel.time_to_hire_by_department(t.candidates, t.offers)
 
 
 def time_to_hire_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Department time to hire per offer quarter."""
     t = Tables(spark, source_dir)
     return funnel.time_to_hire_by_quarter(t.candidates, t.offers)
 
 
 def recruiter_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per recruiter name: candidates handled, median and mean first-to-last days."""
     t = Tables(spark, source_dir)
     return funnel.recruiter_performance(t.events, t.recruiters)
 
 
 def rejection_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures per recruiter name and reason, with the reason's share of the name's failures."""
     t = Tables(spark, source_dir)
     return funnel.rejection_reasons(t.events, t.recruiters)
 
 
 def final_stage_passers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidates who passed the final stage, with their latest event date over all stages."""
     return funnel.final_stage_passers(Tables(spark, source_dir).events)
 
 
@@ -175,57 +196,69 @@ def _durations(t: Tables) -> DataFrame:
 
 
 def channel_tth_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, median and mean days to hire for LinkedIn against everyone else."""
     return stats.channel_tth_summary(_durations(Tables(spark, source_dir)))
 
 
 def linkedin_tth_ttest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days to hire, LinkedIn (group 1) against the rest (group 2)."""
     return stats.linkedin_tth_ttest(_durations(Tables(spark, source_dir)))
 
 
 def department_tth_ttest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days to hire in one department (group 1) against all others, NULL included."""
     return stats.department_tth_ttest(_durations(Tables(spark, source_dir)))
 
 
 def channel_ttest_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The LinkedIn-against-rest test inside every department, in one job."""
     return stats.channel_ttest_by_department(_durations(Tables(spark, source_dir)))
 
 
 def recruiter_reason_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures by recruiter name and stated reason, every pair present, zero-filled."""
     t = Tables(spark, source_dir)
     return stats.recruiter_reason_crosstab(t.events, t.recruiters)
 
 
 def expected_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed and expected failure counts per recruiter name and reason."""
     t = Tables(spark, source_dir)
     return stats.expected_reason_counts(t.events, t.recruiters)
 
 
 def recruiter_reason_chi_square(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Are rejection reasons independent of the recruiter (by name)?"""
     t = Tables(spark, source_dir)
     return stats.recruiter_reason_chi_square(t.events, t.recruiters)
 
 
 def reason_chi_square_by_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The recruiter-by-reason test separately inside every stage, in one job."""
     t = Tables(spark, source_dir)
     return stats.reason_chi_square_by_stage(t.events, t.recruiters)
 
 
 def recruiter_median_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per recruiter name: unrounded median days from a candidate's first to last event."""
     t = Tables(spark, source_dir)
     return stats.recruiter_median_span(t.events, t.recruiters)
 
 
 def recruiter_acceptance_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per recruiter name: share of accepted offers over event rows joined to offers."""
     t = Tables(spark, source_dir)
     return stats.recruiter_acceptance_rate(t.events, t.recruiters, t.offers)
 
 
 def recruiter_speed_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median span and acceptance rate side by side, for names that have both."""
     t = Tables(spark, source_dir)
     return stats.recruiter_speed_summary(t.events, t.recruiters, t.offers)
 
 
 def speed_acceptance_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do slower recruiters see different offer acceptance? Pearson over recruiter names."""
     t = Tables(spark, source_dir)
     return stats.speed_acceptance_correlation(t.events, t.recruiters, t.offers)
 
@@ -239,44 +272,54 @@ def _forecast(spark: SparkSession, source_dir: str, by=()) -> forecast.HireForec
 
 
 def monthly_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications per month of the application date."""
     return forecast.monthly_applications(Tables(spark, source_dir).candidates)
 
 
 def monthly_hires(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted offers per month of the offer date."""
     return forecast.monthly_hires(Tables(spark, source_dir).offers)
 
 
 def monthly_hiring_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly applications and hires numbered by position: the forecast input."""
     return _forecast(spark, source_dir).series
 
 
 def hire_trend_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares trend of monthly hires: n_months, slope, intercept, r2."""
     return _forecast(spark, source_dir).fit
 
 
 def hire_trend_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fitted monthly hires and residuals for every past month."""
     return _forecast(spark, source_dir).residuals
 
 
 def hire_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hires projected for the next six months, floored at zero, with a running total."""
     return _forecast(spark, source_dir).projection.select(
         "month_dt", "month_num", "predicted_hires", "cumulative_hires"
     )
 
 
 def target_shortfall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Projected hires over the next three months against the target of 18."""
     return _forecast(spark, source_dir).target
 
 
 def forecast_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six-month projection with a band of one residual standard deviation."""
     return _forecast(spark, source_dir).band
 
 
 def application_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trend of monthly applications with the fitted value of every past month."""
     return forecast.application_trend(_forecast(spark, source_dir).series)
 
 
 def hire_forecast_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six-month hire projection fitted separately for every department."""
     return _forecast(spark, source_dir, by=["department"]).projection.select(
         "department", "month_dt", "month_num", "predicted_hires", "cumulative_hires"
     )
@@ -286,25 +329,30 @@ def hire_forecast_by_department(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Effect of each cleaning rule as named counts, over the raw tables."""
     t = Tables(spark, source_dir)
     return quality.cleaning_audit(t.raw("candidates"), t.raw("pipeline_events"), t.offers)
 
 
 def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts and key defects of the clean tables."""
     t = Tables(spark, source_dir)
     offers = cleaning.flag_offer_date_inversions(t.offers)
     return quality.validation_summary(t.candidates, t.events, offers)
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``check_primary_key`` over every table's declared key."""
     return quality.check_primary_keys(Tables(spark, source_dir).all_raw())
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``check_foreign_key`` over every declared reference."""
     return quality.check_foreign_keys(Tables(spark, source_dir).all_raw())
 
 
 def check_column_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of every NOT NULL and length rule, one row per rule (0 when none)."""
     return quality.check_column_rules(Tables(spark, source_dir).all_raw())
 
 
@@ -312,36 +360,44 @@ def check_column_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def candidate_journey(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per clean candidate: event counts and dates, last stage and outcome, offers."""
     t = Tables(spark, source_dir)
     return journey.candidate_journey(t.candidates, t.events, t.offers)
 
 
 def stage_attrition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per funnel stage: candidates reaching it, and by outcome, with the share lost."""
     return journey.stage_attrition(Tables(spark, source_dir).events)
 
 
 def stage_sequence_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidates whose stage events skip a stage or run out of funnel order."""
     return journey.stage_sequence_check(Tables(spark, source_dir).events)
 
 
 def expired_pending_offers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offers still pending after their expiry date, with days overdue at ``as_of``."""
     return journey.expired_pending_offers(Tables(spark, source_dir).offers)
 
 
 def role_headcount_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per department: roles, open roles and headcount, closed roles and days open."""
     return journey.role_headcount_summary(Tables(spark, source_dir).job_roles)
 
 
 def late_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per event month: events, late arrivals (over ``late_hours``), share, worst delay in days."""
     return journey.late_event_audit(Tables(spark, source_dir).events)
 
 
 def recruiter_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per recruiter: candidates, passes, fails, median span, accepted candidates."""
     t = Tables(spark, source_dir)
     return journey.recruiter_scorecard(t.events, t.recruiters, t.offers)
 
 
 def funnel_snapshot_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidates by stage and outcome of their latest event, as known at ``known_at``."""
     return journey.funnel_snapshot_as_known(Tables(spark, source_dir).raw("pipeline_events"))
 
 
@@ -349,14 +405,17 @@ def funnel_snapshot_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def offer_band_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per standardised salary band: offers, accepted, declined, pending, acceptance %."""
     return insights.offer_band_acceptance(Tables(spark, source_dir).offers)
 
 
 def reapplication_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidates with more than one raw row: rows, dated applications, span, channel change."""
     return insights.reapplication_summary(Tables(spark, source_dir).raw("candidates"))
 
 
 def recruiter_monthly_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidates in flight per recruiter and month (first event to last event)."""
     t = Tables(spark, source_dir)
     return insights.recruiter_monthly_load(t.events, t.recruiters)
 
@@ -365,19 +424,23 @@ def recruiter_monthly_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_channel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct candidates per application month and standard channel."""
     return approx.approx_channel_reach(Tables(spark, source_dir).raw("candidates"))
 
 
 def approx_time_in_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile gap per stage; the gap count is exact."""
     return approx.approx_time_in_stage(Tables(spark, source_dir).events)
 
 
 def approx_recruiter_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per recruiter name: candidates, approximate median span, exact mean span."""
     t = Tables(spark, source_dir)
     return approx.approx_recruiter_span(t.events, t.recruiters)
 
 
 def assign_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """seq_id 1..n over clean candidates by application date (NULL last), then id."""
     return identity.assign_surrogate_ids(Tables(spark, source_dir).candidates)
 
 
@@ -385,6 +448,7 @@ def assign_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the five feeds into a raw layer under a fresh work folder; rows per table."""
     return jobs.ingest_raw_tables(spark, source_dir, new_run_dir(spark, "raw"))
 
 
@@ -395,37 +459,44 @@ def _clean_layer(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
 
 
 def clean_hiring_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the clean layer under a fresh work folder; return its validation summary."""
     return _clean_layer(spark, source_dir)[1]
 
 
 def replace_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the feeds and load the clean tables into the catalog; rows per table."""
     clean_dir, _ = _clean_layer(spark, source_dir)
     root = new_run_dir(spark, "warehouse")
     return jobs.replace_warehouse_tables(spark, clean_dir, CatalogTarget("hiring", root))
 
 
 def hiring_report_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the feeds and write the eight funnel reports; rows per report."""
     clean_dir, _ = _clean_layer(spark, source_dir)
     return jobs.hiring_report_batch(spark, clean_dir, new_run_dir(spark, "reports"))
 
 
 def hiring_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the feeds and run the three hypothesis tests; one verdict row each."""
     clean_dir, _ = _clean_layer(spark, source_dir)
     return jobs.hiring_stats_job(jobs.read_layer(spark, clean_dir, clean=True))
 
 
 def hire_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the feeds and project hires six months ahead with a band."""
     clean_dir, _ = _clean_layer(spark, source_dir)
     clean = jobs.read_layer(spark, clean_dir, clean=True)
     return jobs.hire_forecast_job(clean, side_dir=new_run_dir(spark, "forecast"))
 
 
 def export_clean_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the feeds, export them as CSV and read the candidates back."""
     clean_dir, _ = _clean_layer(spark, source_dir)
     clean = jobs.read_layer(spark, clean_dir, clean=True)
     return jobs.export_clean_csv(spark, clean, new_run_dir(spark, "csv"))
 
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split the raw tables into valid and quarantined rows; the quarantined ones."""
     raw = Tables(spark, source_dir).all_raw()
     return jobs.quarantine_invalid_rows(spark, raw, new_run_dir(spark, "quarantine"))
