@@ -49,11 +49,6 @@ def pct(num: Column | str, den: Column | str, places: int) -> Column:
     return rounded_ratio(num, den, places, factor=100)
 
 
-def round_half_away(c: Column | str, places: int) -> Column:
-    """Round a double half away from zero (Spark's ``round`` is HALF_UP)."""
-    return F.round(_col(c), places)
-
-
 def month_start(c: Column | str) -> Column:
     """First day of the calendar month, as a DATE."""
     return F.trunc(_col(c), "month")
@@ -69,12 +64,6 @@ def days_between(later: Column | str, earlier: Column | str) -> Column:
     return F.datediff(_col(later), _col(earlier))
 
 
-def null_last_key(c: Column | str) -> list[Column]:
-    """Sort key that orders NULL after every value inside a struct comparison."""
-    c = _col(c)
-    return [c.isNull(), c]
-
-
 def exact_median(c: Column | str) -> Column:
     """Continuous median: linear interpolation between the two middle values."""
     return F.percentile(_col(c), F.lit(0.5))

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from hirelens.functions.expressions import pct, strip_white
 from hirelens.sources import schemas
 
-CANDIDATE_COLUMNS = [f.name for f in schemas.CANDIDATES.fields]
-
 # Tie-break order after application_date when a candidate has several rows.
 DEDUP_TIE_BREAK = ["name", "source_channel", "role_level", "department"]
 
