@@ -307,3 +307,20 @@ def test_neighbours_split_hot_groups_exactly(spark):
     assert all(by_id[i].next_id == i + 1 and by_id[i + 1].prev_id == i for i in range(199))
     assert by_id[2001].prev_v == "t0" and by_id[2000].next_v is None and by_id[2002].prev_v is None
     assert by_id[9999].next_v is None
+
+
+def test_assign_ids_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from hirelens.operators.identity import assign_ids
+
+    # Made-up rows: repeated dates, NULL dates, ids out of order.
+    rows = [(i, None if i % 7 == 0 else D(2024, 1, 1 + (i * 5) % 20)) for i in range(300, 0, -1)]
+    df = spark.createDataFrame(rows, "candidate_id long, application_date date")
+    order = [F.col("application_date").asc_nulls_last(), F.col("candidate_id").asc_nulls_last()]
+    got = {r.candidate_id: r.seq_id for r in assign_ids(df, "seq_id", order, partitions=13).collect()}
+    want = {
+        r.candidate_id: r.n
+        for r in df.select("candidate_id", F.row_number().over(Window.orderBy(*order)).alias("n")).collect()
+    }
+    assert got == want
