@@ -30,9 +30,11 @@ def approx_channel_reach(raw_candidates: DataFrame, rsd: float = DISTINCT_RSD) -
     ).agg(F.approx_count_distinct("candidate_id", rsd).alias("approx_candidates"))
 
 
-def approx_time_in_stage(events: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+def approx_time_in_stage(
+    events: DataFrame, accuracy: int = PERCENTILE_ACCURACY, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Approximate median and 90th-percentile gap per stage; the gap count is exact."""
-    gaps = funnel.stage_gaps(events)
+    gaps = funnel.stage_gaps(events, sample_from)
     q = F.percentile_approx("gap_days", [0.5, 0.9], accuracy)
     agg = gaps.groupBy("stage_name").agg(q.alias("_q"), F.count("*").alias("n_candidates"))
     return agg.select(

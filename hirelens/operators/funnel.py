@@ -84,18 +84,21 @@ def stage_conversion(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     )
 
 
-def stage_gaps(events: DataFrame) -> DataFrame:
+def stage_gaps(events: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Days from each event to the candidate's next one, charged to the earlier stage.
 
     Events are ordered per candidate by date, then event id; the last event of
     a candidate has no gap and is dropped. Columns: candidate_id, stage_name,
     event_date, gap_days. The next event comes from ``with_neighbours``, which
-    splits any candidate with an outsized number of events across tasks.
+    splits any candidate with an outsized number of events across tasks;
+    ``sample_from`` (such as the raw events) is where it looks for them.
     """
     ev = events.where(F.col("candidate_id").isNotNull()).select(
         "candidate_id", "stage_name", "event_date", "event_id"
     )
-    nb = with_neighbours(ev, "candidate_id", ["event_date", "event_id"], ["event_date"])
+    nb = with_neighbours(
+        ev, "candidate_id", ["event_date", "event_id"], ["event_date"], sample_from=sample_from
+    )
     return nb.where(F.col("next_event_date").isNotNull()).select(
         "candidate_id",
         "stage_name",
@@ -112,14 +115,14 @@ def _gap_quantiles(gaps: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def time_in_stage(events: DataFrame) -> DataFrame:
+def time_in_stage(events: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Median and 90th-percentile days spent in each stage before the next event."""
-    return _gap_quantiles(stage_gaps(events), ["stage_name"])
+    return _gap_quantiles(stage_gaps(events, sample_from), ["stage_name"])
 
 
-def time_in_stage_by_quarter(events: DataFrame) -> DataFrame:
+def time_in_stage_by_quarter(events: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Stage medians per calendar quarter of the earlier event."""
-    gaps = stage_gaps(events).withColumn("quarter", quarter_start("event_date"))
+    gaps = stage_gaps(events, sample_from).withColumn("quarter", quarter_start("event_date"))
     return _gap_quantiles(gaps, ["stage_name", "quarter"]).select(
         "stage_name", "quarter", "median_days", "p90_days", "n_candidates"
     )

@@ -93,7 +93,7 @@ def stage_attrition(events: DataFrame) -> DataFrame:
     )
 
 
-def stage_sequence_check(events: DataFrame) -> DataFrame:
+def stage_sequence_check(events: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Candidates whose stage events skip a stage or run out of funnel order."""
     staged = (
         events.where(F.col("candidate_id").isNotNull())
@@ -101,7 +101,9 @@ def stage_sequence_check(events: DataFrame) -> DataFrame:
         .where(F.col("_order") > 0)
         .select("candidate_id", "event_date", "event_id", "_order")
     )
-    nb = with_neighbours(staged, "candidate_id", ["event_date", "event_id"], ["_order"])
+    nb = with_neighbours(
+        staged, "candidate_id", ["event_date", "event_id"], ["_order"], sample_from=sample_from
+    )
     flagged = nb.select(
         "candidate_id",
         "_order",

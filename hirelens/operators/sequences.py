@@ -45,6 +45,7 @@ def with_neighbours(
     order: list[str],
     carry: list[str],
     hot_rows: int = HOT_ROWS,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` for each ``c`` in ``carry``.
 
@@ -52,10 +53,14 @@ def with_neighbours(
     (end it with a unique column). NULL keys form no group: their neighbours
     are NULL. A hot key is cut into chunks of equal first order value, so
     the first order column should have many values per key (an event day).
+    ``sample_from`` (default ``df``) is where hot keys are sampled: any frame
+    with the key column whose per-key rows bound those of ``df``, such as the
+    raw rows before deduplication, which is cheaper to read.
     """
     cols = df.columns
     fraction = min(1.0, HOT_SAMPLES / float(hot_rows))
-    sampled = df.where(F.col(key).isNotNull()).sample(False, fraction, seed=11)
+    source = df if sample_from is None else sample_from.select(key)
+    sampled = source.where(F.col(key).isNotNull()).sample(False, fraction, seed=11)
     sizes = sampled.groupBy(key).agg(F.count("*").alias("_seen"))
     # At most 2 * rows / hot_rows keys pass, so the broadcast side is bounded.
     hot = sizes.where(F.col("_seen") > fraction * hot_rows / 2).select(

@@ -117,12 +117,14 @@ def stage_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def time_in_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median and 90th-percentile days spent in each stage before the next event."""
-    return funnel.time_in_stage(Tables(spark, source_dir).events)
+    t = Tables(spark, source_dir)
+    return funnel.time_in_stage(t.events, sample_from=t.raw("pipeline_events"))
 
 
 def time_in_stage_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage medians per calendar quarter of the earlier event."""
-    return funnel.time_in_stage_by_quarter(Tables(spark, source_dir).events)
+    t = Tables(spark, source_dir)
+    return funnel.time_in_stage_by_quarter(t.events, sample_from=t.raw("pipeline_events"))
 
 
 def source_channel_roi(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -372,7 +374,8 @@ def stage_attrition(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_sequence_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Candidates whose stage events skip a stage or run out of funnel order."""
-    return journey.stage_sequence_check(Tables(spark, source_dir).events)
+    t = Tables(spark, source_dir)
+    return journey.stage_sequence_check(t.events, sample_from=t.raw("pipeline_events"))
 
 
 def expired_pending_offers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -430,7 +433,8 @@ def approx_channel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_time_in_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile gap per stage; the gap count is exact."""
-    return approx.approx_time_in_stage(Tables(spark, source_dir).events)
+    t = Tables(spark, source_dir)
+    return approx.approx_time_in_stage(t.events, sample_from=t.raw("pipeline_events"))
 
 
 def approx_recruiter_span(spark: SparkSession, source_dir: str) -> DataFrame:
