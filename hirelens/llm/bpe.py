@@ -32,7 +32,9 @@ SPLIT_PATTERN = (
 )
 LONGEST_ROW = 256
 ROWS_PER_MATRIX = 65536
-MOST_KNOWN_PIECES = 1_000_000
+MOST_KNOWN_PIECES = 250_000
+#: Texts handled together; a batch of long texts is worked off in such steps to bound memory.
+TEXTS_AT_ONCE = 500
 NO_PAIR = np.iinfo(np.int32).max
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -218,6 +220,12 @@ def _codec(rank_file: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(read_ranks(rank_file), pattern)
 
 
+def _in_steps(work: Callable[[pa.Array], pa.Array], rows: pa.Array, kind: pa.DataType) -> pa.Array:
+    starts = range(0, len(rows), TEXTS_AT_ONCE)
+    done = [work(rows.slice(start, TEXTS_AT_ONCE)) for start in starts]
+    return pa.concat_arrays(done) if done else pa.array([], kind)
+
+
 def bpe_columns(
     spark: SparkSession, rank_path: str, pattern: str = SPLIT_PATTERN
 ) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
@@ -231,11 +239,14 @@ def bpe_columns(
         shared = spark.sparkContext.broadcast(file.read())
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids, offsets = _codec(shared.value, pattern).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+        def some(part: pa.Array) -> pa.Array:
+            ids, offsets = _codec(shared.value, pattern).encode(part.to_pylist())
+            return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+
+        return _in_steps(some, texts, pa.list_(pa.int32()))
 
     def decode(ids: pa.Array) -> pa.Array:
-        return _codec(shared.value, pattern).decode(ids)
+        return _in_steps(_codec(shared.value, pattern).decode, ids, pa.binary())
 
     # Several columns read the ids: the mark keeps the planner from encoding once for each.
     once = F.arrow_udf(encode, T.ArrayType(T.IntegerType())).asNondeterministic()
