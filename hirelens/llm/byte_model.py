@@ -25,8 +25,8 @@ from hirelens.llm.stored import saved
 ORDER = 4
 #: No byte of UTF-8 text; it stands before each text, and once after it as its end.
 EDGE = b"\xff"
-PART_BYTES = 32 << 20
-CHUNK_BYTES = 4 << 20
+PART_BYTES = 16 << 20
+CHUNK_BYTES = 2 << 20
 SMOOTHING = 0.1
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
