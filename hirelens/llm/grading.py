@@ -22,7 +22,8 @@ from hirelens.llm.stored import saved
 FEATURE_BITS = 18
 #: Features of fewer training texts than this say nothing general and keep weight zero.
 LEAST_TEXTS = 5
-PENALTY = 3e-5
+#: Weight of the squared weights against the likelihood of all training texts together.
+PENALTY = 0.25
 STEPS = 300
 WORD = re.compile(r"\w+|[^\w\s]+")
 
@@ -96,7 +97,7 @@ class GradeModel:
             by_cut = np.concatenate([later[:1], later[1:] * np.exp(cuts[1:])])
             by_weight = np.bincount(columns, (slope_low - slope_high)[owner] * values, len(names))
             slope = np.concatenate([by_weight, by_cut]) / len(texts)
-            slope[: len(names)] -= PENALTY * weights
+            slope[: len(names)] -= PENALTY / len(texts) * weights
             mean = 0.9 * mean + 0.1 * slope
             spread = 0.99 * spread + 0.01 * slope**2
             state += 0.1 * (1 - step / STEPS) * (mean / (1 - 0.9**step)) / (
@@ -119,7 +120,7 @@ def train(
     id_column: str,
     text_column: str,
     grade: Column,
-    most_texts: int = 10_000,
+    most_texts: int = 8_000,
 ) -> GradeModel:
     """Fit a model on rated documents.
 
