@@ -56,7 +56,9 @@ def main(argv: list[str] | None = None) -> None:
         if args.out:
             write_parquet(df, args.out)
         else:
-            df.show(1000, truncate=False)
+            print(*df.columns, sep="\t")
+            for row in df.toLocalIterator():
+                print(*row, sep="\t")
         return
 
     raw_dir = os.path.join(args.work_dir, "raw")

@@ -132,6 +132,7 @@ LANCZOS_COEFFICIENTS = [
 # Iteration bound of the continued fractions and series: enough for shape
 # parameters up to about 1e9; converged steps pass their state through.
 JVM_MAX_ITER = 100_000
+MAX_SHAPE = 1e9
 
 
 def log_gamma(z: Column) -> Column:
@@ -174,9 +175,11 @@ def log_gamma_ratio(a: Column, b: Column) -> Column:
 
 def _steps(*sizes: Column) -> Column:
     """Index sequence for a fold: the continued fractions and series converge in
-    O(sqrt(shape)) steps, so 20 * sqrt + 200 steps, capped by JVM_MAX_ITER."""
+    O(sqrt(shape)) steps, so 20 * sqrt + 200 steps, capped by JVM_MAX_ITER. Beyond
+    MAX_SHAPE that many steps do not converge: no steps, and so NULL as the result."""
     bound = F.ceil(F.sqrt(F.greatest(*sizes, F.lit(1.0))) * 20.0).cast("int") + F.lit(200)
-    return F.sequence(F.lit(1), F.least(bound, F.lit(JVM_MAX_ITER)))
+    steps = F.sequence(F.lit(1), F.least(bound, F.lit(JVM_MAX_ITER)))
+    return F.when(F.greatest(*sizes, F.lit(1.0)) <= F.lit(MAX_SHAPE), steps)
 
 
 def _guard(v: Column) -> Column:

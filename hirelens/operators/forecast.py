@@ -9,6 +9,8 @@ ordinary least-squares fit is the ``regr_*`` family of aggregates).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -227,7 +229,9 @@ class HireForecast:
         horizon: int = HORIZON,
         target: float = TARGET,
         months: int = TARGET_MONTHS,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
     ):
+        """keep stores the monthly series, so that all results start from its few rows."""
         self.by = _key(by)
         if self.by:
             labels = candidates.select("candidate_id", *self.by)
@@ -236,7 +240,8 @@ class HireForecast:
             hired = offers
         apps = monthly_applications(candidates, self.by)
         hires = monthly_hires(hired, self.by)
-        self.series = monthly_hiring_series(apps, hires, self.by)
+        series = monthly_hiring_series(apps, hires, self.by)
+        self.series = keep(series) if keep else series
         self.fit = linear_trend(self.series, "hires", by=self.by)
         self.residuals = trend_residuals(self.series, by=self.by)
         self.projection = project_hires(self.series, horizon=horizon, by=self.by)

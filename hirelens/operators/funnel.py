@@ -213,10 +213,12 @@ def acceptance_change_by_quarter(offers: DataFrame) -> DataFrame:
         "acceptance_pct",
     )
     w = Window.orderBy("quarter")
-    prev_acc, prev_n = F.lag("accepted").over(w), F.lag("offers").over(w)
+    # Products of two counts can outgrow a BIGINT.
+    accepted, offers_made = (F.col(c).cast("decimal(19,0)") for c in ("accepted", "offers"))
+    prev_acc, prev_n = F.lag(accepted).over(w), F.lag(offers_made).over(w)
     # (r - p) / p with r = a1/n1 and p = a0/n0 is (a1*n0 - a0*n1) / (n1*a0).
-    num = F.col("accepted") * prev_n - prev_acc * F.col("offers")
-    den = F.col("offers") * prev_acc
+    num = accepted * prev_n - prev_acc * offers_made
+    den = offers_made * prev_acc
     return q.select(
         "quarter", "offers", "accepted", "acceptance_pct", pct(num, den, 1).alias("change_pct")
     )

@@ -5,6 +5,8 @@
   did the hand-typed channel change between applications?
 * ``recruiter_monthly_load``: how many candidates each recruiter has in
   flight per month, to spot overloaded recruiters and queues.
+* ``channel_time_to_offer``: how fast does each source channel lead to an offer?
+* ``stage_reason_mix``: how do the stated rejection reasons shift from stage to stage?
 
 All are group-bys with a map-side partial stage; the monthly load expands each
 (recruiter, candidate) span into the months it covers, a handful per candidate.
@@ -12,12 +14,21 @@ All are group-bys with a map-side partial stage; the monthly load expands each
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.expressions import days_between, month_start, pct, strip_white
+from hirelens.functions.expressions import (
+    days_between,
+    exact_median,
+    month_start,
+    pct,
+    quarter_start,
+    strip_white,
+)
 from hirelens.functions.sql_text import pct_sql
+from hirelens.operators.cleaning import dedup_candidates, standardise_channels
 from hirelens.operators.funnel import CLEAN_LAYER_CTE
+from hirelens.sources.schemas import NOT_PROVIDED
 
 UNKNOWN_BAND = "Unknown"
 # A band number written as "Band 3", "band 3", "Band3" or "B3".
@@ -34,7 +45,7 @@ def standard_band(c: Column | str) -> Column:
     number = F.regexp_extract(s, _BAND_PATTERN, 1)
     return (
         F.when(c.isNull(), F.lit(UNKNOWN_BAND))
-        .when(number != "", F.concat(F.lit("Band "), number.cast("int").cast("string")))
+        .when(number != "", F.concat(F.lit("Band "), F.regexp_replace(number, "^0+(?=[0-9])", "")))
         .otherwise(s)
     )
 
@@ -88,6 +99,43 @@ def recruiter_monthly_load(events: DataFrame, recruiters: DataFrame) -> DataFram
     )
 
 
+def channel_time_to_offer(candidates: DataFrame, offers: DataFrame) -> DataFrame:
+    """Candidates offered and their median days to the first offer, per channel and quarter.
+
+    Takes raw candidates. A candidate counts once, in the quarter of the
+    application, if it has a date and any offer; negative days are kept.
+    """
+    clean = standardise_channels(dedup_candidates(candidates)).where("application_date is not null")
+    first = offers.groupBy("candidate_id").agg(F.min("offer_date").alias("first_offer"))
+    timed = clean.join(first, "candidate_id").select(
+        "source_channel",
+        quarter_start("application_date").alias("quarter"),
+        days_between("first_offer", "application_date").alias("days"),
+    )
+    return timed.groupBy("source_channel", "quarter").agg(
+        F.count("*").alias("candidates_offered"), exact_median("days").alias("median_days_to_offer")
+    )
+
+
+def stage_reason_mix(events: DataFrame) -> DataFrame:
+    """Rejections per stage, quarter and stated reason, and each reason's share there.
+
+    Takes clean events. The shares are taken over the few counted rows of a stage and quarter.
+    """
+    stated = events.where((F.col("outcome") == "fail") & (F.col("reject_reason") != NOT_PROVIDED))
+    counts = stated.groupBy(
+        "stage_name", quarter_start("event_date").alias("quarter"), "reject_reason"
+    ).agg(F.count("*").alias("rejections"))
+    of_stage = F.sum("rejections").over(Window.partitionBy("stage_name", "quarter"))
+    return counts.withColumn("_all", of_stage).select(
+        "stage_name",
+        "quarter",
+        "reject_reason",
+        "rejections",
+        pct("rejections", "_all", 1).alias("pct_of_stage_rejections"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables.
 
 _STRIPPED_BAND_SQL = r"regexp_replace(salary_band, '^[\t\n\x0B\f\r\x{85}\pZ]+|[\t\n\x0B\f\r\x{85}\pZ]+$', '', 'g')"
@@ -125,3 +173,22 @@ SELECT m.recruiter_id, r.name AS recruiter_name, m.month, count(*)::BIGINT AS ca
 FROM m JOIN recruiters r ON m.recruiter_id = r.recruiter_id
 GROUP BY 1, 2, 3
 """
+
+CHANNEL_TIME_TO_OFFER_SQL = f"""{CLEAN_LAYER_CTE},
+first_offer AS (SELECT candidate_id, min(offer_date) AS day FROM offers GROUP BY 1)
+SELECT source_channel, date_trunc('quarter', application_date)::DATE AS quarter,
+       count(*)::BIGINT AS candidates_offered,
+       median((day - application_date)::INTEGER)::DOUBLE AS median_days_to_offer
+FROM clean_candidates JOIN first_offer USING (candidate_id)
+WHERE application_date IS NOT NULL GROUP BY 1, 2
+"""
+
+STAGE_REASON_MIX_SQL = f"""{CLEAN_LAYER_CTE},
+n AS (SELECT stage_name, date_trunc('quarter', event_date)::DATE AS quarter, reject_reason,
+             count(*)::BIGINT AS rejections
+      FROM clean_events WHERE outcome = 'fail' AND reject_reason <> 'Not Provided' GROUP BY ALL),
+t AS (SELECT *, sum(rejections) OVER (PARTITION BY stage_name, quarter) AS stage_rejections FROM n)
+SELECT stage_name, quarter, reject_reason, rejections,
+       {pct_sql("rejections", "stage_rejections", 1)} AS pct_of_stage_rejections
+FROM t
+"""

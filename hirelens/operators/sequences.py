@@ -6,8 +6,8 @@ when one key holds a large share of the rows. ``with_neighbours`` therefore:
 
 1. finds the hot keys from a sample of about ``HOT_SAMPLES / hot_rows`` of
    the rows, counted per key: a key of ``hot_rows`` rows shows up about
-   ``HOT_SAMPLES`` times. At most ``2 * total / hot_rows`` keys pass, a
-   bounded list that is broadcast. Both paths below are exact, so a key the
+   ``HOT_SAMPLES`` times. At most ``2 * total / hot_rows`` keys pass; the
+   planner broadcasts them while they are few. Both paths below are exact, so a key the
    sample misses is still right, only not split;
 2. runs one window over all rows, partitioned by (key, chunk): the chunk is
    NULL for ordinary keys, so each stays whole, and the first order value
@@ -15,8 +15,8 @@ when one key holds a large share of the rows. ``with_neighbours`` therefore:
    over many tasks;
 3. stitches the chunk edges of hot keys: the last row of a chunk takes the
    first row of the key's next chunk as its next row, and the first row
-   takes the previous chunk's last row. The edge rows form a small table
-   (hot keys times days), joined back by broadcast.
+   takes the previous chunk's last row. The edge rows (hot keys times days)
+   come from an aggregate over the hot keys' rows.
 
 Everything stays in the JVM; no group is ever collected into one task.
 """
@@ -62,31 +62,28 @@ def with_neighbours(
     source = df if sample_from is None else sample_from.select(key)
     sampled = source.where(F.col(key).isNotNull()).sample(False, fraction, seed=11)
     sizes = sampled.groupBy(key).agg(F.count("*").alias("_seen"))
-    # At most 2 * rows / hot_rows keys pass, so the broadcast side is bounded.
     hot = sizes.where(F.col("_seen") > fraction * hot_rows / 2).select(
         key, F.lit(True).alias("_hot")
     )
-    tagged = df.join(F.broadcast(hot), key, "left")
+    tagged = df.join(hot, key, "left")
     # Cold keys keep one window partition per key (chunk NULL); hot keys get
     # one per key and first order value.
     chunked = tagged.withColumn("_chunk", F.when(F.col("_hot"), F.col(order[0])))
     w = Window.partitionBy(key, "_chunk").orderBy(*order)
-    whole = Window.partitionBy(key, "_chunk")
     local = chunked.select(
         *cols,
         "_hot",
         "_chunk",
         *_neighbour_cols(carry, w),
-        (F.row_number().over(w) == 1).alias("_is_first"),
-        (F.row_number().over(w) == F.count(F.lit(1)).over(whole)).alias("_is_last"),
+        F.lag(F.lit(1)).over(w).isNull().alias("_is_first"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
     )
-    # Chunk edges of hot keys: one first and one last row per key and chunk.
-    edge = F.struct(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])
-    ends = local.where(F.col("_hot") & (F.col("_is_first") | F.col("_is_last"))).groupBy(
-        key, "_chunk"
-    ).agg(
-        F.max(F.when(F.col("_is_first"), edge)).alias("_first"),
-        F.max(F.when(F.col("_is_last"), edge)).alias("_last"),
+    # Chunk edges of hot keys: the first and last row per key and chunk, by aggregation.
+    row = F.struct(*order, *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])
+    ends = (
+        df.join(hot, key)
+        .groupBy(key, F.col(order[0]).alias("_chunk"))
+        .agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
     )
     link = Window.partitionBy(key).orderBy("_chunk")
     edges = ends.select(
@@ -95,7 +92,7 @@ def with_neighbours(
         F.lead("_first").over(link).alias("_after"),
         F.lag("_last").over(link).alias("_before"),
     )
-    j = local.join(F.broadcast(edges), [key, "_chunk"], "left")
+    j = local.join(edges, [key, "_chunk"], "left")
     hot_first = F.coalesce(F.col("_hot") & F.col("_is_first"), F.lit(False))
     hot_last = F.coalesce(F.col("_hot") & F.col("_is_last"), F.lit(False))
     out = [F.col(c) for c in cols]

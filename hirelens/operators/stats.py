@@ -168,7 +168,7 @@ def expected_counts(cells: DataFrame, row: str, col: str, by: list[str] | tuple
     ct = F.sum("n").over(Window.partitionBy(*by, col))
     total = F.sum("n").over(_over(by))
     return cells.select(
-        *by, row, col, F.col("n").alias("observed"), (rt * ct / total).alias("expected")
+        *by, row, col, F.col("n").alias("observed"), (rt.cast("double") * ct / total).alias("expected")
     )
 
 
@@ -200,7 +200,7 @@ def chi_square_test(
     j = null_safe_join(null_safe_join(cells, rows, [*by, row]), cols, [*by, col])
     dof = (F.col("n_rows") - 1) * (F.col("n_cols") - 1)
     yates = dof == 1
-    exp = F.col("_rt") * F.col("_ct") / F.col("_n")
+    exp = F.col("_rt").cast("double") * F.col("_ct") / F.col("_n")
     diff = F.abs(F.col("n") - exp)
     adj = F.when(yates, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
     res = j.groupBy(*by).agg(
@@ -218,7 +218,7 @@ def chi_square_test(
     yates = dof == 1
 
     def yates_cell(r: str, c: str) -> Column:
-        e = F.col(r) * F.col(c) / F.col("_n")
+        e = F.col(r).cast("double") * F.col(c) / F.col("_n")
         return F.greatest(e - 0.5, F.lit(0.0)) ** 2 / e
 
     # Empty cells: with Yates, all four cells minus the non-empty ones; without,

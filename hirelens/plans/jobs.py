@@ -21,9 +21,10 @@ from hirelens.operators.cleaning import CLEAN_CANDIDATES_SQL, CLEAN_STAGE_EVENTS
 from hirelens.sources import schemas
 from hirelens.sources.readers import (
     conform_schema,
-    csv_scan_typed,
+    read_csv_text,
     read_parquet_table,
     table_path,
+    with_cast_failures,
 )
 from hirelens.sources.sinks import (
     CatalogTarget,
@@ -62,17 +63,12 @@ def ingest_raw_tables(
     for table in schemas.TABLES:
         src = table_path(source_dir, table, fmt)
         obs = Observation(f"ingest_{table}")
-        if fmt == "csv":
-            typed, _ = csv_scan_typed(spark, src, table)
-            observed = typed.observe(
-                obs,
-                F.count(F.lit(1)).alias("rows"),
-                F.coalesce(F.sum("_cast_failures"), F.lit(0)).alias("failures"),
-            ).drop("_cast_failures")
-        else:
-            observed = read_parquet_table(spark, src, table).observe(
-                obs, F.count(F.lit(1)).alias("rows"), F.lit(0).alias("failures")
-            )
+        feed = read_csv_text(spark, src) if fmt == "csv" else spark.read.parquet(src)
+        observed = with_cast_failures(feed, table).observe(
+            obs,
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum("_cast_failures"), F.lit(0)).alias("failures"),
+        ).drop("_cast_failures")
         dest = layer_path(target_dir, table)
         write_parquet(observed, dest)
         metrics = obs.get
@@ -177,10 +173,19 @@ def hire_forecast_job(
 ) -> DataFrame:
     """Six projected months with cumulative hires and a band.
 
-    The fit (slope, intercept, r2) and the target assessment are side outputs,
-    written as tables under ``side_dir`` when it is given.
+    The monthly series, the fit (slope, intercept, r2) and the target assessment
+    are side outputs, written as tables under ``side_dir`` when it is given; the
+    last two and the result are then computed from the stored series.
     """
-    fc = forecast.HireForecast(clean["candidates"], clean["offers"], target=target)
+
+    def keep(series: DataFrame) -> DataFrame:
+        path = os.path.join(side_dir, "monthly_hiring_series")
+        write_parquet(series, path)
+        return series.sparkSession.read.schema(series.schema).parquet(path)
+
+    fc = forecast.HireForecast(
+        clean["candidates"], clean["offers"], target=target, keep=keep if side_dir else None
+    )
     if side_dir:
         write_parquet(fc.fit, os.path.join(side_dir, "hire_trend_fit"))
         write_parquet(fc.target, os.path.join(side_dir, "target_shortfall"))

@@ -63,6 +63,16 @@ class Tables:
         """Clean stage events."""
         return cleaning.clean_stage_events(self.raw("pipeline_events"))
 
+    @property
+    def event_steps(self) -> DataFrame:
+        """Each stage event once, with no more than its place in its candidate's order.
+
+        Copies of an event share its id, so these columns tell events apart, and
+        removing copies shuffles no others.
+        """
+        steps = ["candidate_id", "stage_name", "event_date", "event_id"]
+        return self.raw("pipeline_events").select(*steps).distinct()
+
     def all_raw(self) -> dict[str, DataFrame]:
         return read_raw_tables(self.spark, self.source_dir)
 
@@ -118,13 +128,13 @@ def stage_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
 def time_in_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median and 90th-percentile days spent in each stage before the next event."""
     t = Tables(spark, source_dir)
-    return funnel.time_in_stage(t.events, sample_from=t.raw("pipeline_events"))
+    return funnel.time_in_stage(t.event_steps, sample_from=t.raw("pipeline_events"))
 
 
 def time_in_stage_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage medians per calendar quarter of the earlier event."""
     t = Tables(spark, source_dir)
-    return funnel.time_in_stage_by_quarter(t.events, sample_from=t.raw("pipeline_events"))
+    return funnel.time_in_stage_by_quarter(t.event_steps, sample_from=t.raw("pipeline_events"))
 
 
 def source_channel_roi(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -375,7 +385,7 @@ def stage_attrition(spark: SparkSession, source_dir: str) -> DataFrame:
 def stage_sequence_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Candidates whose stage events skip a stage or run out of funnel order."""
     t = Tables(spark, source_dir)
-    return journey.stage_sequence_check(t.events, sample_from=t.raw("pipeline_events"))
+    return journey.stage_sequence_check(t.event_steps, sample_from=t.raw("pipeline_events"))
 
 
 def expired_pending_offers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -423,6 +433,17 @@ def recruiter_monthly_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.recruiter_monthly_load(t.events, t.recruiters)
 
 
+def channel_time_to_offer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median days from application to first offer per channel and application quarter."""
+    t = Tables(spark, source_dir)
+    return insights.channel_time_to_offer(t.raw("candidates"), t.offers)
+
+
+def stage_reason_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each stated rejection reason per stage and quarter."""
+    return insights.stage_reason_mix(Tables(spark, source_dir).events)
+
+
 # Approximate reports and identities.
 
 
@@ -434,7 +455,7 @@ def approx_channel_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_time_in_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile gap per stage; the gap count is exact."""
     t = Tables(spark, source_dir)
-    return approx.approx_time_in_stage(t.events, sample_from=t.raw("pipeline_events"))
+    return approx.approx_time_in_stage(t.event_steps, sample_from=t.raw("pipeline_events"))
 
 
 def approx_recruiter_span(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -487,9 +508,9 @@ def hiring_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hire_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean the feeds and project hires six months ahead with a band."""
-    clean_dir, _ = _clean_layer(spark, source_dir)
-    clean = jobs.read_layer(spark, clean_dir, clean=True)
+    """Project hires six months ahead with a band, from clean candidates and offers."""
+    t = Tables(spark, source_dir)
+    clean = {"candidates": cleaning.dedup_candidates(t.raw("candidates")), "offers": t.offers}
     return jobs.hire_forecast_job(clean, side_dir=new_run_dir(spark, "forecast"))
 
 

@@ -12,7 +12,6 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hirelens.sources import schemas
 
@@ -50,30 +49,34 @@ def table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return os.path.join(source_dir, f"{table}.{fmt}")
 
 
-def _cast_text(raw: Column, dtype: T.DataType) -> Column:
-    """Cast a CSV text field to ``dtype``; a value that does not parse becomes NULL."""
-    if isinstance(dtype, T.StringType):
-        return raw
-    return raw.try_cast(dtype)
+def with_cast_failures(feed: DataFrame, table: str) -> DataFrame:
+    """The declared columns of ``table`` in their declared types, and ``_cast_failures``.
 
-
-def conform_schema(df: DataFrame, table: str) -> DataFrame:
-    """Select the declared columns of ``table`` cast to their declared types.
-
-    A missing ``headcount_target`` is supplied as 1, the declared default.
-    Other missing columns are an error: a feed without them is not that table.
+    A non-empty value that its type cannot take becomes NULL and is counted in
+    its row's ``_cast_failures``. A missing ``headcount_target`` is supplied as
+    1, the declared default. Other missing columns are an error: a feed without
+    them is not that table.
     """
-    schema = schemas.TABLES[table]
-    present = set(df.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+    kinds = {field.name: field.dataType for field in feed.schema.fields}
+    columns, failures = [], F.lit(0)
+    for field in schemas.TABLES[table].fields:
+        if field.name in kinds:
+            raw, value = F.col(field.name), F.col(field.name)
+            if kinds[field.name] != field.dataType:
+                value = raw.try_cast(field.dataType)
+                filled = F.coalesce(raw.cast("string") != "", F.lit(False))
+                failures += F.when(filled & value.isNull(), 1).otherwise(0)
+            columns.append(value.alias(field.name))
         elif table == "job_roles" and field.name == "headcount_target":
-            cols.append(F.lit(1).cast(field.dataType).alias(field.name))
+            columns.append(F.lit(1).cast(field.dataType).alias(field.name))
         else:
             raise ValueError(f"{table} feed has no column {field.name!r}")
-    return df.select(*cols)
+    return feed.select(*columns, failures.alias("_cast_failures"))
+
+
+def conform_schema(df: DataFrame, table: str) -> DataFrame:
+    """Select the declared columns of ``table`` in their declared types; what does not fit is NULL."""
+    return with_cast_failures(df, table).drop("_cast_failures")
 
 
 def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -81,8 +84,12 @@ def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return conform_schema(spark.read.parquet(path), table)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a headed CSV feed with every column as text."""
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read a headed CSV feed with every column as text.
+
+    Quoted fields may hold line breaks. A feed known to have none can be read
+    with ``multi_line`` off, which lets Spark split large files.
+    """
     return (
         spark.read.options(**CSV_READ_OPTIONS)
         .option("multiLine", str(multi_line).lower())
@@ -94,7 +101,7 @@ def csv_scan_typed(
     spark: SparkSession,
     path: str,
     table: str,
-    multi_line: bool = False,
+    multi_line: bool = True,
     null_tokens: tuple[str, ...] = (),
 ) -> tuple[DataFrame, Column]:
     """Read a headed CSV feed and cast it to the declared schema of ``table``.
@@ -112,25 +119,7 @@ def csv_scan_typed(
                 for c in text.columns
             ]
         )
-    schema = schemas.TABLES[table]
-    present = set(text.columns)
-    typed, failures = [], []
-    for field in schema.fields:
-        if field.name in present:
-            raw = F.col(field.name)
-            value = _cast_text(raw, field.dataType)
-            typed.append(value.alias(field.name))
-            if not isinstance(field.dataType, T.StringType):
-                failures.append(
-                    F.when(raw.isNotNull() & (raw != "") & value.isNull(), 1).otherwise(0)
-                )
-        elif table == "job_roles" and field.name == "headcount_target":
-            typed.append(F.lit(1).cast(field.dataType).alias(field.name))
-        else:
-            raise ValueError(f"{table} feed has no column {field.name!r}")
-    bad = sum(failures[1:], failures[0]) if failures else F.lit(0)
-    frame = text.select(*typed, bad.alias("_cast_failures"))
-    return frame, F.sum("_cast_failures").cast("long")
+    return with_cast_failures(text, table), F.sum("_cast_failures").cast("long")
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Jobs write under the folder the cluster names in ``spark.checkpoint.dir``
 (shared storage every executor and the driver can reach). When a session has
-none, one is set under the session's warehouse folder, never in a
-machine-local temporary folder. Each run takes a fresh sub-folder, so runs
+none, a local session gets one under its warehouse folder; a cluster session
+must name one, since a folder of the driver's own would hide files from the executors. Each run takes a fresh sub-folder, so runs
 never overwrite or delete each other's files.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,10 +23,12 @@ def _strip_scheme(path: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting one under the warehouse if unset."""
+    """The session's checkpoint folder; a local session without one gets it under the warehouse."""
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = _strip_scheme(warehouse).rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():

@@ -106,7 +106,9 @@ CASES.update(
         "quarantine_invalid_rows": (queries.quarantine_invalid_rows, jobs.QUARANTINE_INVALID_ROWS_SQL),
         "offer_band_acceptance": (queries.offer_band_acceptance, insights.OFFER_BAND_ACCEPTANCE_SQL),
         "reapplication_summary": (queries.reapplication_summary, insights.REAPPLICATION_SUMMARY_SQL),
-        "recruiter_monthly_load": (queries.recruiter_monthly_load, insights.RECRUITER_MONTHLY_LOAD_SQL),
+        "channel_time_to_offer": (queries.channel_time_to_offer, insights.CHANNEL_TIME_TO_OFFER_SQL),
+    "stage_reason_mix": (queries.stage_reason_mix, insights.STAGE_REASON_MIX_SQL),
+    "recruiter_monthly_load": (queries.recruiter_monthly_load, insights.RECRUITER_MONTHLY_LOAD_SQL),
         "funnel_snapshot_as_known": (
             queries.funnel_snapshot_as_known,
             journey.FUNNEL_SNAPSHOT_AS_KNOWN_SQL,
