@@ -21,3 +21,9 @@ def ratio_sql(num: str, den: str, places: int, factor: int = 1) -> str:
         f"(CASE WHEN {d} <> 0 THEN sign({n}) * sign({d}) * "
         f"((abs({n}) * {2 * factor * scale} + abs({d})) // (2 * abs({d})))::DOUBLE / {scale} END)"
     )
+
+
+def plain_sql(column: str) -> str:
+    """Text without surrounding Unicode white space, in lower case."""
+    white = r"[\t\n\x0B\f\r\x{85}\pZ]+"
+    return f"lower(regexp_replace({column}, '^{white}|{white}$', '', 'g'))"

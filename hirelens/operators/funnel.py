@@ -84,7 +84,9 @@ def stage_conversion(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     )
 
 
-def stage_gaps(events: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def stage_gaps(
+    events: DataFrame, sample_from: DataFrame | None = None, keep: tuple = ()
+) -> DataFrame:
     """Days from each event to the candidate's next one, charged to the earlier stage.
 
     Events are ordered per candidate by date, then event id; the last event of
@@ -92,9 +94,10 @@ def stage_gaps(events: DataFrame, sample_from: DataFrame | None = None) -> DataF
     event_date, gap_days. The next event comes from ``with_neighbours``, which
     splits any candidate with an outsized number of events across tasks;
     ``sample_from`` (such as the raw events) is where it looks for them.
+    ``keep`` names extra columns of the earlier event to carry along.
     """
     ev = events.where(F.col("candidate_id").isNotNull()).select(
-        "candidate_id", "stage_name", "event_date", "event_id"
+        "candidate_id", "stage_name", "event_date", "event_id", *keep
     )
     nb = with_neighbours(
         ev, "candidate_id", ["event_date", "event_id"], ["event_date"], sample_from=sample_from
@@ -104,6 +107,7 @@ def stage_gaps(events: DataFrame, sample_from: DataFrame | None = None) -> DataF
         "stage_name",
         "event_date",
         days_between("next_event_date", "event_date").alias("gap_days"),
+        *keep,
     )
 
 

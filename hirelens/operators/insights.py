@@ -7,6 +7,7 @@
   flight per month, to spot overloaded recruiters and queues.
 * ``channel_time_to_offer``: how fast does each source channel lead to an offer?
 * ``stage_reason_mix``: how do the stated rejection reasons shift from stage to stage?
+* ``hiring_change_drivers``: which departments, levels and channels moved a quarter's figures?
 
 All are group-bys with a map-side partial stage; the monthly load expands each
 (recruiter, candidate) span into the months it covers, a handful per candidate.
@@ -136,6 +137,78 @@ def stage_reason_mix(events: DataFrame) -> DataFrame:
     )
 
 
+def hiring_change_drivers(candidates: DataFrame, offers: DataFrame) -> DataFrame:
+    """What each segment added to the change of acceptance and time to hire since the last quarter.
+
+    Takes raw candidates. The contributions of one dimension's segments add up to
+    the change of the overall mean. All windows run over counted rows: one per
+    metric, quarter and segment.
+    """
+    clean = standardise_channels(dedup_candidates(candidates))
+    dimensions = ["department", "role_level", "source_channel"]
+    days = F.when(F.col("accepted"), days_between("offer_date", "application_date")).cast("long")
+    accepted = F.when(F.col("accepted"), 100).otherwise(0).cast("long")
+    rows = offers.join(clean, "candidate_id").groupBy(
+        quarter_start("offer_date").alias("quarter"), *dimensions
+    ).agg(
+        F.count("*").alias("_offers"),
+        F.sum(accepted).alias("_accepted"),
+        F.count(days).alias("_hires"),
+        F.sum(days).alias("_days"),
+    )
+    segments = (
+        rows.select(
+            "quarter",
+            F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("segment")) for d in dimensions])),
+            F.array(
+                F.struct(F.lit("acceptance").alias("metric"), F.col("_offers").alias("n"), F.col("_accepted").alias("total")),
+                F.struct(F.lit("time_to_hire").alias("metric"), F.col("_hires").alias("n"), F.col("_days").alias("total")),
+            ).alias("_metrics"),
+        )
+        .select("quarter", "dimension", "segment", F.inline("_metrics"))
+        .where(F.col("n") > 0)
+        .groupBy("metric", "dimension", "quarter", "segment")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    )
+    later = Window.partitionBy("metric", "dimension").orderBy(F.unix_date("quarter"))
+    following = F.min("quarter").over(later.rangeBetween(1, Window.unboundedFollowing))
+    none = F.lit(0).cast("long")
+
+    def counted(quarter: Column, n: Column, total: Column, prev_n: Column, prev_total: Column) -> Column:
+        return F.struct(
+            quarter.alias("quarter"), n.alias("n"), total.alias("total"),
+            prev_n.alias("prev_n"), prev_total.alias("prev_total"),
+        )
+
+    # Each quarter's counts serve twice: as its own, and as the previous ones of the next quarter.
+    n, total = F.col("n"), F.col("total")
+    both = F.array(
+        counted(F.col("quarter"), n, total, none, none), counted(F.col("_following"), none, none, n, total)
+    )
+    paired = (
+        segments.withColumn("_following", following)
+        .select("metric", "dimension", "segment", F.inline(both))
+        .where(F.col("quarter").isNotNull())
+        .groupBy("metric", "quarter", "dimension", "segment")
+        .agg(*[F.sum(c).alias(c) for c in ("n", "total", "prev_n", "prev_total")])
+    )
+    whole = Window.partitionBy("metric", "quarter", "dimension")
+    all_n, all_prev = F.sum("n").over(whole), F.sum("prev_n").over(whole)
+    compared = paired.select(
+        "*", all_n.alias("_n"), all_prev.alias("_prev"), F.sum("prev_total").over(whole).alias("_prev_total")
+    ).where(F.col("_prev") > 0)
+    mean_before = F.col("_prev_total") / F.col("_prev")
+    contribution = (total - n * mean_before) / F.col("_n") - (
+        F.col("prev_total") - F.col("prev_n") * mean_before
+    ) / F.col("_prev")
+    return compared.select(
+        "metric", "quarter", "dimension", "segment", "n", "prev_n",
+        F.try_divide("total", "n").alias("mean_value"),
+        F.try_divide("prev_total", "prev_n").alias("prev_mean_value"),
+        contribution.alias("contribution"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables.
 
 _STRIPPED_BAND_SQL = r"regexp_replace(salary_band, '^[\t\n\x0B\f\r\x{85}\pZ]+|[\t\n\x0B\f\r\x{85}\pZ]+$', '', 'g')"
@@ -192,3 +265,27 @@ SELECT stage_name, quarter, reject_reason, rejections,
        {pct_sql("rejections", "stage_rejections", 1)} AS pct_of_stage_rejections
 FROM t
 """
+
+HIRING_CHANGE_DRIVERS_SQL = f"""{CLEAN_LAYER_CTE},
+o AS (SELECT date_trunc('quarter', offer_date)::DATE AS quarter, accepted, offer_date - application_date AS days,
+             department, role_level, source_channel FROM offers JOIN clean_candidates USING (candidate_id)),
+v AS (SELECT 'acceptance' AS metric, *, CASE WHEN accepted THEN 100 ELSE 0 END AS value FROM o
+      UNION ALL SELECT 'time_to_hire', *, days FROM o WHERE accepted AND days IS NOT NULL),
+q AS (SELECT metric, quarter, count(*) AS n, avg(value) AS mean FROM v GROUP BY 1, 2),
+p AS (SELECT metric, quarter, n, lag(quarter) OVER w AS before, lag(n) OVER w AS prev_n, lag(mean) OVER w AS prev_mean
+      FROM q WINDOW w AS (PARTITION BY metric ORDER BY quarter)),
+d AS (SELECT metric, quarter, value, 'department' AS dimension, department AS segment FROM v
+      UNION ALL SELECT metric, quarter, value, 'role_level', role_level FROM v
+      UNION ALL SELECT metric, quarter, value, 'source_channel', source_channel FROM v),
+s AS (SELECT p.metric, p.quarter, dimension, segment, p.n AS all_n, p.prev_n AS all_prev, prev_mean,
+             count(*) FILTER (WHERE d.quarter = p.quarter)::BIGINT AS n,
+             count(*) FILTER (WHERE d.quarter = p.before)::BIGINT AS prev_n,
+             avg(value) FILTER (WHERE d.quarter = p.quarter) AS mean_value,
+             avg(value) FILTER (WHERE d.quarter = p.before) AS prev_mean_value
+      FROM p JOIN d ON d.metric = p.metric AND d.quarter IN (p.quarter, p.before)
+      WHERE p.before IS NOT NULL GROUP BY ALL)
+SELECT metric, quarter, dimension, segment, n, prev_n, mean_value, prev_mean_value,
+       coalesce(n / all_n * (mean_value - prev_mean), 0)
+       - coalesce(prev_n / all_prev * (prev_mean_value - prev_mean), 0) AS contribution
+FROM s
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelens.operators import cleaning, forecast, funnel, quality, stats
+from hirelens.operators import cleaning, forecast, funnel, headcount, quality, stats
 from hirelens.operators.cleaning import CLEAN_CANDIDATES_SQL, CLEAN_STAGE_EVENTS_SQL
 from hirelens.sources import schemas
 from hirelens.sources.readers import (
@@ -194,6 +194,19 @@ def hire_forecast_job(
     )
 
 
+def headcount_plan_job(
+    roles: DataFrame, links: DataFrame, offers: DataFrame, candidates: DataFrame, side_dir: str
+) -> DataFrame:
+    """The headcount plan per department; role status and fitted trends are tables under ``side_dir``."""
+
+    def keep(frame: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(side_dir, name)
+        write_parquet(frame, path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+    return headcount.headcount_plan(roles, links, offers, candidates, keep=keep)
+
+
 def export_clean_csv(spark: SparkSession, clean: dict[str, DataFrame], csv_dir: str) -> DataFrame:
     """Write the clean tables as headed CSV folders; return candidates read back typed."""
     for table, df in clean.items():

@@ -16,16 +16,19 @@ from hirelens.operators import (
     cleaning,
     forecast,
     funnel,
+    headcount,
     identity,
     insights,
     journey,
     quality,
     stats,
+    workload,
 )
 from hirelens.plans import jobs
 from hirelens.sources.sinks import CatalogTarget
 from hirelens.sources.workspace import new_run_dir
-from hirelens.sources.readers import read_raw_tables, read_table
+from hirelens.sources import schemas
+from hirelens.sources.readers import read_raw_tables, read_table, table_path
 
 
 class Tables:
@@ -70,8 +73,17 @@ class Tables:
         Copies of an event share its id, so these columns tell events apart, and
         removing copies shuffles no others.
         """
+        return self.event_steps_with()
+
+    def event_steps_with(self, *more: str) -> DataFrame:
+        """``event_steps`` with further event columns."""
         steps = ["candidate_id", "stage_name", "event_date", "event_id"]
-        return self.raw("pipeline_events").select(*steps).distinct()
+        return self.raw("pipeline_events").select(*steps, *more).distinct()
+
+    @property
+    def offer_roles(self) -> DataFrame:
+        path = table_path(self.source_dir, "offer_roles")
+        return self.spark.read.schema(schemas.OFFER_ROLES).parquet(path)
 
     def all_raw(self) -> dict[str, DataFrame]:
         return read_raw_tables(self.spark, self.source_dir)
@@ -444,6 +456,52 @@ def stage_reason_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.stage_reason_mix(Tables(spark, source_dir).events)
 
 
+def hiring_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each segment added to the quarterly change of acceptance and time to hire."""
+    t = Tables(spark, source_dir)
+    return insights.hiring_change_drivers(t.raw("candidates"), t.offers)
+
+
+# Waiting candidates and headcount.
+
+
+def stalled_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidates nobody has moved on for more than three days."""
+    t = Tables(spark, source_dir)
+    return workload.stalled_candidates(t.raw("candidates"), t.raw("pipeline_events"))
+
+
+def daily_stage_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidates waiting in each stage at the end of every day."""
+    t = Tables(spark, source_dir)
+    return workload.daily_stage_backlog(
+        t.event_steps_with("outcome"), sample_from=t.raw("pipeline_events")
+    )
+
+
+def recruiter_stage_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each recruiter's median days in a stage against all other recruiters'."""
+    t = Tables(spark, source_dir)
+    return workload.recruiter_stage_delay(
+        t.event_steps_with("recruiter_id"), t.recruiters, sample_from=t.raw("pipeline_events")
+    )
+
+
+def role_fill_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hires against the headcount target of every role."""
+    t = Tables(spark, source_dir)
+    return headcount.role_fill_status(t.job_roles, t.offer_roles, t.offers)
+
+
+def headcount_plan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Openings per department against projected hires; role status and trends are stored beside it."""
+    t = Tables(spark, source_dir)
+    clean = cleaning.dedup_candidates(t.raw("candidates"))
+    return jobs.headcount_plan_job(
+        t.job_roles, t.offer_roles, t.offers, clean, new_run_dir(spark, "headcount")
+    )
+
+
 # Approximate reports and identities.
 
 

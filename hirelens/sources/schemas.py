@@ -67,6 +67,11 @@ OFFERS = T.StructType(
     ]
 )
 
+# A hand-kept sheet that says which role an offer was made for; not part of the warehouse load.
+OFFER_ROLES = T.StructType(
+    [T.StructField("offer_id", T.LongType()), T.StructField("role_id", T.LongType())]
+)
+
 # Raw tables in load order: parents before the tables that refer to them.
 TABLES: dict[str, T.StructType] = {
     "recruiters": RECRUITERS,

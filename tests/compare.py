@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-RAW_TABLES = ["recruiters", "job_roles", "candidates", "pipeline_events", "offers"]
+RAW_TABLES = ["recruiters", "job_roles", "candidates", "pipeline_events", "offers", "offer_roles"]
 
 
 def duckdb_result(sql: str, source_dir: str) -> pd.DataFrame:

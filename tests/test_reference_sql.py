@@ -10,11 +10,13 @@ from hirelens.operators import (
     cleaning,
     forecast,
     funnel,
+    headcount,
     identity,
     insights,
     journey,
     quality,
     stats,
+    workload,
 )
 from hirelens.plans import jobs, queries
 from tests.compare import assert_matches
@@ -107,8 +109,14 @@ CASES.update(
         "offer_band_acceptance": (queries.offer_band_acceptance, insights.OFFER_BAND_ACCEPTANCE_SQL),
         "reapplication_summary": (queries.reapplication_summary, insights.REAPPLICATION_SUMMARY_SQL),
         "channel_time_to_offer": (queries.channel_time_to_offer, insights.CHANNEL_TIME_TO_OFFER_SQL),
-    "stage_reason_mix": (queries.stage_reason_mix, insights.STAGE_REASON_MIX_SQL),
-    "recruiter_monthly_load": (queries.recruiter_monthly_load, insights.RECRUITER_MONTHLY_LOAD_SQL),
+        "hiring_change_drivers": (queries.hiring_change_drivers, insights.HIRING_CHANGE_DRIVERS_SQL),
+        "stalled_candidates": (queries.stalled_candidates, workload.STALLED_CANDIDATES_SQL),
+        "daily_stage_backlog": (queries.daily_stage_backlog, workload.DAILY_STAGE_BACKLOG_SQL),
+        "recruiter_stage_delay": (queries.recruiter_stage_delay, workload.RECRUITER_STAGE_DELAY_SQL),
+        "role_fill_status": (queries.role_fill_status, headcount.ROLE_FILL_STATUS_SQL),
+        "headcount_plan_job": (queries.headcount_plan_job, headcount.HEADCOUNT_PLAN_SQL),
+        "stage_reason_mix": (queries.stage_reason_mix, insights.STAGE_REASON_MIX_SQL),
+        "recruiter_monthly_load": (queries.recruiter_monthly_load, insights.RECRUITER_MONTHLY_LOAD_SQL),
         "funnel_snapshot_as_known": (
             queries.funnel_snapshot_as_known,
             journey.FUNNEL_SNAPSHOT_AS_KNOWN_SQL,
