@@ -55,9 +55,9 @@ def approx_recruiter_span(
     stays within 2% for every name would need about 64K registers per name,
     more than the count itself costs here.
     """
-    spans = funnel.candidate_spans(events, recruiters, by_name=False)
+    spans = funnel.spans_by_name(events, recruiters)
     return spans.groupBy("recruiter_name").agg(
-        F.count_distinct("candidate_id").alias("candidates_handled"),
+        F.count_if(F.col("place") == 0).alias("candidates_handled"),
         F.percentile_approx("span_days", 0.5, accuracy).cast("double").alias("median_tth_days"),
         F.avg("span_days").alias("avg_tth_days"),
     )

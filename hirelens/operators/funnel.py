@@ -295,11 +295,22 @@ def candidate_spans(events: DataFrame, recruiters: DataFrame, by_name: bool) ->
     return spans
 
 
+def spans_by_name(events: DataFrame, recruiters: DataFrame) -> DataFrame:
+    """Spans per recruiter id and candidate, placed from 0 within recruiter name and candidate.
+
+    Namesakes may share a candidate: counting the rows at place 0 counts each
+    candidate of a name once, with no distinct count beside the quantiles.
+    """
+    spans = candidate_spans(events, recruiters, by_name=False)
+    shared = spans.groupBy("recruiter_name", "candidate_id").agg(F.collect_list("span_days").alias("_spans"))
+    return shared.select("recruiter_name", F.posexplode("_spans").alias("place", "span_days"))
+
+
 def recruiter_performance(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     """Per recruiter name: candidates handled, median and mean first-to-last days."""
-    spans = candidate_spans(events, recruiters, by_name=False)
+    spans = spans_by_name(events, recruiters)
     return spans.groupBy("recruiter_name").agg(
-        F.count_distinct("candidate_id").alias("candidates_handled"),
+        F.count_if(F.col("place") == 0).alias("candidates_handled"),
         F.round(exact_median("span_days"), 1).alias("median_tth_days"),
         rounded_ratio(F.sum("span_days"), F.count("span_days"), 1).alias("avg_tth_days"),
     )

@@ -9,7 +9,7 @@ import datetime as dt
 
 import pytest
 
-from hirelens.operators import headcount, insights, workload
+from hirelens.operators import funnel, headcount, insights, workload
 from hirelens.sources import schemas
 
 APPLIED = "candidate_id long, application_date date, name string, source_channel string, role_level string, department string"
@@ -116,3 +116,14 @@ def test_contributions_add_up_to_the_change(spark):
     # Overall from 50 to 75: A went from 50 to 100 and B stayed, each half of the offers.
     assert by_team == {"A": 25.0, "B": 0.0}
     assert [row.contribution for row in rows if row.dimension == "source_channel"] == [25.0]
+
+
+def test_namesakes_who_share_a_candidate(spark):
+    steps = [
+        (1, 1, "A", day(1), 7, "pass"), (2, 1, "B", day(5), 7, "pass"),
+        (3, 1, "C", day(6), 8, "pass"), (4, 1, "D", day(8), 8, "fail"),
+        (5, 2, "A", day(1), 7, "fail"), (6, 3, "A", day(1), 9, "fail"),
+    ]
+    recruiters = spark.createDataFrame([(7, "Ann"), (8, "Ann"), (9, "Bo")], "recruiter_id long, name string")
+    got = funnel.recruiter_performance(events(spark, steps), recruiters).collect()
+    assert {tuple(row) for row in got} == {("Ann", 2, 2.0, 2.0), ("Bo", 1, 0.0, 0.0)}
