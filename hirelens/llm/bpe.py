@@ -25,10 +25,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: The split pattern that belongs to the public 50k byte-level vocabularies. Words stand before
-#: contractions, which no word can start like: the matches are the same and are found sooner.
+#: The split pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = (
-    r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 LONGEST_ROW = 256
 ROWS_PER_MATRIX = 65536
