@@ -204,14 +204,12 @@ def check_column_rules(tables: dict[str, DataFrame]) -> DataFrame:
 def _with_known_flag(df: DataFrame, col: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: True when ``col`` matches a parent key, NULL otherwise.
 
-    Rows whose ``col`` is NULL can never match, so they bypass the join: an
-    outer join would hash every NULL key into the same shuffle partition.
+    A row whose ``col`` is NULL never matches. It is joined on a hash of its
+    values instead, so that such rows do not all meet in one partition.
     """
-    cols = df.columns
-    known = df.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col(keys.columns[0]), "left")
-    known = known.select(*cols, F.col(flag))
-    unknown = df.where(F.col(col).isNull()).select(*cols, F.lit(None).cast("boolean").alias(flag))
-    return known.unionByName(unknown)
+    key = F.coalesce(F.col(col), F.xxhash64(*df.columns))
+    match = (key == F.col(keys.columns[0])) & F.col(col).isNotNull()
+    return df.join(keys, match, "left").select(*df.columns, F.col(flag))
 
 
 def rule_tags(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

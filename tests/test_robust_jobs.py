@@ -11,7 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from hirelens.functions.distributions import MAX_SHAPE
-from hirelens.operators import funnel, insights, stats
+from hirelens.operators import funnel, insights, quality, stats
 from hirelens.sources import readers, schemas
 from hirelens.streaming import feeds
 
@@ -118,3 +118,31 @@ def test_stage_reason_mix_by_hand(spark):
         ("S", D(2024, 1, 1), "Skills", 2, 66.7), ("S", D(2024, 1, 1), "Pay", 1, 33.3),
         ("S", D(2024, 4, 1), "Pay", 1, 100.0),
     }
+
+
+def test_rule_tags_read_events_once_and_keep_rows_without_keys(spark, scratch_dir):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in schemas.TABLES.items()}
+    day, loaded = D(2024, 1, 10), dt.datetime(2024, 1, 10, 9)
+    keys = [(1, 7, 5), (2, None, 5), (3, 8, None), (4, None, None), (4, None, None), (5, 7, 6)]
+    events = [
+        (event, candidate, "Phone Screen", day, recruiter, "pass", None, loaded)
+        for event, candidate, recruiter in keys
+    ]
+    path = os.path.join(scratch_dir, "events")
+    spark.createDataFrame(events, schemas.PIPELINE_EVENTS).write.parquet(path)
+    tables["pipeline_events"] = spark.read.parquet(path)
+    tables["candidates"] = spark.createDataFrame(
+        [(7, "A", "Web", day, "Mid", "Ops")] * 2 + [(None, "B", "Web", day, "Mid", "Ops")],
+        schemas.CANDIDATES,
+    )
+    tables["recruiters"] = spark.createDataFrame([(5, "R", "T", day, "North")], schemas.RECRUITERS)
+    tagged = quality.rule_tags(tables)["pipeline_events"]
+    foreign = sorted(
+        (row.event_id, [rule for rule in row.rules.split(",") if rule.startswith("fk:")])
+        for row in tagged.collect()
+    )
+    assert foreign == [
+        (1, []), (2, []), (3, ["fk:candidate_id"]), (4, []), (4, []), (5, ["fk:recruiter_id"]),
+    ]
+    plan = tagged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [event_id") == 1
