@@ -23,7 +23,9 @@ SAMPLE = 50_000
 TREES = 12
 #: Vectors of the whole table in a leaf, as far as the sample can split that finely.
 LEAF_ROWS = 800
-LEAVES_SEARCHED = 100
+#: A query searches so many leaves, and besides them one in so many of all leaves in the forest.
+LEAST_LEAVES = 100
+ONE_LEAF_IN = 20
 BLOCK_ROWS = 4096
 
 
@@ -74,6 +76,11 @@ class Tree:
         return -at - 1
 
 
+def leaves_to_search(forest: list[Tree]) -> int:
+    """How many leaves a query searches: more in a larger forest, so that recall holds as a table grows."""
+    return LEAST_LEAVES + sum(len(tree.normals) + 1 for tree in forest) // ONE_LEAF_IN
+
+
 def search_leaves(forest: list[Tree], query: np.ndarray, leaves: int) -> list[tuple[int, int]]:
     """The (tree, leaf) pairs that one query reaches first, over all trees together.
 
@@ -166,6 +173,7 @@ def nearest(
     total = classes.count()
     forest, norm = _grow_forest(classes, total, seed)
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
+    searched = leaves_to_search(forest)
 
     @F.pandas_udf("array<long>")
     def leaves_of(batch: pd.Series) -> pd.Series:
@@ -176,7 +184,7 @@ def nearest(
     @F.pandas_udf("array<long>")
     def leaves_for(batch: pd.Series) -> pd.Series:
         queries = np.column_stack([_matrix(batch), np.zeros(len(batch))])
-        reached = [search_leaves(shared.value, query, LEAVES_SEARCHED) for query in queries]
+        reached = [search_leaves(shared.value, query, searched) for query in queries]
         return pd.Series([[leaf * TREES + tree for tree, leaf in some] for some in reached])
 
     held = saved(
