@@ -183,7 +183,11 @@ def nearest(
 
     @F.pandas_udf("array<long>")
     def leaves_for(batch: pd.Series) -> pd.Series:
-        queries = np.column_stack([_matrix(batch), np.zeros(len(batch))])
+        # At the common norm a query's direction decides its side, and its nearest stay the same.
+        directions = _matrix(batch)
+        directions /= np.abs(directions).max(axis=1, keepdims=True)
+        directions *= norm / np.linalg.norm(directions, axis=1, keepdims=True)
+        queries = np.column_stack([directions, np.zeros(len(batch))])
         reached = [search_leaves(shared.value, query, searched) for query in queries]
         return pd.Series([[leaf * TREES + tree for tree, leaf in some] for some in reached])
 
