@@ -37,10 +37,10 @@ FEATURES = [
 
 
 def find_candidates(docs: DataFrame, id_column: str, text_column: str, path_column: str) -> DataFrame:
-    """One row per candidate: the id, position (of its word in the text), candidate, before, after, path.
+    """One row per candidate: the id, position (of its word in the text), run (its place in the word), candidate, before, after, path.
 
-    A candidate is the first run of key characters with a digit in a word. before and after
-    are up to three words on each side, before with what precedes the run in its own
+    Every run of key characters with a digit is a candidate. before and after are up to
+    three words or runs on each side, before with what directly precedes the run in its own
     word. Null and empty texts have no candidates; a null path is empty.
     """
     words = F.split(F.col(text_column), r"[\x20\x09-\x0D]+")
@@ -62,28 +62,40 @@ def find_candidates(docs: DataFrame, id_column: str, text_column: str, path_colu
                 lambda x: F.struct(
                     x["i"].alias("position"),
                     x["word"].alias("word"),
-                    F.array_join(
-                        F.slice("words", F.greatest(x["i"] - NEIGHBOURS, F.lit(0)) + 1, F.least(x["i"], F.lit(NEIGHBOURS))),
-                        " ",
-                    ).alias("ahead"),
+                    _up_to("words", x["i"], " ").alias("ahead"),
                     F.array_join(F.slice("words", x["i"] + 2, NEIGHBOURS), " ").alias("after"),
                 ),
             )
         ).alias("at"),
     )
-    candidate = F.regexp_extract("at.word", rf"(?=[A-Za-z+/_\-]*[0-9])({RUN})", 1)
-    own_start = F.split_part(F.col("at.word"), F.col("candidate"), F.lit(1))
+    # Each piece of a word ends with a run and starts where the last one ended.
+    pieces = F.regexp_extract_all("at.word", F.lit(f"(?s).*?({RUN})"), F.lit(0))
+    runs = F.transform("pieces", lambda piece, k: _run_in_word(piece, k))
     return (
-        found.withColumn("candidate", candidate)
-        .where("candidate != ''")
-        .select(
-            F.col("id").alias(id_column),
-            F.col("at.position").alias("position"),
-            "candidate",
-            F.concat_ws(" ", "at.ahead", own_start).alias("before"),
-            F.col("at.after").alias("after"),
-            "path",
-        )
+        found.select("id", "path", "at", pieces.alias("pieces"))
+        .select("id", "path", F.col("at.position").alias("position"), F.explode(runs).alias("found"))
+        .where(F.col("found.candidate").rlike("[0-9]"))
+        .select(F.col("id").alias(id_column), "position", "found.*", "path")
+    )
+
+
+def _up_to(items: str, i: Column, between: str) -> Column:
+    """The neighbours before item i, joined."""
+    return F.array_join(F.slice(items, F.greatest(i - NEIGHBOURS, F.lit(0)) + 1, F.least(i, F.lit(NEIGHBOURS))), between)
+
+
+def _run_in_word(piece: Column, k: Column) -> Column:
+    """The run that ends piece k of a word; words around it count only near the word's ends."""
+    candidate = F.regexp_extract(piece, f"({RUN})$", 1)
+    start = F.concat(_up_to("pieces", k, ""), F.substring(piece, F.lit(1), F.length(piece) - F.length(candidate)))
+    rest = F.array_join(F.slice("pieces", k + 2, NEIGHBOURS), "")
+    return F.struct(
+        k.alias("run"),
+        candidate.alias("candidate"),
+        F.concat_ws(" ", F.when(k < NEIGHBOURS, F.col("at.ahead")), start).alias("before"),
+        F.concat_ws(
+            " ", F.when(rest != "", rest), F.when(k + NEIGHBOURS >= F.size("pieces"), F.col("at.after"))
+        ).alias("after"),
     )
 
 
