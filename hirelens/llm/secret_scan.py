@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 #: A run that can hold a key: at least twelve characters of the alphabets that keys are written in.
 RUN = r"[A-Za-z0-9+/_\-]{12,}"
 LEAST_LENGTH = 12
+#: What makes a run a candidate by itself: a digit, or the shape of a widely used kind of key.
+TELLING = r"[0-9]|^A[KS]IA[A-Z]{16}$|^gh[a-z]_[A-Za-z]{36}|^[prs]k[_-](live|test|proj)[_-]|^xox[a-z]-|^AIza[A-Za-z_-]{35}"
+#: A value given to a name like password, token or key, of any length: the name with its sign, and the value.
+ASSIGNED = (
+    r"""(?i)((?:secret|token|passw|pwd|key|credential|auth|bearer)[\w.\-]{0,40}[\\"'\]]{0,3}\s?[=:]{1,2}>?\s?(?:\\?["'])?)"""
+    r"""((?<=")[^"]+|(?<=')[^']+|[^\s"'&,;=:{\[][^\s"'&,;]*)"""
+)
+#: Characters of an earlier word in which the name of a value is looked for.
+NAME_REACH = 60
+SIGN_LAST = "[=:]>?$"
 NEIGHBOURS = 3
 #: Words that people write into placeholders, samples and identifiers.
 COMMON_WORDS = (
@@ -39,15 +49,23 @@ FEATURES = [
 def find_candidates(docs: DataFrame, id_column: str, text_column: str, path_column: str) -> DataFrame:
     """One row per candidate: the id, position (of its word in the text), run (its place in the word), candidate, before, after, path.
 
-    Every run of key characters with a digit is a candidate. before and after are up to
+    Candidates are the runs of key characters that have a digit or a known key's shape, and
+    all values given to a name like password, token or key. before and after are up to
     three words or runs on each side, before with what directly precedes the run in its own
     word. Null and empty texts have no candidates; a null path is empty.
     """
     words = F.split(F.col(text_column), r"[\x20\x09-\x0D]+")
     marked = F.transform(
-        "words", lambda word, i: F.when(F.length(word) >= LEAST_LENGTH, F.struct(word.alias("word"), i.alias("i")))
+        "words",
+        lambda word, i: F.when(
+            (F.length(word) >= LEAST_LENGTH) | word.rlike("[=:]") | F.get("words", i - 1).rlike(SIGN_LAST),
+            F.struct(word.alias("word"), i.alias("i"), _name_ahead(word, i).alias("name")),
+        ),
+    )
+    telling_words = F.filter(
+        marked,
+        lambda x: x.isNotNull() & (x["word"].rlike(RUN) | F.concat(x["name"], x["word"]).rlike(ASSIGNED)),
     )
-    long_words = F.filter(marked, lambda x: x.isNotNull() & x["word"].rlike(RUN) & x["word"].rlike("[0-9]"))
     split = docs.select(
         F.col(id_column).alias("id"),
         F.coalesce(F.col(path_column).cast("string"), F.lit("")).alias("path"),
@@ -58,10 +76,11 @@ def find_candidates(docs: DataFrame, id_column: str, text_column: str, path_colu
         "path",
         F.explode(
             F.transform(
-                long_words,
+                telling_words,
                 lambda x: F.struct(
                     x["i"].alias("position"),
                     x["word"].alias("word"),
+                    F.concat(x["name"], x["word"]).alias("named"),
                     _up_to("words", x["i"], " ").alias("ahead"),
                     F.array_join(F.slice("words", x["i"] + 2, NEIGHBOURS), " ").alias("after"),
                 ),
@@ -71,14 +90,40 @@ def find_candidates(docs: DataFrame, id_column: str, text_column: str, path_colu
     # Each piece of a word ends with a run and starts where the last one ended.
     pieces = F.regexp_extract_all("at.word", F.lit(f"(?s).*?({RUN})"), F.lit(0))
     runs = F.transform("pieces", lambda piece, k: _run_in_word(piece, k))
+    names, values = (F.regexp_extract_all("at.named", F.lit(ASSIGNED), F.lit(group)) for group in (1, 2))
+    assigned = F.transform("values", lambda value, k: _assigned_value(value, k))
+    told = F.filter(runs, lambda x: x["candidate"].rlike(TELLING))
+    # A value that is a telling run as a whole is among the runs already.
+    others = F.filter(
+        assigned, lambda x: ~(x["candidate"].rlike(f"^{RUN}$") & x["candidate"].rlike(TELLING))
+    )
     return (
-        found.select("id", "path", "at", pieces.alias("pieces"))
-        .select("id", "path", F.col("at.position").alias("position"), F.explode(runs).alias("found"))
-        .where(F.col("found.candidate").rlike("[0-9]"))
+        found.select("id", "path", "at", pieces.alias("pieces"), names.alias("names"), values.alias("values"))
+        .select("id", "path", F.col("at.position").alias("position"), F.explode(F.concat(told, others)).alias("found"))
         .select(F.col("id").alias(id_column), "position", "found.*", "path")
     )
 
 
+def _name_ahead(word: Column, i: Column) -> Column:
+    """The end of the words before word i that may name it as a value; empty if no sign stands between."""
+    last, earlier = F.get("words", i - 1), F.get("words", i - 2)
+    ahead = (
+        F.when(last.rlike("^[=:]{1,2}>?$"), F.concat(F.right(earlier, F.lit(NAME_REACH)), last))
+        .when(word.rlike("^[=:]") | last.rlike(SIGN_LAST), F.right(last, F.lit(NAME_REACH)))
+    )
+    return F.coalesce(F.regexp_extract(ahead, r"""[^=:,;&]*[=:]{0,2}>?$""", 0), F.lit(""))
+
+
+def _assigned_value(value: Column, k: Column) -> Column:
+    """Value k of a word, numbered after the word's runs, with its name before it."""
+    return F.struct(
+        (F.size("pieces") + k).alias("run"),
+        value.alias("candidate"),
+        F.concat_ws(" ", F.when(k < NEIGHBOURS, F.col("at.ahead")), F.get("names", k)).alias("before"),
+        F.concat_ws(" ", F.when(k + NEIGHBOURS >= F.size("values"), F.col("at.after"))).alias("after"),
+    )
+
+
 def _up_to(items: str, i: Column, between: str) -> Column:
     """The neighbours before item i, joined."""
     return F.array_join(F.slice(items, F.greatest(i - NEIGHBOURS, F.lit(0)) + 1, F.least(i, F.lit(NEIGHBOURS))), between)
