@@ -52,18 +52,24 @@ def layer_path(layer_dir: str, table: str) -> str:
 
 
 def ingest_raw_tables(
-    spark: SparkSession, source_dir: str, target_dir: str, fmt: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str,
+    fmt: str = "parquet",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read the five feeds under their declared schemas and write them unchanged.
 
     Rows and cast failures are observed during the write itself, so each feed
-    is scanned once. Returns table_name, rows_read, rows_written, cast_failures.
+    is scanned once. CSV feeds known to hold no quoted line breaks can be read
+    with ``multi_line`` off, which lets Spark split large files.
+    Returns table_name, rows_read, rows_written, cast_failures.
     """
     out = []
     for table in schemas.TABLES:
         src = table_path(source_dir, table, fmt)
         obs = Observation(f"ingest_{table}")
-        feed = read_csv_text(spark, src) if fmt == "csv" else spark.read.parquet(src)
+        feed = read_csv_text(spark, src, multi_line) if fmt == "csv" else spark.read.parquet(src)
         observed = with_cast_failures(feed, table).observe(
             obs,
             F.count(F.lit(1)).alias("rows"),

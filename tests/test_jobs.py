@@ -143,6 +143,22 @@ def test_ingest_csv_supplies_missing_headcount(spark, sf0001, scratch_dir):
     assert _rows(events) == _rows(raw["pipeline_events"])
 
 
+def test_plain_csv_feeds_are_split(spark, sf0001, scratch_dir):
+    feeds, raw = os.path.join(scratch_dir, "feeds"), os.path.join(scratch_dir, "raw")
+    for t, df in read_raw_tables(spark, sf0001).items():
+        csv_sink(df.coalesce(1), os.path.join(feeds, f"{t}.csv"))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "65536")
+    try:
+        out = jobs.ingest_raw_tables(spark, feeds, raw, fmt="csv", multi_line=False)
+    finally:
+        spark.conf.set(size, before)
+    assert all(row.rows_read == row.rows_written > 0 for row in out.collect())
+    parts = os.listdir(os.path.join(raw, "pipeline_events.parquet"))
+    assert sum(name.startswith("part-") for name in parts) > 1
+
+
 def test_csv_null_tokens(spark, scratch_dir):
     # Made-up recruiters feed where a pandas export wrote NA for missing values.
     path = os.path.join(scratch_dir, "recruiters.csv")
