@@ -1,7 +1,7 @@
 """The operators over a folder of tables: each function takes a session and the folder.
 
 Tables: documents (doc_id, text, lang, source), labels (doc_id, quality, toxic),
-pages (page_id, url, html), embeddings (vec_id, embedding).
+pages (page_id, url, html), embeddings (vec_id, embedding), benchmark (item_id, text).
 """
 
 from __future__ import annotations
@@ -16,7 +16,10 @@ from hirelens.llm import (
     byte_model,
     exact_dedup,
     grading,
+    lexical_search,
     mixing,
+    ngram_join,
+    phrases,
     projection_forest,
     shards,
     simhash,
@@ -135,3 +138,20 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_groups(docs, "doc_id", "text", SHINGLE_WORDS, NEAR_BITS)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return ngram_join.similar_documents(_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark passage best, to find passages that leaked into them."""
+    docs, items = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    found = lexical_search.best_documents(docs, "doc_id", "text", items, "item_id", "text")
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases that hold together best in each language's documents."""
+    return phrases.collocations(_table(spark, folder, "documents"), "text", "lang")
