@@ -23,9 +23,9 @@ from hirelens.llm.stored import saved
 from hirelens.llm.word_hashes import run_hashes, word_batches
 
 #: Least hashes compared beyond the ones that any two similar sets must have in common, in percent of a set.
-EXTRA_PERCENT = 5
+EXTRA_PERCENT = 10
 #: Shared shingles that one task searches at a time.
-ELEMENTS_AT_ONCE = 2_000_000
+ELEMENTS_AT_ONCE = 500_000
 #: Times a crowded area is searched in random parts before all pairs of its parts are.
 RANDOM_ROUNDS = 2
 SET_TYPE = "struct<content:long,size:long,hashes:array<long>>"
@@ -78,21 +78,23 @@ def _least_common(size: int | Column, percent: int) -> int | Column:
 
 def _possible(sketches: DataFrame, percent: int) -> DataFrame:
     """Contents whose least hashes occur often enough in other sets to leave a link possible."""
-    least = sketches.where("size > 0").select("content", "size", F.explode("hashes").alias("hash"))
+    least = sketches.where("size > 0").select("content", F.explode("hashes").alias("hash"))
     shared = least.groupBy("hash").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b")
-    hits = least.join(shared.select("hash"), "hash").distinct().groupBy("content", "size").count()
+    hits = least.join(shared.select("hash"), "hash").distinct().groupBy("content").count()
+    hits = hits.join(sketches.select("content", "size").distinct(), "content")
     wanted = F.expr(f"((size * {percent} + 99) div 100) * {EXTRA_PERCENT} div 100 + 1")
     return hits.where(F.col("count") >= wanted).select("content")
 
 
 def _shared_elements(sets: DataFrame, percent: int) -> DataFrame:
     """Per set its node, size, and the elements that other sets have too, rarest first; hopeless sets go."""
-    held = sets.select(F.col("content").alias("node"), "size", F.explode("hashes").alias("hash"))
+    held = sets.dropDuplicates(["content"]).select(F.col("content").alias("node"), F.explode("hashes").alias("hash"))
     common = held.groupBy("hash").agg(F.count("*").alias("sets")).where("sets > 1")
-    gathered = held.join(common, "hash").groupBy("node", "size").agg(
+    gathered = held.join(common, "hash").groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("sets", "hash")))["hash"].alias("elements")
     )
-    return gathered.where(F.size("elements") >= _least_common(F.col("size"), percent))
+    sizes = sets.select(F.col("content").alias("node"), "size").distinct()
+    return gathered.join(sizes, "node").where(F.size("elements") >= _least_common(F.col("size"), percent))
 
 
 def _areas(sets: DataFrame, percent: int) -> DataFrame:
@@ -187,13 +189,13 @@ def similar_documents(
         ).select("id", "set.*"),
         "sketches",
     )
-    holders = (
-        sketches.join(_possible(sketches, percent), "content").groupBy("content").agg(F.min("id").alias("id"))
-    )
+    possible = sketches.join(_possible(sketches, percent), "content").groupBy("content")
+    # Written first, so that their size is known when the texts are joined.
+    holders = saved(possible.agg(F.min("id").alias("id")), "holders")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     chosen = texts.join(holders, texts["id"].eqNullSafe(holders["id"]), "left_semi")
     sets = saved(chosen.select(shingle_sets(F.col("text"), words, None).alias("set")).select("set.*"), "sets")
-    shared = saved(_shared_elements(sets.dropDuplicates(["content"]), percent), "shared")
+    shared = saved(_shared_elements(sets, percent), "shared")
     linked = components(similar_sets(shared, percent)).withColumnRenamed("node", "content")
     contents = sketches.groupBy("content").agg(F.min("id").alias("least")).join(linked, "content", "left")
     rooted = contents.withColumn("root", F.coalesce("component", "content"))

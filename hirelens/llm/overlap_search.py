@@ -16,6 +16,7 @@ import numpy as np
 
 #: Cost of merging a list's entry against that of probing a long list; larger values put fewer lists aside.
 MERGE_WEIGHT = 0.01
+PROBES_AT_ONCE = 1 << 22
 
 
 def in_several(runs: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
@@ -58,6 +59,7 @@ def groups_of_similar(
     _, elements = np.unique(elements, return_inverse=True)
     order = np.lexsort((owners, elements))
     listed = owners[order]
+    entries = elements[order] * len(sizes) + listed
     starts = np.searchsorted(elements[order], np.arange(elements.max(initial=-1) + 2))
     lengths = np.diff(starts)
     of_set = np.argsort(owners, kind="stable")
@@ -80,10 +82,11 @@ def groups_of_similar(
         if not found:
             continue
         others, common = np.array(found).T
-        for i in long:
-            run = listed[starts[i] : starts[i + 1]]
-            place = np.minimum(np.searchsorted(run, others), len(run) - 1)
-            common = common + (run[place] == others)
+        for start in range(0, len(others), PROBES_AT_ONCE // len(own)):
+            some = slice(start, start + PROBES_AT_ONCE // len(own))
+            wanted = long[:, None] * len(sizes) + others[some]
+            place = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
+            common[some] += (entries[place] == wanted).sum(axis=0)
         linked = others[100 * common >= percent * (size + sizes[others] - common)]
         if len(linked):
             joined = np.append(group[linked], group[query])

@@ -127,29 +127,32 @@ def mark(share: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
     return scrambled(share | keys.astype(np.uint64)) >> np.uint64(64 - MARK_BITS)
 
 
+def dealt_summaries(dealt: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """For each share, a row with its mass and a row with its counters; dealt is share and key in one number."""
+    share = (dealt >> np.uint64(32)).astype(np.int64)
+    keys, counts = dealt.astype(np.uint32), counts.astype(np.uint32)
+    present, starts = np.unique(share, return_index=True)
+    masses = np.bincount(share, counts)[present].astype(np.int64)
+    spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(share)], strict=False))
+    none = [None] * len(present)
+    return pa.RecordBatch.from_pydict(
+        {
+            "share": np.concatenate([present, present]),
+            "mass": pa.array([*masses.tolist(), *none], pa.int64()),
+            "keys": pa.array([*none, *(keys[a:b].tobytes() for a, b in spans)], pa.binary()),
+            "counts": pa.array([*none, *(counts[a:b].tobytes() for a, b in spans)], pa.binary()),
+        }
+    )
+
+
 def frequent_marks(texts: DataFrame, least: int, shares: int) -> np.ndarray:
     """Bits of all word runs that may occur at least so many times in their language."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in batches_of_words(batches):
-            numbers = np.concatenate([numbers for _, _, numbers in words.run_numbers()])
-            dealt = (numbers % np.uint64(shares)) << np.uint64(32) | numbers >> np.uint64(32)
-            dealt, counts = np.unique(dealt, return_counts=True)
-            share = (dealt >> np.uint64(32)).astype(np.int64)
-            keys, counts = dealt.astype(np.uint32), counts.astype(np.uint32)
-            present, starts = np.unique(share, return_index=True)
-            masses = np.add.reduceat(counts, starts, dtype=np.int64)
-            ends = np.append(starts[1:], len(share))
-            spans = list(zip(starts.tolist(), ends.tolist(), strict=True))
-            none = [None] * len(present)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "share": np.concatenate([present, present]),
-                    "mass": pa.array([*masses.tolist(), *none], pa.int64()),
-                    "keys": pa.array([*none, *(keys[a:b].tobytes() for a, b in spans)], pa.binary()),
-                    "counts": pa.array([*none, *(counts[a:b].tobytes() for a, b in spans)], pa.binary()),
-                }
-            )
+            for _, _, numbers in words.run_numbers():
+                dealt = (numbers % np.uint64(shares)) << np.uint64(32) | numbers >> np.uint64(32)
+                yield dealt_summaries(*np.unique(dealt, return_counts=True))
 
     def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Of each share, all masses come first.
