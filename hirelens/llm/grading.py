@@ -59,18 +59,24 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class GradeModel:
-    """P(grade <= k) = sigmoid(thresholds[k] - weights . features)."""
+    """P(grade <= k) = sigmoid(thresholds[k] - weights . features).
+
+    A threshold without ratings on both sides is unknown (NaN).
+    """
 
     weights: np.ndarray
     thresholds: np.ndarray
 
     @staticmethod
-    def fit(texts: list[str | None], grades: np.ndarray) -> GradeModel:
-        """Weights and thresholds of the greatest penalised likelihood, by Adam on all texts."""
-        top = int(grades.max(initial=1))
+    def fit(texts: list[str | None], grades: np.ndarray, top: int) -> GradeModel:
+        """Weights and thresholds of the greatest penalised likelihood, by Adam on all texts.
+
+        top is the highest grade there is, whether or not a text has it.
+        """
+        parted = (grades.min(initial=top) <= np.arange(top)) & (grades.max(initial=0) > np.arange(top))
+        if not parted.any():
+            return GradeModel(np.zeros(1 << FEATURE_BITS), np.full(top, np.nan))
         pairs = [text_features(text) for text in texts]
-        if not pairs:
-            return GradeModel(np.zeros(1 << FEATURE_BITS), np.arange(top) - (top - 1) / 2)
         sizes = np.fromiter((len(names) for names, _ in pairs), np.int64)
         names, columns = np.unique(np.concatenate([n for n, _ in pairs]), return_inverse=True)
         values = np.concatenate([v for _, v in pairs])
@@ -106,7 +112,8 @@ class GradeModel:
         weights = np.zeros(1 << FEATURE_BITS)
         weights[names] = state[: len(names)]
         cuts = state[len(names) :]
-        return GradeModel(weights, np.concatenate([cuts[:1], cuts[0] + np.cumsum(np.exp(cuts[1:]))]))
+        edges = np.concatenate([cuts[:1], cuts[0] + np.cumsum(np.exp(cuts[1:]))])
+        return GradeModel(weights, np.where(parted, edges, np.nan))
 
     def reach(self, texts: list[str | None]) -> np.ndarray:
         """Probability of at least grade 1, 2, ... of each text: one row a text."""
@@ -120,12 +127,13 @@ def train(
     id_column: str,
     text_column: str,
     grade: Column,
+    top: int,
     most_texts: int = 8_000,
 ) -> GradeModel:
     """Fit a model on rated documents.
 
     ratings: the id column and what the grade (a whole number from 0) is computed
-    from. At most most_texts ratings are used, in the order of their hashed
+    from; top is the highest grade there is. At most most_texts ratings are used, in the order of their hashed
     ids, which bounds what the driver gathers; a rating without a grade or
     a document is left out.
     """
@@ -137,11 +145,14 @@ def train(
     texts = docs.select(F.col(id_column).alias("rated_id"), F.col(text_column).alias("text"))
     # Ids may repeat in the documents; the bound holds for the joined rows too.
     rows = texts.join(some, "rated_id").orderBy("rated_id", "grade").limit(most_texts).toPandas()
-    return GradeModel.fit(rows["text"].tolist(), rows["grade"].to_numpy(np.int64))
+    return GradeModel.fit(rows["text"].tolist(), rows["grade"].to_numpy(np.int64), top)
 
 
 def grade_texts(model: GradeModel, text: Column, least: int) -> Column:
-    """Struct of expected_grade and tail_probability, that of at least the grade given."""
+    """Struct of expected_grade and tail_probability, that of at least the grade given.
+
+    Either is null where the ratings could not tell the grades apart.
+    """
     shared = model
 
     @F.pandas_udf("expected_grade double, tail_probability double")

@@ -31,6 +31,7 @@ SHINGLE_WORDS = 4
 NEAR_BITS = 4
 #: A document stays if it reaches the top grade with at least this probability.
 LEAST_TAIL = 0.6
+GOOD = 2
 CAPTURE_DATE = "2024-01-01T00:00:00Z"
 
 
@@ -120,16 +121,21 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id",
         "grade.expected_grade",
         "grade.tail_probability",
-        (F.col("grade.tail_probability") >= LEAST_TAIL).alias("kept"),
+        good_enough().alias("kept"),
     )
 
 
+def good_enough() -> Column:
+    """Whether a graded document stays; all do where the labels hold no good or no other documents."""
+    return F.coalesce(F.col("grade.tail_probability") >= LEAST_TAIL, F.lit(True))
+
+
 def graded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as column row with their grade, by a model trained on the folder's labels."""
     labels = _table(spark, folder, "labels")
-    model = grading.train(docs, labels, "doc_id", "text", document_grade())
+    model = grading.train(docs, labels, "doc_id", "text", document_grade(), GOOD)
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
-    return rows.withColumn("grade", grading.grade_texts(model, F.col("row.text"), 2))
+    return rows.withColumn("grade", grading.grade_texts(model, F.col("row.text"), GOOD))
 
 
 def near_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 #: A run that can hold a key: at least twelve characters of the alphabets that keys are written in.
 RUN = r"[A-Za-z0-9+/_\-]{12,}"
 LEAST_LENGTH = 12
-#: What makes a run a candidate by itself: a digit, or the shape of a widely used kind of key.
-TELLING = r"[0-9]|^A[KS]IA[A-Z]{16}$|^gh[a-z]_[A-Za-z]{36}|^[prs]k[_-](live|test|proj)[_-]|^xox[a-z]-|^AIza[A-Za-z_-]{35}"
-#: A value given to a name like password, token or key, of any length: the name with its sign, and the value.
+#: What makes a run a candidate by itself: a digit, changes of case inside, or the shape of a widely used kind of key.
+TELLING = r"[0-9]|(?:[a-z][A-Z].*){3}|^A[KS]IA[A-Z]{16}$|^gh[a-z]_[A-Za-z]{36}|^[prs]k[_-](live|test|proj)[_-]|^xox[a-z]-|^AIza[A-Za-z_-]{35}"
+#: A value given to a name like password, token or key, or the password of a login in a URL or after an
+#: option such as -u: first what stands before the value, then the value, of any length.
 ASSIGNED = (
-    r"""(?i)((?:secret|token|passw|pwd|key|credential|auth|bearer)[\w.\-]{0,40}[\\"'\]]{0,3}\s?[=:]{1,2}>?\s?(?:\\?["'])?)"""
-    r"""((?<=")[^"]+|(?<=')[^']+|[^\s"'&,;=:{\[][^\s"'&,;]*)"""
+    r"""(?i)((?:secret|token|passw|pwd|key|credential|auth|bearer)[\w.\-]{0,40}[\\"'\]]{0,3}\s?[=:]{1,2}>?\s?(?:\\?["'])?"""
+    r"""|://[^\s/:@]{0,80}:|^(?:-u|--user|--proxy-user)\s[^\s:]{0,80}:)"""
+    r"""((?<=://[^\s/:@]{0,80}:)[^\s/@]+(?=@)|(?<=")[^"]+|(?<=')[^']+|[^\s"'&,;=:/{\[][^\s"'&,;]*)"""
 )
+LOGIN_OPTION = "^(-u|--user|--proxy-user)$"
+#: Words between the name and the value of a login header.
+SCHEME = "(?i)^(basic|bearer|digest|token|apikey)$"
 #: Characters of an earlier word in which the name of a value is looked for.
 NAME_REACH = 60
 SIGN_LAST = "[=:]>?$"
@@ -58,7 +63,9 @@ def find_candidates(docs: DataFrame, id_column: str, text_column: str, path_colu
     marked = F.transform(
         "words",
         lambda word, i: F.when(
-            (F.length(word) >= LEAST_LENGTH) | word.rlike("[=:]") | F.get("words", i - 1).rlike(SIGN_LAST),
+            (F.length(word) >= LEAST_LENGTH)
+            | word.rlike("[=:]")
+            | F.get("words", i - 1).rlike(f"{SIGN_LAST}|{SCHEME}"),
             F.struct(word.alias("word"), i.alias("i"), _name_ahead(word, i).alias("name")),
         ),
     )
@@ -95,7 +102,9 @@ def find_candidates(docs: DataFrame, id_column: str, text_column: str, path_colu
     told = F.filter(runs, lambda x: x["candidate"].rlike(TELLING))
     # A value that is a telling run as a whole is among the runs already.
     others = F.filter(
-        assigned, lambda x: ~(x["candidate"].rlike(f"^{RUN}$") & x["candidate"].rlike(TELLING))
+        assigned,
+        lambda x: ~(x["candidate"].rlike(f"^{RUN}$") & x["candidate"].rlike(TELLING))
+        & ~x["candidate"].rlike(SCHEME),
     )
     return (
         found.select("id", "path", "at", pieces.alias("pieces"), names.alias("names"), values.alias("values"))
@@ -109,6 +118,8 @@ def _name_ahead(word: Column, i: Column) -> Column:
     last, earlier = F.get("words", i - 1), F.get("words", i - 2)
     ahead = (
         F.when(last.rlike("^[=:]{1,2}>?$"), F.concat(F.right(earlier, F.lit(NAME_REACH)), last))
+        .when(last.rlike(LOGIN_OPTION), F.concat(last, F.lit(" ")))
+        .when(last.rlike(SCHEME) & earlier.rlike(SIGN_LAST), F.right(earlier, F.lit(NAME_REACH)))
         .when(word.rlike("^[=:]") | last.rlike(SIGN_LAST), F.right(last, F.lit(NAME_REACH)))
     )
     return F.coalesce(F.regexp_extract(ahead, r"""[^=:,;&]*[=:]{0,2}>?$""", 0), F.lit(""))
@@ -175,17 +186,19 @@ def with_features(findings: DataFrame) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame, most_findings: int = 20_000, seed: int = 7) -> PipelineModel:
+def train(labelled: DataFrame, most_findings: int = 20_000, seed: int = 7) -> PipelineModel | None:
     """A forest from labelled findings: candidate, before, after, path and is_secret.
 
     At most most_findings are used, in the order of their hash; rows without a
-    label are left out. Both labels must occur.
+    label are left out. There is no forest unless both labels occur.
     """
     some = (
         labelled.where("is_secret is not null")
         .orderBy(F.xxhash64("candidate", "before", "after", "path"), "candidate")
         .limit(most_findings)
     )
+    if some.select("is_secret").distinct().count() < 2:
+        return None
     rows = with_features(some).withColumn("label", F.col("is_secret").cast("double"))
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, seed=seed
@@ -194,9 +207,15 @@ def train(labelled: DataFrame, most_findings: int = 20_000, seed: int = 7) -> Pi
     return Pipeline(stages=[gather, forest]).fit(rows)
 
 
-def judge(findings: DataFrame, model: PipelineModel, least: float = 0.5) -> DataFrame:
-    """Add secret_probability and is_secret to findings; false positives stay, marked false."""
+def judge(findings: DataFrame, model: PipelineModel | None, least: float = 0.5) -> DataFrame:
+    """Add secret_probability and is_secret to findings; false positives stay, marked false.
+
+    Without a model every finding counts as a secret, with an unknown probability.
+    """
     kept = [name for name in findings.columns if name not in ("secret_probability", "is_secret")]
+    if model is None:
+        unknown = F.lit(None).cast("double").alias("secret_probability")
+        return findings.select(*kept, unknown, F.lit(True).alias("is_secret"))
     chance = vector_to_array("probability")[1].alias("secret_probability")
     return model.transform(with_features(findings)).select(*kept, chance).withColumn(
         "is_secret", F.col("secret_probability") >= least

@@ -192,7 +192,19 @@ def test_grades_of_texts_held_out():
         words[3] = ("dreadful", "plain", "splendid")[i % 3]
         texts.append(" ".join(words))
         grades.append(i % 3)
-    model = grading.GradeModel.fit(texts[:450], np.array(grades[:450]))
+    model = grading.GradeModel.fit(texts[:450], np.array(grades[:450]), 2)
     reach = model.reach([*texts[450:], "", None])
     assert (np.diff(model.thresholds) > 0).all() and np.isfinite(reach).all()
     assert (np.round(reach[:-2].sum(axis=1)) == grades[450:]).mean() > 0.9
+
+
+@pytest.mark.parametrize("kinds", [[], [0], [2], [0, 1], [0, 2], [0, 1, 2]])
+def test_grades_are_unknown_where_labels_cannot_part_them(spark, documents, kinds):
+    """Without good or without other labelled texts no document is judged, and none fails."""
+    rated = [(number, kinds[number % len(kinds)]) for number in PLAIN if kinds]
+    labels = spark.createDataFrame(rated, "doc_id long, grade int")
+    model = grading.train(documents, labels, "doc_id", "text", F.col("grade"), 2)
+    rows = documents.select(grading.grade_texts(model, F.col("text"), 2).alias("grade")).select("grade.*").collect()
+    judged = 2 in kinds and len(kinds) > 1
+    assert len(rows) == len(TEXTS)
+    assert all((row.tail_probability is not None) == judged for row in rows)
