@@ -17,7 +17,7 @@ from hirelens.llm.stored import saved
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the ordinal quality model grades as toxic or as junk."""
     graded = queries.graded(spark, docs, sf_dir)
-    return graded.where(F.col("grade.tail_probability") >= queries.LEAST_TAIL).select("row.*")
+    return graded.where(queries.good_enough()).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
