@@ -134,22 +134,15 @@ def contingency_counts(df: DataFrame, row: str, col: str, by: list[str] | tuple
 def crosstab_zero_filled(df: DataFrame, row: str, col: str) -> DataFrame:
     """Every (row label, column label) pair that each occur in ``df``, with its count.
 
-    A pivot on the column label (whose distinct values are a bounded
-    vocabulary) followed by an unpivot; missing pairs count 0.
+    The cells are counted once, and the column labels come from those cells.
+    Missing pairs count 0; rows without a column label are left out.
     """
-    cols = sorted(r[0] for r in df.select(col).distinct().collect())
-    if not cols:
-        return df.sparkSession.createDataFrame([], f"{row} string, {col} string, n bigint")
-    wide = df.groupBy(row).pivot(col, cols).count()
-    names = [f"_c{i}" for i in range(len(cols))]
-    wide = wide.toDF(row, *names)
-    long = wide.select(
-        row,
-        F.explode(
-            F.array(*[F.struct(F.lit(v).alias(col), F.col(c).alias("n")) for v, c in zip(cols, names, strict=True)])
-        ).alias("_cell"),
-    )
-    return long.select(row, F.col(f"_cell.{col}").alias(col), F.coalesce("_cell.n", F.lit(0)).cast("long").alias("n"))
+    cells = contingency_counts(df.where(F.col(col).isNotNull()), row, col)
+    by_row = cells.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(col, "n"))).alias("_n"))
+    labels = F.flatten(F.collect_list(F.map_keys("_n")).over(_over([])))
+    filled = by_row.select(row, "_n", F.array_distinct(labels).alias("_labels"))
+    filled = filled.select(row, "_n", F.explode("_labels").alias(col))
+    return filled.select(row, col, F.coalesce(F.col("_n")[F.col(col)], F.lit(0)).cast("long").alias("n"))
 
 
 def _over(by: list[str]) -> Window:

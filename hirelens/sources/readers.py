@@ -9,6 +9,7 @@ filters and column pruning to the Parquet scan.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +32,24 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
 }
 
-# The reader maps only an unquoted empty field to NULL: its NULL token is a
-# control character that never occurs in the feeds, so a quoted "" stays the
-# empty string.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0001",
 }
 
 
+def csv_read_options(multi_line: bool) -> dict[str, str]:
+    """Options under which only an unquoted empty field is NULL.
+
+    Spark gives such a field its NULL token and then takes every equal text for
+    NULL too. The token is made anew for each read, so no text can equal it.
+    """
+    return CSV_READ_OPTIONS | {"nullValue": uuid.uuid4().hex, "multiLine": str(multi_line).lower()}
+
+
 def table_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     """Location of a feed inside a folder of feeds: ``<dir>/<table>.<fmt>``."""
     return os.path.join(source_dir, f"{table}.{fmt}")
@@ -90,11 +96,7 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     Quoted fields may hold line breaks. A feed known to have none can be read
     with ``multi_line`` off, which lets Spark split large files.
     """
-    return (
-        spark.read.options(**CSV_READ_OPTIONS)
-        .option("multiLine", str(multi_line).lower())
-        .csv(path)
-    )
+    return spark.read.options(**csv_read_options(multi_line)).csv(path)
 
 
 def csv_scan_typed(
@@ -122,14 +124,16 @@ def csv_scan_typed(
     return with_cast_failures(text, table), F.sum("_cast_failures").cast("long")
 
 
-def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV feed with column types inferred from the data.
 
+    Quoted fields may hold line breaks; ``multi_line`` is as in ``read_csv_text``.
+
     Inference scans the file once more before the read, so it is meant for
     exploring an unknown feed, not for production loads (use the typed scan).
     """
     return (
-        spark.read.options(**CSV_READ_OPTIONS)
+        spark.read.options(**csv_read_options(multi_line))
         .option("inferSchema", "true")
         .option("preferDate", "true")
         .csv(path)

@@ -59,6 +59,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     )
 
 
+#: What the names of tables end with while they are loaded over JDBC.
+STAGING = "_loading"
+
+
 @dataclass
 class JdbcTarget:
     """A database reached over JDBC. Credentials come from the caller, never from code."""
@@ -92,49 +96,44 @@ def _catalog_replace(
         write_parquet(tables[t], loc)
         locations[t] = loc
         rows[t] = spark.read.parquet(loc).count()
-    # 2. Drop, children first, tables whose columns changed; the rest are swapped
-    #    in place below by a metadata-only location change.
-    swap = {}
+    # 2. Point each name at its new version, parents first. Replacing a view is one
+    #    catalog change, also when the columns differ.
     for t in reversed(order):
-        name = f"`{db}`.`{t}`"
-        exists = spark.catalog.tableExists(f"{db}.{t}")
-        same = exists and spark.table(name).schema.simpleString() == tables[t].schema.simpleString()
-        if exists and not same:
-            spark.sql(f"DROP TABLE {name}")
-        swap[t] = same
-    # 3. Point each table at its new version, parents first.
+        if spark.catalog.tableExists(f"{db}.{t}") and spark.catalog.getTable(f"{db}.{t}").tableType != "VIEW":
+            spark.sql(f"DROP TABLE `{db}`.`{t}`")
     for t in order:
-        name = f"`{db}`.`{t}`"
-        if swap[t]:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{locations[t]}'")
-            spark.catalog.refreshTable(name)
-        else:
-            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{locations[t]}'")
+        spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{t}` AS SELECT * FROM parquet.`{locations[t]}`")
     return rows
 
 
+def swap_statements(order: list[str]) -> list[str]:
+    """SQL that puts loaded staging tables in place of the live ones: children go first, parents come first."""
+    drops = [f"DROP TABLE IF EXISTS {t} CASCADE" for t in reversed(order)]
+    return drops + [f"ALTER TABLE {t}{STAGING} RENAME TO {t}" for t in order]
+
+
 def _jdbc_replace(
     spark: SparkSession, tables: dict[str, DataFrame], target: JdbcTarget
 ) -> dict[str, int]:
     order = [t for t in schemas.LOAD_ORDER if t in tables]
+    options = dict(target.properties)
+    for t in order:
+        tables[t].write.mode("overwrite").jdbc(target.url, t + STAGING, properties=options)
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in target.properties.items():
         props.setProperty(k, str(v))
     conn = jvm.java.sql.DriverManager.getConnection(target.url, props)
     try:
+        conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        for t in reversed(order):
-            stmt.executeUpdate(f"DROP TABLE IF EXISTS {t} CASCADE")
-        stmt.close()
+        for sql in swap_statements(order):
+            stmt.executeUpdate(sql)
+        conn.commit()
     finally:
+        # Closing without a commit leaves the live tables as they were.
         conn.close()
-    rows = {}
-    for t in order:
-        df = tables[t]
-        df.write.mode("overwrite").jdbc(target.url, t, properties=dict(target.properties))
-        rows[t] = df.count()
-    return rows
+    return {t: spark.read.jdbc(target.url, t, properties=options).count() for t in order}
 
 
 def replace_tables(
@@ -142,11 +141,13 @@ def replace_tables(
 ) -> DataFrame:
     """Replace the target's tables in dependency order; rows loaded per table.
 
-    Catalog tables: each load writes a fresh versioned folder, then swaps the
-    table to it with a metadata-only change, so readers see either the old or
-    the new rows, never a half-written table. Tables whose columns changed
-    are dropped (children before parents) and recreated (parents first).
-    JDBC targets: children are dropped before parents and parents loaded first.
+    Catalog: each load writes a fresh versioned folder per table. The name is a view
+    of the newest version and is moved to it in one catalog change, so readers see
+    either the old or the new rows and the name never goes missing, whether or
+    not columns changed. A plain table of that name is dropped at the first load.
+    JDBC: rows are loaded into staging tables, which then take the place of the
+    live ones in one transaction; databases that commit at each change of a table
+    (such as MySQL) leave a short gap. Rows are counted in the target.
     """
     if isinstance(target, JdbcTarget):
         rows = _jdbc_replace(spark, tables, target)

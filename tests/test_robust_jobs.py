@@ -9,10 +9,11 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelens.functions.distributions import MAX_SHAPE
 from hirelens.operators import funnel, insights, quality, stats
-from hirelens.sources import readers, schemas
+from hirelens.sources import readers, schemas, sinks
 from hirelens.streaming import feeds
 
 D = dt.date
@@ -146,3 +147,42 @@ def test_rule_tags_read_events_once_and_keep_rows_without_keys(spark, scratch_di
     ]
     plan = tagged._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [event_id") == 1
+
+
+def test_control_characters_are_text_and_line_breaks_keep_their_row(spark, scratch_dir):
+    rows = [(1, "\u0001"), (2, ""), (3, None), (4, "two\nlines, quoted")]
+    path = scratch_dir + "/feed"
+    sinks.csv_sink(spark.createDataFrame(rows, "event_id long, note string"), path)
+    back = sinks.read_csv_typed(spark, path, T.StructType.fromDDL("event_id long, note string"))
+    assert sorted(map(tuple, back.collect())) == rows
+    inferred = readers.csv_scan_inferred(spark, path)
+    assert inferred.schema["event_id"].dataType == T.IntegerType()
+    assert sorted(map(tuple, inferred.collect())) == rows
+
+
+def test_a_table_with_new_columns_is_never_missing(spark, scratch_dir, monkeypatch):
+    """Every statement of the second load is followed by a look at the table."""
+    target = sinks.CatalogTarget("columns_change", scratch_dir)
+    first = spark.createDataFrame([(1, "a")], "offer_id long, note string")
+    second = spark.createDataFrame([(2, 5), (3, 6)], "offer_id long, amount int")
+    sinks.replace_tables(spark, {"offers": first}, target)
+    seen, run = [], spark.sql
+
+    def watched(statement):
+        out = run(statement)
+        seen.append(len(spark.table("columns_change.offers").collect()))
+        return out
+
+    monkeypatch.setattr(spark, "sql", watched)
+    loaded = sinks.replace_tables(spark, {"offers": second}, target).collect()
+    assert seen[0] == 1 and seen[-1] == 2 and [row.rows_loaded for row in loaded] == [2]
+    assert spark.table("columns_change.offers").columns == ["offer_id", "amount"]
+
+
+def test_database_tables_are_swapped_children_first():
+    assert sinks.swap_statements(["recruiters", "offers"]) == [
+        "DROP TABLE IF EXISTS offers CASCADE",
+        "DROP TABLE IF EXISTS recruiters CASCADE",
+        "ALTER TABLE recruiters_loading RENAME TO recruiters",
+        "ALTER TABLE offers_loading RENAME TO offers",
+    ]
