@@ -26,6 +26,11 @@ def strip_white(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_WHITE, "")
 
 
+def plain(c: Column | str) -> Column:
+    """Text for comparison: without surrounding white space and in lower case."""
+    return F.lower(strip_white(c))
+
+
 def rounded_ratio(num: Column | str, den: Column | str, places: int, factor: int = 1) -> Column:
     """``factor * num / den`` rounded half away from zero to ``places``, as a double.
 

@@ -218,6 +218,56 @@ def application_trend(series: DataFrame, by=()) -> DataFrame:
     )
 
 
+def forecast_backtest(
+    series: DataFrame, horizon: int = HORIZON, min_months: int = 3, alpha: float = 0.5
+) -> DataFrame:
+    """What the trend line and simple smoothing would have forecast from every past month.
+
+    One row per origin month and later month up to ``horizon`` months ahead; a forecast
+    knows only the months up to its origin, of which there are at least ``min_months``.
+    """
+    known = Window.orderBy("month_num").rowsBetween(Window.unboundedPreceding, 0)
+    hires, month = F.col("hires").cast("double"), F.col("month_num").cast("double")
+    seen = F.collect_list(hires).over(known)
+    level = F.reduce(
+        F.slice("seen", F.lit(2), F.size("seen")),
+        F.element_at("seen", 1),
+        lambda last, now: alpha * now + (1 - alpha) * last,
+    )
+    origins = (
+        series.select(
+            F.col("month_dt").alias("origin_month"),
+            F.col("month_num").alias("origin_num"),
+            seen.alias("seen"),
+            F.regr_slope(hires, month).over(known).alias("slope"),
+            F.regr_intercept(hires, month).over(known).alias("intercept"),
+        )
+        .where(F.size("seen") >= min_months)
+        .withColumn("smooth_forecast", level)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .withColumn("month_num", F.col("origin_num") + F.col("step"))
+    )
+    later = series.select("month_num", "month_dt", F.col("hires").alias("actual_hires"))
+    line = F.col("intercept") + F.col("slope") * F.col("month_num")
+    return origins.join(later, "month_num").select(
+        "origin_month",
+        "step",
+        "month_dt",
+        "actual_hires",
+        F.when(line.isNotNull(), F.greatest(line, F.lit(0.0))).alias("line_forecast"),
+        "smooth_forecast",
+    )
+
+
+def forecast_errors(backtest: DataFrame) -> DataFrame:
+    """Per step ahead, the number of forecasts and each method's mean absolute error."""
+    return backtest.groupBy("step").agg(
+        F.count("*").alias("forecasts"),
+        F.avg(F.abs(F.col("line_forecast") - F.col("actual_hires"))).alias("line_error"),
+        F.avg(F.abs(F.col("smooth_forecast") - F.col("actual_hires"))).alias("smooth_error"),
+    )
+
+
 class HireForecast:
     """Series, fit, residuals, projection, band and target of one forecast run."""
 
@@ -356,3 +406,14 @@ SELECT department, month_dt, month_num, predicted_hires,
        sum(predicted_hires) OVER (PARTITION BY department ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_hires
 FROM steps
 """
+
+FORECAST_BACKTEST_SQL = f"""
+WITH series AS ({MONTHLY_HIRING_SERIES_SQL}),
+o AS (SELECT o.month_dt AS origin_month, o.month_num AS origin_num, regr_slope(k.hires, k.month_num) AS slope,
+             regr_intercept(k.hires, k.month_num) AS intercept,
+             sum(k.hires * power(0.5, o.month_num - k.month_num + (k.month_num > 0)::INTEGER)) AS smooth_forecast
+      FROM series o JOIN series k ON k.month_num <= o.month_num GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT origin_month, (s.month_num - origin_num)::INTEGER AS step, s.month_dt, s.hires AS actual_hires,
+       greatest(0.0, intercept + slope * s.month_num) AS line_forecast, smooth_forecast
+FROM o JOIN series s ON s.month_num BETWEEN origin_num + 1 AND origin_num + 6
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.expressions import days_between, exact_median, strip_white
+from hirelens.functions.expressions import days_between, exact_median, plain
 from hirelens.functions.sql_text import plain_sql
 from hirelens.operators.funnel import CLEAN_LAYER_CTE, stage_gaps
 from hirelens.operators.sequences import with_neighbours
@@ -24,14 +24,10 @@ SLA_DAYS = 5
 LAST_STAGE = "offer extended"
 
 
-def _plain(c: str) -> Column:
-    return F.lower(strip_white(c))
-
-
 def still_waiting(stage: str = "stage_name", outcome: str = "outcome") -> Column:
     """Whether an event leaves its candidate waiting; an unknown outcome does."""
-    ended = _plain(outcome).isin("fail", "withdrawn") | (
-        (_plain(outcome) == "pass") & (_plain(stage) == LAST_STAGE)
+    ended = plain(outcome).isin("fail", "withdrawn") | (
+        (plain(outcome) == "pass") & (plain(stage) == LAST_STAGE)
     )
     return ~F.coalesce(ended, F.lit(False))
 
@@ -103,7 +99,7 @@ def daily_stage_backlog(
 
     none, nobody = F.lit(None).cast("date"), F.lit(0).cast("long")
     changes = spans.select(
-        _plain("stage_name").alias("stage_name"),
+        plain("stage_name").alias("stage_name"),
         F.inline(
             F.array(
                 change(F.col("event_date"), waits, nobody, F.col("event_date")),
@@ -171,13 +167,13 @@ def recruiter_stage_delay(
 
 # Reference SQL (DuckDB) over the raw tables.
 
-_ENDED_SQL = f"""coalesce({plain_sql('outcome')} IN ('fail', 'withdrawn')
+ENDED_SQL = f"""coalesce({plain_sql('outcome')} IN ('fail', 'withdrawn')
   OR ({plain_sql('outcome')} = 'pass' AND {plain_sql('stage_name')} = 'offer extended'), false)"""
 
 STALLED_CANDIDATES_SQL = f"""{CLEAN_LAYER_CTE},
 latest AS (SELECT * FROM clean_events WHERE event_date <= DATE '2024-06-30' AND candidate_id IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY candidate_id ORDER BY event_date DESC, event_id DESC) = 1),
-w AS (SELECT candidate_id, stage_name, recruiter_id, event_date AS waiting_since FROM latest WHERE NOT {_ENDED_SQL}
+w AS (SELECT candidate_id, stage_name, recruiter_id, event_date AS waiting_since FROM latest WHERE NOT {ENDED_SQL}
       UNION ALL
       SELECT candidate_id, NULL, NULL, application_date FROM clean_candidates c
       WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.candidate_id = c.candidate_id))
@@ -193,7 +189,7 @@ d AS (SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1
 SELECT day, {plain_sql('stage_name')} AS stage_name, count(*)::BIGINT AS waiting,
        count(*) FILTER (WHERE day - event_date > 5)::BIGINT AS over_sla
 FROM d JOIN e ON day >= event_date AND (next_date IS NULL OR day < next_date)
-WHERE NOT {_ENDED_SQL} GROUP BY 1, 2
+WHERE NOT {ENDED_SQL} GROUP BY 1, 2
 """
 
 RECRUITER_STAGE_DELAY_SQL = f"""{CLEAN_LAYER_CTE},

@@ -213,6 +213,16 @@ def headcount_plan_job(
     return headcount.headcount_plan(roles, links, offers, candidates, keep=keep)
 
 
+def forecast_backtest(series: DataFrame, side_dir: str) -> DataFrame:
+    """Forecasts from every past month; they and each method's errors are tables under ``side_dir``."""
+    spark, tests = series.sparkSession, forecast.forecast_backtest(series)
+    path = os.path.join(side_dir, "forecasts")
+    write_parquet(tests, path)
+    back = spark.read.schema(tests.schema).parquet(path)
+    write_parquet(forecast.forecast_errors(back), os.path.join(side_dir, "errors"))
+    return back
+
+
 def export_clean_csv(spark: SparkSession, clean: dict[str, DataFrame], csv_dir: str) -> DataFrame:
     """Write the clean tables as headed CSV folders; return candidates read back typed."""
     for table, df in clean.items():

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelens.operators import (
     approx,
     cleaning,
+    dynamics,
     forecast,
     funnel,
     headcount,
@@ -502,6 +503,43 @@ def headcount_plan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def time_to_hire_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of candidates not yet hired by days since application, per department."""
+    t = Tables(spark, source_dir)
+    candidates = cleaning.dedup_candidates(t.raw("candidates"))
+    return dynamics.time_to_hire_survival(candidates, t.raw("pipeline_events"), t.offers)
+
+
+def acceptance_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods between which offer acceptance really changed."""
+    return dynamics.acceptance_change_points(Tables(spark, source_dir).offers)
+
+
+def load_and_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether recruiters slow down when more candidates wait with them."""
+    t = Tables(spark, source_dir)
+    return dynamics.load_and_delay(
+        t.event_steps_with("recruiter_id", "outcome"), t.recruiters, sample_from=t.raw("pipeline_events")
+    )
+
+
+def stage_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of an offer and days until it from each stage, and the offers to expect."""
+    t = Tables(spark, source_dir)
+    return dynamics.stage_outlook(t.event_steps_with("outcome"), sample_from=t.raw("pipeline_events"))
+
+
+def tth_rank_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank test of days to hire between source channels."""
+    t = Tables(spark, source_dir)
+    return dynamics.tth_rank_test(funnel.hire_durations(t.candidates, t.offers))
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past forecasts of monthly hires against what came; errors per method are stored beside them."""
+    return jobs.forecast_backtest(monthly_hiring_series(spark, source_dir), new_run_dir(spark, "backtest"))
+
+
 # Approximate reports and identities.
 
 

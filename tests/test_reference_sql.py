@@ -8,6 +8,7 @@ import pytest
 
 from hirelens.operators import (
     cleaning,
+    dynamics,
     forecast,
     funnel,
     headcount,
@@ -113,6 +114,9 @@ CASES.update(
         "stalled_candidates": (queries.stalled_candidates, workload.STALLED_CANDIDATES_SQL),
         "daily_stage_backlog": (queries.daily_stage_backlog, workload.DAILY_STAGE_BACKLOG_SQL),
         "recruiter_stage_delay": (queries.recruiter_stage_delay, workload.RECRUITER_STAGE_DELAY_SQL),
+        "time_to_hire_survival": (queries.time_to_hire_survival, dynamics.TIME_TO_HIRE_SURVIVAL_SQL),
+        "load_and_delay": (queries.load_and_delay, dynamics.LOAD_AND_DELAY_SQL),
+        "forecast_backtest": (queries.forecast_backtest, forecast.FORECAST_BACKTEST_SQL),
         "role_fill_status": (queries.role_fill_status, headcount.ROLE_FILL_STATUS_SQL),
         "headcount_plan_job": (queries.headcount_plan_job, headcount.HEADCOUNT_PLAN_SQL),
         "stage_reason_mix": (queries.stage_reason_mix, insights.STAGE_REASON_MIX_SQL),
