@@ -27,6 +27,8 @@ SEED = 42
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 SHINGLES_AT_ONCE = 1_000_000
 PAIRS_AT_ONCE = 4_000_000
+#: Fingerprints of a home tile, and of all tiles in reach, that one group compares.
+BLOCK = 50_000
 
 
 def shingle_hashes(text: str | None, words: int) -> Iterator[int]:
@@ -99,14 +101,28 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     returns one link a linked fingerprint, not all pairs.
     """
     tiled = prints.select("print", F.array(*_quarter_counts("print")).alias("counts"))
-    pairs = tile_pairs(tiled.select("counts").distinct(), radius)
-    meetings = tiled.join(pairs.withColumnRenamed("tile", "counts"), "counts").select(
-        "home", "print", (F.col("home") == F.col("counts")).alias("at_home")
+    sizes = tiled.groupBy("counts").count()
+    pairs = tile_pairs(sizes.select("counts"), radius).withColumnRenamed("tile", "counts")
+    # A crowded home tile, and what it is compared with, are cut into blocks; each two of them meet once.
+    at_home = F.col("home") == F.col("counts")
+    blocks = pairs.join(sizes, "counts").groupBy("home").agg(
+        F.ceil(F.sum(F.when(at_home, F.col("count"))) / BLOCK).alias("homes"),
+        F.ceil(F.sum("count") / BLOCK).alias("others"),
+    )
+    place = F.xxhash64("print")
+    home_side = tiled.withColumnRenamed("counts", "home").join(blocks, "home").select(
+        "home", "print", F.lit(True).alias("at_home"),
+        F.pmod(place, "homes").alias("block"), F.explode(F.expr("sequence(0, others - 1)")).alias("other"),
+    )
+    other_side = tiled.join(pairs.join(blocks, "home"), "counts").select(
+        "home", "print", F.lit(False).alias("at_home"),
+        F.explode(F.expr("sequence(0, homes - 1)")).alias("block"), F.pmod(place, "others").alias("other"),
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        everyone = np.sort(group["print"].to_numpy().view(np.uint64))
-        home = group.loc[group["at_home"], "print"].to_numpy().view(np.uint64)
+        home, everyone = (
+            group.loc[group["at_home"] == side, "print"].to_numpy().view(np.uint64) for side in (True, False)
+        )
         a, b = np.zeros((2, 0), np.uint64)
         rows = max(1, PAIRS_AT_ONCE // max(1, len(everyone)))
         for start in range(0, len(home), rows):
@@ -122,7 +138,7 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
                     a, b = local_stars(a, b)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return meetings.groupBy("home").applyInPandas(compare, "a long, b long")
+    return home_side.union(other_side).groupBy("home", "block", "other").applyInPandas(compare, "a long, b long")
 
 
 def near_groups(

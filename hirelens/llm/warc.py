@@ -87,37 +87,61 @@ class Record:
     block: bytes
 
 
+def matches_digest(data: bytes, stated: str) -> bool:
+    """Whether data has a stated digest such as sha1:... or sha256:..., in base32 or hexadecimal.
+
+    Algorithms that Python lacks are taken on trust.
+    """
+    name, _, value = stated.partition(":")
+    name = name.lower().replace("-", "")
+    if name not in hashlib.algorithms_guaranteed or name.startswith("shake"):
+        return True
+    digest = hashlib.new(name, data).digest()
+    return value.lower().rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+
+
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """Records of an archive in order; a wrong length or block digest is an error."""
     for content in _members(stream):
         head, _, rest = content.partition(b"\r\n\r\n")
-        version, *lines = head.decode().split("\r\n")
+        version, *lines = head.decode(errors="replace").split("\r\n")
         headers = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
         length = int(headers["content-length"])
         if not version.startswith("WARC/") or rest[length:] != b"\r\n\r\n":
             raise ValueError(f"record {headers.get('warc-record-id')} is not framed by its length")
         block = rest[:length]
         stated = headers.get("warc-block-digest")
-        if stated and stated != f"sha1:{sha1_base32(block)}":
+        if stated and not matches_digest(block, stated):
             raise ValueError(f"record {headers.get('warc-record-id')} does not match its digest")
         yield Record(headers, block)
 
 
-def _page(record: Record) -> dict:
-    """The fields of a response or revisit. A revisit's payload is with the record it refers to."""
+def _page(record: Record) -> dict | None:
+    """The fields of a response or revisit; None for records of other kinds.
+
+    A revisit's payload is with the record it refers to. A response that is not
+    HTTP is its own payload. Without a stated payload digest, or with a payload
+    that was cut off when it was archived, nothing is checked.
+    """
     headers = record.headers
+    revisit = headers["warc-type"] == "revisit"
+    if not revisit and headers["warc-type"] != "response":
+        return None
     http, _, payload = record.block.partition(b"\r\n\r\n")
-    told = dict(line.lower().split(": ", 1) for line in http.decode().split("\r\n")[1:])
-    revisit, digest = headers["warc-type"] == "revisit", headers["warc-payload-digest"]
-    if not revisit and digest != f"sha1:{sha1_base32(payload)}":
+    if not http.startswith(b"HTTP/"):
+        http, payload = b"", record.block
+    told = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in http.decode("latin-1").split("\r\n"))}
+    stated = headers.get("warc-payload-digest")
+    if not revisit and stated and "warc-truncated" not in headers and not matches_digest(payload, stated):
         raise ValueError(f"payload of {headers['warc-record-id']} does not match its digest")
+    size = told.get("content-length", "") if revisit else str(len(payload))
     return {
         "record_id": headers["warc-record-id"].strip("<>"),
         "record_type": headers["warc-type"],
-        "refers_to": headers["warc-refers-to"].strip("<>") if revisit else None,
-        "target_uri": headers["warc-target-uri"],
-        "payload_bytes": int(told["content-length"]),
-        "payload_digest": digest.removeprefix("sha1:"),
+        "refers_to": headers["warc-refers-to"].strip("<>") if revisit and "warc-refers-to" in headers else None,
+        "target_uri": headers.get("warc-target-uri"),
+        "payload_bytes": int(size) if size.isdigit() else None,
+        "payload_digest": (stated or "").rpartition(":")[2] or None if revisit else sha1_base32(payload),
         "payload": None if revisit else payload,
     }
 
@@ -165,8 +189,9 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 with store.open_input_stream(path, compression=None) as stream:
                     pages, size = [], 0
                     for record in read_records(stream):
-                        pages.append(_page(record))
-                        size += len(record.block)
+                        if page := _page(record):
+                            pages.append(page)
+                            size += len(record.block)
                         if size > 1 << 24 or len(pages) == 10_000:
                             yield pd.DataFrame(pages)
                             pages, size = [], 0

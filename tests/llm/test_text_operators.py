@@ -101,6 +101,28 @@ def test_near_groups_equal_all_pairs(documents):
     assert simhash.near_groups(documents.limit(0), "doc_id", "text", 4, 4).count() == 0
 
 
+@pytest.mark.parametrize("block", [50_000, 40])
+def test_near_links_across_tiles_and_blocks(spark, monkeypatch, block):
+    """Chains of fingerprints a few bits apart, most of them in different tiles."""
+    monkeypatch.setattr(simhash, "BLOCK", block)
+    random = np.random.default_rng(6)
+    prints = [int(x) for x in random.integers(0, 2**64, 150, dtype=np.uint64)]
+    for _ in range(350):
+        flips = sum(1 << int(b) for b in random.choice(64, random.integers(1, 8), replace=False))
+        prints.append(prints[random.integers(len(prints))] ^ flips)
+    prints = sorted(set(prints))
+    signed = [x - 2**64 if x >= 2**63 else x for x in prints]
+    links = simhash.near_links(spark.createDataFrame([(x,) for x in signed], "print long"), 4)
+    group = {x: x for x in signed}
+    for _ in range(30):
+        for i, a in enumerate(prints):
+            for j, b in enumerate(prints[:i]):
+                if (a ^ b).bit_count() <= 4:
+                    group[signed[i]] = group[signed[j]] = min(group[signed[i]], group[signed[j]])
+    got = {x: x for x in signed} | {row.node: row.component for row in components(links).collect()}
+    assert got == group
+
+
 def test_components_of_a_path_a_star_and_a_ring(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 201), (201, 202), (202, 200)]
     found = components(spark.createDataFrame([*links, (5, 5), (1, 0)], "a long, b long")).collect()
