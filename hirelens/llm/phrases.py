@@ -15,16 +15,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.llm.marks import MARK_BITS, gather_marks, is_marked
 from hirelens.llm.stored import saved
 from hirelens.llm.word_hashes import PLACE, scrambled
 
 LONGEST = 4
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 500_000
 #: Counters of a summary for each that the guarantee needs; more leave fewer rare runs among the survivors.
 SPARE = 4
-COUNTERS_AT_ONCE = 1_000_000
-#: Survivors are marked in a table of 2**28 bits, whatever their number; two runs may share a bit.
-MARK_BITS = 28
+COUNTERS_AT_ONCE = 500_000
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 NORMAL = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ")
 NO_LANGUAGE = "und"
@@ -124,7 +123,7 @@ class Summary:
 def mark(share: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
     """The bit that stands for a key of a share."""
     share = np.asarray(share, np.uint64) << np.uint64(32)
-    return scrambled(share | keys.astype(np.uint64)) >> np.uint64(64 - MARK_BITS)
+    return (scrambled(share | keys.astype(np.uint64)) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
 
 
 def dealt_summaries(dealt: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -172,19 +171,14 @@ def frequent_marks(texts: DataFrame, least: int, shares: int) -> np.ndarray:
             yield _marked(share, summary, least)
 
     summaries = texts.mapInArrow(summarise, "share long, mass long, keys binary, counts binary")
-    by_share = summaries.repartition("share").sortWithinPartitions("share", F.desc_nulls_last("mass"))
+    # A task holds the summaries of a share or a few, whatever the size of the corpus.
+    by_share = summaries.repartition(shares, "share").sortWithinPartitions("share", F.desc_nulls_last("mass"))
     bits = by_share.mapInArrow(survivors, "bit long")
-    table = np.zeros(1 << (MARK_BITS - 3), np.uint8)
-    slots = bits.groupBy(F.bitmap_bucket_number(F.col("bit") + 1).alias("slot")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bit") + 1)).alias("bits")
-    )
-    for slot, found in slots.toLocalIterator():
-        table[(slot - 1) * 4096 : slot * 4096] = np.frombuffer(found, np.uint8)
-    return table
+    return gather_marks(bits)
 
 
 def _marked(share: int, summary: Summary, least: int) -> pa.RecordBatch:
-    bits = np.unique(mark(share, summary.may_reach(least))).astype(np.int64)
+    bits = np.unique(mark(share, summary.may_reach(least)))
     return pa.RecordBatch.from_arrays([pa.array(bits)], ["bit"])
 
 
@@ -205,10 +199,9 @@ def run_counts(texts: DataFrame, least: int) -> DataFrame:
             number = np.full(len(words.ids), -1)
             for length, places, runs in words.run_numbers():
                 bits = mark(runs % np.uint64(shares), runs >> np.uint64(32))
-                known = table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
                 # A frequent run starts with a frequent shorter one, whose number tells its words.
                 start = words.language if length == 1 else number
-                places = places[known & (start[places] >= 0)]
+                places = places[is_marked(table, bits) & (start[places] >= 0)]
                 codes = start[places] * len(words.known) + words.ids[places + length - 1]
                 _, first, of_place, counts = np.unique(
                     codes, return_index=True, return_inverse=True, return_counts=True
