@@ -6,6 +6,8 @@ values may share a bit: the table only spares work, and exact steps follow.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,25 @@ MARK_BITS = 28
 SLOT_BYTES = 4096
 
 
-def gather_marks(bits: DataFrame) -> np.ndarray:
-    """The table in which the bits of column bit (0 to 2**28 - 1) are set."""
+class Marks:
+    """Bits 0 to 2**28 - 1, packed small on their way to the tasks while few are set."""
+
+    def __init__(self, table: np.ndarray):
+        self.table = table
+
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.table, 1)
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.table = np.frombuffer(zlib.decompress(packed), np.uint8)
+
+    def has(self, bits: np.ndarray) -> np.ndarray:
+        """Whether each bit is set."""
+        return self.table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
+
+
+def gather_marks(bits: DataFrame) -> Marks:
+    """The table in which the bits of column bit are set."""
     table = np.zeros(1 << (MARK_BITS - 3), np.uint8)
     number = F.col("bit") + 1
     slots = bits.groupBy(F.bitmap_bucket_number(number).alias("slot")).agg(
@@ -24,12 +43,7 @@ def gather_marks(bits: DataFrame) -> np.ndarray:
     )
     for slot, found in slots.toLocalIterator():
         table[(slot - 1) * SLOT_BYTES : slot * SLOT_BYTES] = np.frombuffer(found, np.uint8)
-    return table
-
-
-def is_marked(table: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Whether each bit is set."""
-    return table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
+    return Marks(table)
 
 
 def mark_of(value: Column) -> Column:
@@ -37,10 +51,10 @@ def mark_of(value: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(value), 64 - MARK_BITS)
 
 
-def may_be_among(value: Column, table: np.ndarray) -> Column:
+def may_be_among(value: Column, marks: Marks) -> Column:
     """Whether a value's bit is set: true for every marked value, and for few others."""
 
     def look_up(bits: pa.Array) -> pa.Array:
-        return pa.array(is_marked(table, bits.to_numpy(zero_copy_only=False)))
+        return pa.array(marks.has(bits.to_numpy(zero_copy_only=False)))
 
     return F.arrow_udf(look_up, "boolean")(mark_of(value))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.components import components
+from hirelens.llm.marks import gather_marks, mark_of, may_be_among
 from hirelens.llm.overlap_search import groups_of_similar
 from hirelens.llm.stored import saved
 from hirelens.llm.word_hashes import run_hashes, word_batches
@@ -77,9 +78,12 @@ def _least_common(size: int | Column, percent: int) -> int | Column:
 
 
 def _possible(sketches: DataFrame, percent: int) -> DataFrame:
-    """Contents whose least hashes occur often enough in other sets to leave a link possible."""
+    """Contents whose least hashes occur often enough in other sets to leave a link possible.
+
+    Copies of one text count as other sets here, which costs less than telling them apart.
+    """
     least = sketches.where("size > 0").select("content", F.explode("hashes").alias("hash"))
-    shared = least.groupBy("hash").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b")
+    shared = least.groupBy("hash").count().where("count > 1")
     hits = least.join(shared.select("hash"), "hash").distinct().groupBy("content").count()
     hits = hits.join(sketches.select("content", "size").distinct(), "content")
     wanted = F.expr(f"((size * {percent} + 99) div 100) * {EXTRA_PERCENT} div 100 + 1")
@@ -88,10 +92,10 @@ def _possible(sketches: DataFrame, percent: int) -> DataFrame:
 
 def _shared_elements(sets: DataFrame, percent: int) -> DataFrame:
     """Per set its node, size, and the elements that other sets have too, rarest first; hopeless sets go."""
-    held = sets.dropDuplicates(["content"]).select(F.col("content").alias("node"), F.explode("hashes").alias("hash"))
+    held = sets.select(F.col("content").alias("node"), F.explode("hashes").alias("hash"))
     common = held.groupBy("hash").agg(F.count("*").alias("sets")).where("sets > 1")
     gathered = held.join(common, "hash").groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("sets", "hash")))["hash"].alias("elements")
+        F.sort_array(F.collect_set(F.struct("sets", "hash")))["hash"].alias("elements")
     )
     sizes = sets.select(F.col("content").alias("node"), "size").distinct()
     return gathered.join(sizes, "node").where(F.size("elements") >= _least_common(F.col("size"), percent))
@@ -116,7 +120,7 @@ def _areas(sets: DataFrame, percent: int) -> DataFrame:
     return sets.join(reached.select("node", F.coalesce("component", "node").alias("area")), "node")
 
 
-def _search(parts: DataFrame, percent: int) -> DataFrame:
+def _search(parts: DataFrame, percent: int, tasks: int) -> DataFrame:
     """Links a, b that connect the similar sets of each part (columns area, low and high)."""
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
@@ -131,7 +135,9 @@ def _search(parts: DataFrame, percent: int) -> DataFrame:
         moved = np.flatnonzero(group != np.arange(len(group)))
         return pd.DataFrame({"a": nodes[moved], "b": nodes[group[moved]]})
 
-    return parts.groupBy("area", "low", "high").applyInPandas(search, "a long, b long")
+    # Searching takes long for its few bytes, so the parts must not be put together by their size.
+    key = ["area", "low", "high"]
+    return parts.repartition(tasks, *key).groupBy(*key).applyInPandas(search, "a long, b long")
 
 
 def similar_sets(sets: DataFrame, percent: int, at_once: int = ELEMENTS_AT_ONCE) -> DataFrame:
@@ -161,7 +167,8 @@ def similar_sets(sets: DataFrame, percent: int, at_once: int = ELEMENTS_AT_ONCE)
             crowded = crowded.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
             crowded = crowded.withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
         columns = ["area", "low", "high", "node", "size", "elements"]
-        found.append(saved(_search(small.select(columns).union(crowded.select(columns)), percent), "links"))
+        every = small.select(columns).union(crowded.select(columns))
+        found.append(saved(_search(every, percent, 2 * packs), "links"))
         if most == 1 or step == RANDOM_ROUNDS:
             break
         known = components(reduce(DataFrame.union, found))
@@ -189,12 +196,10 @@ def similar_documents(
         ).select("id", "set.*"),
         "sketches",
     )
-    possible = sketches.join(_possible(sketches, percent), "content").groupBy("content")
-    # Written first, so that their size is known when the texts are joined.
-    holders = saved(possible.agg(F.min("id").alias("id")), "holders")
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    chosen = texts.join(holders, texts["id"].eqNullSafe(holders["id"]), "left_semi")
-    sets = saved(chosen.select(shingle_sets(F.col("text"), words, None).alias("set")).select("set.*"), "sets")
+    possible = sketches.join(_possible(sketches, percent), "content").groupBy("content").agg(F.min("id").alias("id"))
+    marks = gather_marks(possible.select(mark_of(F.col("id")).alias("bit")))
+    chosen = docs.where(may_be_among(F.col(id_column), marks))
+    sets = saved(chosen.select(shingle_sets(F.col(text_column), words, None).alias("set")).select("set.*"), "sets")
     shared = saved(_shared_elements(sets, percent), "shared")
     linked = components(similar_sets(shared, percent)).withColumnRenamed("node", "content")
     contents = sketches.groupBy("content").agg(F.min("id").alias("least")).join(linked, "content", "left")

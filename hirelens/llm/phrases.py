@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.llm.marks import MARK_BITS, gather_marks, is_marked
+from hirelens.llm.marks import MARK_BITS, Marks, gather_marks
 from hirelens.llm.stored import saved
 from hirelens.llm.word_hashes import PLACE, scrambled
 
@@ -144,7 +144,7 @@ def dealt_summaries(dealt: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def frequent_marks(texts: DataFrame, least: int, shares: int) -> np.ndarray:
+def frequent_marks(texts: DataFrame, least: int, shares: int) -> Marks:
     """Bits of all word runs that may occur at least so many times in their language."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +190,7 @@ def run_counts(texts: DataFrame, least: int) -> DataFrame:
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     # A word takes two bytes at least, and starts one run of each length.
     shares = size // 2 * LONGEST * SPARE // least // COUNTERS_AT_ONCE + 1
-    table = frequent_marks(texts, least, shares)
+    marks = frequent_marks(texts, least, shares)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in batches_of_words(batches):
@@ -201,7 +201,7 @@ def run_counts(texts: DataFrame, least: int) -> DataFrame:
                 bits = mark(runs % np.uint64(shares), runs >> np.uint64(32))
                 # A frequent run starts with a frequent shorter one, whose number tells its words.
                 start = words.language if length == 1 else number
-                places = places[is_marked(table, bits) & (start[places] >= 0)]
+                places = places[marks.has(bits) & (start[places] >= 0)]
                 codes = start[places] * len(words.known) + words.ids[places + length - 1]
                 _, first, of_place, counts = np.unique(
                     codes, return_index=True, return_inverse=True, return_counts=True
