@@ -77,6 +77,13 @@ def _least_common(size: int | Column, percent: int) -> int | Column:
     return -(-size * percent // 100)
 
 
+def _among_shared(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """Rows joined with shared on hash; a filter of fixed size keeps most others out of the shuffle."""
+    shared = saved(shared, "shared_hashes")
+    marks = gather_marks(shared.select(mark_of(F.col("hash")).alias("bit")))
+    return rows.where(may_be_among(F.col("hash"), marks)).join(shared, "hash")
+
+
 def _possible(sketches: DataFrame, percent: int) -> DataFrame:
     """Contents whose least hashes occur often enough in other sets to leave a link possible.
 
@@ -84,7 +91,7 @@ def _possible(sketches: DataFrame, percent: int) -> DataFrame:
     """
     least = sketches.where("size > 0").select("content", F.explode("hashes").alias("hash"))
     shared = least.groupBy("hash").count().where("count > 1")
-    hits = least.join(shared.select("hash"), "hash").distinct().groupBy("content").count()
+    hits = _among_shared(least, shared.select("hash")).distinct().groupBy("content").count()
     hits = hits.join(sketches.select("content", "size").distinct(), "content")
     wanted = F.expr(f"((size * {percent} + 99) div 100) * {EXTRA_PERCENT} div 100 + 1")
     return hits.where(F.col("count") >= wanted).select("content")
@@ -94,7 +101,7 @@ def _shared_elements(sets: DataFrame, percent: int) -> DataFrame:
     """Per set its node, size, and the elements that other sets have too, rarest first; hopeless sets go."""
     held = sets.select(F.col("content").alias("node"), F.explode("hashes").alias("hash"))
     common = held.groupBy("hash").agg(F.count("*").alias("sets")).where("sets > 1")
-    gathered = held.join(common, "hash").groupBy("node").agg(
+    gathered = _among_shared(held, common).groupBy("node").agg(
         F.sort_array(F.collect_set(F.struct("sets", "hash")))["hash"].alias("elements")
     )
     sizes = sets.select(F.col("content").alias("node"), "size").distinct()
