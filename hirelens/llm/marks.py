@@ -1,4 +1,4 @@
-"""A table of 2**28 bits that says which values of a large set may be looked for.
+"""A table of 2**26 bits that says which values of a large set may be looked for.
 
 Its size is fixed, however large the set is, so every task can have a copy. Two
 values may share a bit: the table only spares work, and exact steps follow.
@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MARK_BITS = 28
+MARK_BITS = 26
 SLOT_BYTES = 4096
 
 
 class Marks:
-    """Bits 0 to 2**28 - 1, packed small on their way to the tasks while few are set."""
+    """Bits 0 to 2**26 - 1, packed small on their way to the tasks while few are set."""
 
     def __init__(self, table: np.ndarray):
         self.table = table
