@@ -127,19 +127,16 @@ def mark(share: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
 
 
 def dealt_summaries(dealt: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """For each share, a row with its mass and a row with its counters; dealt is share and key in one number."""
+    """A row with the counters of each share; dealt is share and key in one number."""
     share = (dealt >> np.uint64(32)).astype(np.int64)
     keys, counts = dealt.astype(np.uint32), counts.astype(np.uint32)
     present, starts = np.unique(share, return_index=True)
-    masses = np.bincount(share, counts)[present].astype(np.int64)
-    spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(share)], strict=False))
-    none = [None] * len(present)
+    spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(share)], strict=True))
     return pa.RecordBatch.from_pydict(
         {
-            "share": np.concatenate([present, present]),
-            "mass": pa.array([*masses.tolist(), *none], pa.int64()),
-            "keys": pa.array([*none, *(keys[a:b].tobytes() for a, b in spans)], pa.binary()),
-            "counts": pa.array([*none, *(counts[a:b].tobytes() for a, b in spans)], pa.binary()),
+            "share": present,
+            "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+            "counts": pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary()),
         }
     )
 
@@ -154,30 +151,29 @@ def frequent_marks(texts: DataFrame, least: int, shares: int) -> Marks:
                 yield dealt_summaries(*np.unique(dealt, return_counts=True))
 
     def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Of each share, all masses come first.
-        share, mass, summary = None, 0, None
+        share, parts = None, []
         for batch in batches:
             for row in batch.to_pylist():
-                if row["share"] != share:
-                    if summary:
-                        yield _marked(share, summary, least)
-                    share, mass, summary = row["share"], 0, None
-                if row["keys"] is None:
-                    mass += row["mass"]
-                else:
-                    summary = summary or Summary(SPARE * mass // least + 1)
-                    summary.merge(np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["counts"], np.uint32))
-        if summary:
-            yield _marked(share, summary, least)
-
-    summaries = texts.mapInArrow(summarise, "share long, mass long, keys binary, counts binary")
-    # A task holds the summaries of a share or a few, whatever the size of the corpus.
-    by_share = summaries.repartition(shares, "share").sortWithinPartitions("share", F.desc_nulls_last("mass"))
+                if parts and row["share"] != share:
+                    yield _marked(share, parts, least)
+                    parts = []
+                share = row["share"]
+                parts.append((np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["counts"], np.uint32)))
+        if parts:
+            yield _marked(share, parts, least)
+
+    summaries = texts.mapInArrow(summarise, "share long, keys binary, counts binary")
+    # A task holds the counters of one share at a time, whose mass does not depend on the size of the corpus.
+    by_share = summaries.repartition(shares, "share").sortWithinPartitions("share")
     bits = by_share.mapInArrow(survivors, "bit long")
     return gather_marks(bits)
 
 
-def _marked(share: int, summary: Summary, least: int) -> pa.RecordBatch:
+def _marked(share: int, parts: list[tuple[np.ndarray, np.ndarray]], least: int) -> pa.RecordBatch:
+    mass = sum(int(counts.sum()) for _, counts in parts)
+    summary = Summary(SPARE * mass // least + 1)
+    for keys, counts in parts:
+        summary.merge(keys, counts)
     bits = np.unique(mark(share, summary.may_reach(least)))
     return pa.RecordBatch.from_arrays([pa.array(bits)], ["bit"])
 
