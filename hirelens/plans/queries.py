@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import (
     approx,
+    breakdown,
+    certainty,
     cleaning,
     dynamics,
     forecast,
@@ -26,7 +28,7 @@ from hirelens.operators import (
     workload,
 )
 from hirelens.plans import jobs
-from hirelens.sources.sinks import CatalogTarget
+from hirelens.sources.sinks import CatalogTarget, write_parquet
 from hirelens.sources.workspace import new_run_dir
 from hirelens.sources import schemas
 from hirelens.sources.readers import read_raw_tables, read_table, table_path
@@ -535,6 +537,36 @@ def tth_rank_test(spark: SparkSession, source_dir: str) -> DataFrame:
     return dynamics.tth_rank_test(funnel.hire_durations(t.candidates, t.offers))
 
 
+def median_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median days to hire per department, and how sure it is."""
+    t = Tables(spark, source_dir)
+    candidates = cleaning.standardise_channels(cleaning.dedup_candidates(t.raw("candidates")))
+    return certainty.median_intervals(funnel.hire_durations(candidates, t.offers))
+
+
+def acceptance_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What level, department and channel each change about offer acceptance."""
+    t = Tables(spark, source_dir)
+    return certainty.acceptance_factors(cleaning.standardise_channels(cleaning.dedup_candidates(t.raw("candidates"))), t.offers)
+
+
+def funnel_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every subtotal of candidates, passes and stage delay for dashboards."""
+    t = Tables(spark, source_dir)
+    return breakdown.funnel_subtotals(
+        t.event_steps_with("recruiter_id", "outcome"),
+        cleaning.dedup_candidates(t.raw("candidates")),
+        sample_from=t.raw("pipeline_events"),
+    )
+
+
+def reach_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a summary of each day's candidates, then read the last 7, 30 and 90 days from them."""
+    path = new_run_dir(spark, "daily_reach")
+    write_parquet(breakdown.daily_reach(Tables(spark, source_dir).raw("pipeline_events")), path)
+    return breakdown.reach_by_period(spark.read.parquet(path))
+
+
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Past forecasts of monthly hires against what came; errors per method are stored beside them."""
     return jobs.forecast_backtest(monthly_hiring_series(spark, source_dir), new_run_dir(spark, "backtest"))

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from hirelens.operators import (
+    breakdown,
     cleaning,
     dynamics,
     forecast,
@@ -117,6 +118,7 @@ CASES.update(
         "time_to_hire_survival": (queries.time_to_hire_survival, dynamics.TIME_TO_HIRE_SURVIVAL_SQL),
         "load_and_delay": (queries.load_and_delay, dynamics.LOAD_AND_DELAY_SQL),
         "forecast_backtest": (queries.forecast_backtest, forecast.FORECAST_BACKTEST_SQL),
+        "funnel_subtotals": (queries.funnel_subtotals, breakdown.FUNNEL_SUBTOTALS_SQL),
         "role_fill_status": (queries.role_fill_status, headcount.ROLE_FILL_STATUS_SQL),
         "headcount_plan_job": (queries.headcount_plan_job, headcount.HEADCOUNT_PLAN_SQL),
         "stage_reason_mix": (queries.stage_reason_mix, insights.STAGE_REASON_MIX_SQL),
