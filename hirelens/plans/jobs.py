@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelens.functions.expressions import days_between
 from hirelens.operators import cleaning, forecast, funnel, headcount, quality, stats
 from hirelens.operators.cleaning import CLEAN_CANDIDATES_SQL, CLEAN_STAGE_EVENTS_SQL
+from hirelens.operators.sequences import with_neighbours
 from hirelens.sources import schemas
+from hirelens.sources.batched_table import IDS_PER_BUCKET, BatchedTable
 from hirelens.sources.readers import (
     conform_schema,
     read_csv_text,
@@ -273,37 +276,69 @@ def valid_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     )
 
 
-def merge_candidate_batch(
-    spark: SparkSession, state: DataFrame | None, batch: DataFrame, version_dir: str
+def merge_candidate_batches(
+    spark: SparkSession, batches: list[DataFrame], state_root: str, ids_per_bucket: int = IDS_PER_BUCKET
 ) -> DataFrame:
-    """Upsert a batch of raw candidate rows into the kept rows and write a new version.
+    """Upsert batches of raw candidate rows into the table under ``state_root``; the clean table after the last.
 
-    The state holds each candidate's winning raw row, so later batches are
+    The table holds each candidate's winning raw row, so later batches are
     compared under the same rule as one deduplication over all rows: the
     result is independent of how rows are split into batches and of their
-    order, and merging a batch twice changes nothing. Returns the new state
-    read back from ``version_dir``.
+    order, and merging a batch twice changes nothing. A later call goes on
+    with the table that it finds.
     """
-    rows = conform_schema(batch, "candidates")
-    combined = rows if state is None else state.unionByName(rows)
-    write_parquet(cleaning.dedup_candidates(combined), version_dir)
-    return read_parquet_table(spark, version_dir, "candidates")
+    table = BatchedTable(spark, state_root, schemas.CANDIDATES, "candidate_id", ids_per_bucket)
+    for batch in batches:
+        table.merge(conform_schema(batch, "candidates"), cleaning.dedup_candidates)
+    return cleaning.standardise_channels(table.read())
 
 
-def merge_candidate_batches(
-    spark: SparkSession, batches: list[DataFrame], state_root: str
+def keep_stage_gaps(
+    spark: SparkSession, batches: list[DataFrame], state_root: str, ids_per_bucket: int = IDS_PER_BUCKET
 ) -> DataFrame:
-    """Merge batches in order, one written version per batch; the clean table of the last."""
-    state = None
-    for i, batch in enumerate(batches, 1):
-        state = merge_candidate_batch(spark, state, batch, os.path.join(state_root, f"v-{i:06d}"))
-    if state is None:
-        return spark.createDataFrame([], schemas.CANDIDATES)
-    return cleaning.standardise_channels(state)
+    """Merge batches of stage events into the table of days between events under ``state_root``, and return it.
+
+    Each event has its candidate's next one, by date and then id, and the days until it. An event
+    that arrives late corrects the row before it, since all events of its candidate are linked
+    anew. Batches may overlap, repeat and come in any order; events without a candidate are left out.
+    """
+    table = BatchedTable(spark, state_root, STAGE_GAPS, "candidate_id", ids_per_bucket)
+    for batch in batches:
+        known = batch.where(F.col("candidate_id").isNotNull()).select(STAGE_GAPS.names[:5])
+        blank = {field.name: F.lit(None).cast(field.dataType) for field in STAGE_GAPS.fields[5:]}
+        table.merge(known.withColumns(blank), _linked_events)
+    return table.read()
+
+
+STAGE_GAPS = (
+    T.StructType()
+    .add("event_id", "long")
+    .add("candidate_id", "long")
+    .add("stage_name", "string")
+    .add("recruiter_id", "long")
+    .add("event_date", "date")
+    .add("next_event_id", "long")
+    .add("next_event_date", "date")
+    .add("days_in_stage", "integer")
+)
+
+
+def _linked_events(events: DataFrame) -> DataFrame:
+    each = events.select(STAGE_GAPS.names[:5]).distinct()
+    linked = with_neighbours(each, "candidate_id", ["event_date", "event_id"], ["event_id", "event_date"])
+    return linked.withColumn("days_in_stage", days_between("next_event_date", "event_date"))
 
 
 # Reference SQL (DuckDB) over the raw tables for the jobs' returned rows.
 
+STAGE_GAPS_SQL = f"""
+SELECT event_id, candidate_id, stage_name, recruiter_id, event_date,
+       lead(event_id) OVER following AS next_event_id, lead(event_date) OVER following AS next_event_date,
+       (lead(event_date) OVER following - event_date)::INTEGER AS days_in_stage
+FROM ({CLEAN_STAGE_EVENTS_SQL}) WHERE candidate_id IS NOT NULL
+WINDOW following AS (PARTITION BY candidate_id ORDER BY event_date, event_id)
+"""
+
 INGEST_RAW_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows_read, count(*)::BIGINT AS rows_written, "
     f"0::BIGINT AS cast_failures FROM {t}"
