@@ -9,6 +9,7 @@ first, and the vectors in the leaves it reaches are ranked exactly.
 from __future__ import annotations
 
 import heapq
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +23,10 @@ from hirelens.llm.stored import saved
 SAMPLE = 50_000
 TREES = 12
 #: Vectors of the whole table in a leaf, as far as the sample can split that finely.
-LEAF_ROWS = 800
-#: A query searches so many leaves, and besides them one in so many of all leaves in the forest.
-LEAST_LEAVES = 100
-ONE_LEAF_IN = 20
+LEAF_ROWS = 400
+#: Share of the exactly nearest that a search is to find, measured on so many sampled queries.
+FOUND = 0.93
+TRIALS = 500
 BLOCK_ROWS = 4096
 
 
@@ -76,11 +77,6 @@ class Tree:
         return -at - 1
 
 
-def leaves_to_search(forest: list[Tree]) -> int:
-    """How many leaves a query searches: more in a larger forest, so that recall holds as a table grows."""
-    return LEAST_LEAVES + sum(len(tree.normals) + 1 for tree in forest) // ONE_LEAF_IN
-
-
 def search_leaves(forest: list[Tree], query: np.ndarray, leaves: int) -> list[tuple[int, int]]:
     """The (tree, leaf) pairs that one query reaches first, over all trees together.
 
@@ -101,6 +97,35 @@ def search_leaves(forest: list[Tree], query: np.ndarray, leaves: int) -> list[tu
     return found
 
 
+def leaves_to_search(forest: list[Tree], sample: np.ndarray, norm: float, near: int, share: float) -> int:
+    """How many leaves a query must search to find this share of the vectors nearest to it.
+
+    Members of the sample ask for their nearest others, which are known from comparing
+    them all. Where vectors form clusters a few leaves are enough; where they have no order, most are needed.
+    """
+    total = sum(len(tree.normals) + 1 for tree in forest)
+    near = min(near, len(sample) - 1)
+    if near < 1:
+        return total
+    points = _lengthened(sample, norm)
+    homes = np.stack([tree.leaf_of(points) for tree in forest], axis=1)
+    asking = sample[:TRIALS]
+    scores = asking @ sample.T
+    np.fill_diagonal(scores, -np.inf)
+    nearest_to = np.argpartition(-scores, near - 1)[:, :near]
+    searched = 16
+    while searched < total:
+        reached_at = []
+        for query, others in zip(_directions(asking, norm), nearest_to, strict=True):
+            order = {leaf: place for place, leaf in enumerate(search_leaves(forest, query, searched), 1)}
+            reached_at += [min(order.get(leaf, np.inf) for leaf in enumerate(home)) for home in homes[others].tolist()]
+        needed = np.quantile(reached_at, share, method="higher")
+        if needed <= searched:
+            return int(needed)
+        searched *= 2
+    return total
+
+
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Columns id and vector, without vectors that are null, zero or not finite throughout."""
     vector = F.col(vector_column)
@@ -112,20 +137,25 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     )
 
 
-def _grow_forest(classes: DataFrame, rows: int, seed: int) -> tuple[list[Tree], float]:
-    """Trees over a sample of vectors, lengthened by one coordinate to a common norm.
-
-    With equal norms the nearest vectors are those of the largest inner product.
-    """
+def _sample(classes: DataFrame, seed: int) -> tuple[np.ndarray, float]:
+    """SAMPLE vectors in random order, and the length of the longest of all."""
     longest = classes.agg(F.sqrt(F.max("square"))).first()[0] or 1.0
     drawn = classes.orderBy(F.xxhash64(F.lit(seed), "vector"), "vector").limit(SAMPLE)
-    sample = np.array([row.vector for row in drawn.select("vector").toLocalIterator()])
+    return np.array([row.vector for row in drawn.select("vector").toLocalIterator()]), longest
+
+
+def grow_forest(sample: np.ndarray, norm: float, rows: int, seed: int) -> list[Tree]:
+    """Trees for a table of so many rows over a sample of its vectors.
+
+    The vectors are lengthened by one coordinate to a common norm, so that the
+    nearest are those of the largest inner product.
+    """
     if not len(sample):
-        return [], longest
+        return []
     leaf = max(8, LEAF_ROWS * len(sample) // max(rows, len(sample)))
     random = np.random.default_rng(seed)
-    points = _lengthened(sample, longest)
-    return [Tree.grow(points, leaf, random) for _ in range(TREES)], longest
+    points = _lengthened(sample, norm)
+    return [Tree.grow(points, leaf, random) for _ in range(TREES)]
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -137,6 +167,13 @@ def _lengthened(vectors: np.ndarray, norm: float) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(rest)])
 
 
+def _directions(queries: np.ndarray, norm: float) -> np.ndarray:
+    """Queries at the common norm: their direction decides their side, and their nearest stay the same."""
+    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
+    scaled *= norm / np.linalg.norm(scaled, axis=1, keepdims=True)
+    return np.column_stack([scaled, np.zeros(len(queries))])
+
+
 def nearest(
     vectors: DataFrame,
     id_column: str,
@@ -144,6 +181,7 @@ def nearest(
     is_query: Column,
     count: int = 20,
     seed: int = 0,
+    found: float = FOUND,
 ) -> DataFrame:
     """The nearest other vectors of each query, by the largest inner product in double precision.
 
@@ -152,6 +190,7 @@ def nearest(
     query's own. Vectors that are null, zero or hold null or non-finite numbers
     take no part. All vectors must have one length. Equal vectors are searched
     as one and keep their count + 1 smallest ids, which is all a result can show.
+    The search finds about the share found of the nearest; with 1 it compares each query with every row.
     """
     rows = usable(vectors, id_column, vector_column)
     order = Window.partitionBy("vector").orderBy("id")
@@ -171,9 +210,15 @@ def nearest(
         usable(vectors.where(is_query), id_column, vector_column).distinct(), "queries"
     )
     total = classes.count()
-    forest, norm = _grow_forest(classes, total, seed)
+    sample, norm = _sample(classes, seed)
+    forest = grow_forest(sample, norm, total, seed)
+    # The sample's nearest stand for as many of the whole table's as it is smaller.
+    near = math.ceil(count * len(sample) / max(total, 1))
+    searched = leaves_to_search(forest, sample, norm, near, found) if found < 1 else total
+    if forest and searched > len(forest[0].normals):
+        # All leaves of one tree hold every vector once, and cost no more than so many leaves of several.
+        forest = forest[:1]
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
-    searched = leaves_to_search(forest)
 
     @F.pandas_udf("array<long>")
     def leaves_of(batch: pd.Series) -> pd.Series:
@@ -183,11 +228,7 @@ def nearest(
 
     @F.pandas_udf("array<long>")
     def leaves_for(batch: pd.Series) -> pd.Series:
-        # At the common norm a query's direction decides its side, and its nearest stay the same.
-        directions = _matrix(batch)
-        directions /= np.abs(directions).max(axis=1, keepdims=True)
-        directions *= norm / np.linalg.norm(directions, axis=1, keepdims=True)
-        queries = np.column_stack([directions, np.zeros(len(batch))])
+        queries = _directions(_matrix(batch), norm)
         reached = [search_leaves(shared.value, query, searched) for query in queries]
         return pd.Series([[leaf * TREES + tree for tree, leaf in some] for some in reached])
 
@@ -235,12 +276,12 @@ def nearest(
             )
         return pd.concat(out)
 
-    found = (
+    ranked = (
         asked.groupBy("leaf", "block")
         .cogroup(dealt.groupBy("leaf", "block"))
         .applyInPandas(rank, "query long, class long, score double")
     )
-    return _best(found, classes, asking, count)
+    return _best(ranked, classes, asking, count)
 
 
 def _best(found: DataFrame, classes: DataFrame, asking: DataFrame, count: int) -> DataFrame:
