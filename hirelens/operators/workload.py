@@ -72,6 +72,57 @@ def stalled_candidates(
     )
 
 
+def stall_alerts(
+    events: DataFrame,
+    until: dt.datetime,
+    since: dt.datetime | None = None,
+    sla_days: int = SLA_DAYS,
+) -> DataFrame:
+    """Alerts that fell due from ``since`` to ``until``: nobody moved the candidate on in time.
+
+    Takes each event once, with all that were loaded up to ``until``. An event
+    falls due when the day after its last allowed one begins, or when it is
+    loaded if that is later. It raises an alert unless it ended the path or a later event of the
+    candidate was loaded by then. Events without a candidate raise none.
+    """
+    steps = events.where(F.col("candidate_id").isNotNull())
+    limit = F.date_add("event_date", sla_days + 1).cast("timestamp_ntz")
+    raised_at = F.greatest(limit, "loaded_at")
+    due = steps.where((raised_at <= F.lit(until)) & still_waiting())
+    if since is not None:
+        due = due.where(raised_at >= F.lit(since))
+        # Only events from the first due day on can be later ones, so older files are passed over.
+        first_day = due.agg(F.min("event_date")).first()[0]
+        steps = steps.where(F.col("event_date") >= F.lit(first_day))
+        steps = steps.join(due.select("candidate_id").distinct(), "candidate_id", "left_semi")
+    # The first load of any later event: over later days from one row a day, then within the day.
+    later_days = Window.partitionBy("candidate_id").orderBy(F.desc("event_date"))
+    later_events = Window.partitionBy("candidate_id", "event_date").orderBy(F.desc("event_id"))
+    before = (Window.unboundedPreceding, -1)
+    days = (
+        steps.groupBy("candidate_id", "event_date")
+        .agg(F.min("loaded_at").alias("loaded"))
+        .select(
+            "candidate_id", "event_date", F.min("loaded").over(later_days.rowsBetween(*before)).alias("later_day")
+        )
+    )
+    moved = steps.withColumn("same_day", F.min("loaded_at").over(later_events.rowsBetween(*before))).join(
+        days, ["candidate_id", "event_date"]
+    )
+    in_time = F.coalesce(F.least("same_day", "later_day") <= raised_at, F.lit(False))
+    alerts = moved.where((raised_at <= F.lit(until)) & still_waiting() & ~in_time)
+    if since is not None:
+        alerts = alerts.where(raised_at >= F.lit(since))
+    return alerts.select(
+        "event_id",
+        "candidate_id",
+        "stage_name",
+        "recruiter_id",
+        F.col("event_date").alias("waiting_since"),
+        raised_at.alias("raised_at"),
+    )
+
+
 def daily_stage_backlog(
     events: DataFrame, sla_days: int = SLA_DAYS, sample_from: DataFrame | None = None
 ) -> DataFrame:
@@ -182,6 +233,18 @@ SELECT *, (DATE '2024-06-30' - waiting_since)::INTEGER AS days_waiting,
 FROM w WHERE DATE '2024-06-30' - waiting_since > 3
 """
 
+STALL_ALERTS_SQL = f"""
+WITH e AS (SELECT DISTINCT event_id, candidate_id, stage_name, recruiter_id, event_date, outcome, loaded_at,
+                  greatest(event_date + INTERVAL 6 DAY, loaded_at) AS raised_at
+           FROM pipeline_events WHERE candidate_id IS NOT NULL)
+SELECT event_id, candidate_id, stage_name, recruiter_id, event_date AS waiting_since, raised_at
+FROM e WHERE raised_at <= (SELECT max(loaded_at) FROM pipeline_events) AND NOT {ENDED_SQL}
+  AND NOT EXISTS (SELECT 1 FROM e later
+                  WHERE later.candidate_id = e.candidate_id AND later.loaded_at <= e.raised_at
+                    AND (later.event_date > e.event_date
+                         OR (later.event_date = e.event_date AND later.event_id > e.event_id)))
+"""
+
 DAILY_STAGE_BACKLOG_SQL = f"""{CLEAN_LAYER_CTE},
 e AS (SELECT *, lead(event_date) OVER (PARTITION BY candidate_id ORDER BY event_date, event_id) AS next_date
       FROM clean_events WHERE candidate_id IS NOT NULL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -29,7 +30,8 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, dt.datetime):
+        v = pd.Timestamp(v)
         return v.date() if v == v.normalize() else v.to_pydatetime()
     return v
 

@@ -7,9 +7,13 @@ import datetime as dt
 import os
 from collections import Counter
 
-from hirelens.operators import funnel
+from pyspark.sql import functions as F
+
+from hirelens.operators import funnel, workload
 from hirelens.sources import schemas
+from hirelens.sources.readers import read_table
 from hirelens.streaming import feeds
+from tests.compare import assert_matches
 
 D = dt.date
 
@@ -81,6 +85,37 @@ def test_daily_activity_discards_late_and_counts_copies_once(spark, scratch_dir)
     }
 
 
+def test_alerts_name_who_waited_too_long(spark, scratch_dir):
+    """Made-up feed: due times tie with the clock at the end of a batch and are settled by the next."""
+    due = dt.datetime(2024, 1, 7)
+
+    def event(number, candidate, day, loaded, outcome="pass"):
+        return (number, candidate, "Phone Screen", day, 1, outcome, None, loaded)
+
+    early = dt.datetime(2024, 1, 1, 9)
+    waves = [
+        [event(1, 1, D(2024, 1, 1), early), event(2, 2, D(2024, 1, 1), early), event(3, 3, D(2024, 1, 1), early, "fail")],
+        [event(4, None, D(2024, 1, 6), due), event(5, None, D(2024, 1, 6), due)],
+        [event(6, 2, D(2024, 1, 6), due), event(1, 1, D(2024, 1, 1), early)],
+        [event(7, 1, D(2024, 1, 8), dt.datetime(2024, 1, 8, 9)), event(8, 4, D(2023, 12, 1), dt.datetime(2024, 1, 8, 9))],
+        [event(9, 4, D(2023, 11, 1), dt.datetime(2024, 1, 8, 10))],
+    ]
+    seen = []
+    for number, rows in enumerate(waves):
+        landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+        _land(spark, rows, os.path.join(landing, f"w{number}"))
+        feeds.start_stall_alerts(spark, landing, work, os.path.join(scratch_dir, "ckpt"), 1).awaitTermination()
+        seen.append(sorted((r.event_id, r.raised_at) for r in feeds.read_stall_alerts(spark, work).collect()))
+    late = (8, dt.datetime(2024, 1, 8, 9))
+    assert seen == [[], [(1, due), (2, due)], [(1, due)], [(1, due), late], [(1, due), late]]
+
+
+def test_alerts_of_a_whole_table_match_reference_sql(spark, sf001):
+    events = read_table(spark, sf001, "pipeline_events").distinct()
+    clock = events.agg(F.max("loaded_at")).first()[0]
+    assert_matches(workload.stall_alerts(events, clock), workload.STALL_ALERTS_SQL, sf001)
+
+
 def test_acceptance_monitor_equals_batch_report(spark, scratch_dir):
     offers = [
         (i, i, D(2024, 1 + i % 3, 1 + i % 20), D(2024, 1 + i % 3, 1 + i % 20), [True, False, None][i % 3], None, None)
