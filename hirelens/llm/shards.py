@@ -85,13 +85,23 @@ def rebalance(slot_map: DataFrame, slot_bytes: DataFrame, shards: int) -> DataFr
     )
 
 
-def deal(docs: DataFrame, id_column: str, text_column: str, shards: int) -> DataFrame:
+def deal(
+    docs: DataFrame,
+    id_column: str,
+    text_column: str,
+    shards: int,
+    slot_map: DataFrame | None = None,
+    map_path: str | None = None,
+) -> DataFrame:
     """One row per document with its shard, the shards' sizes nearly equal.
 
     Columns: the id, size (UTF-8 bytes of the text and 8 more), text_crc32,
     shard, slot (the record's place in its shard, without gaps from 0),
     virtual_slot and map_version. A null text has no bytes. Repeated rows get
     places of their own. The places are counted slot by slot, never over a whole shard.
+
+    slot_map is the map of an earlier run, whose records then stay where they are but
+    for the slots that must move. The map's next version is written to map_path, a new folder.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     records = saved(
@@ -106,9 +116,10 @@ def deal(docs: DataFrame, id_column: str, text_column: str, shards: int) -> Data
         F.sum("size").alias("bytes"), F.count("*").alias("records")
     )
     slots = saved(slots, "slots")
-    new_map = saved(
-        rebalance(first_map(docs.sparkSession, shards), slots.drop("records"), shards), "slot_map"
-    )
+    old_map = first_map(docs.sparkSession, shards) if slot_map is None else slot_map
+    new_map = saved(rebalance(old_map, slots.drop("records"), shards), "slot_map")
+    if map_path:
+        new_map.write.parquet(map_path)
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     owners = saved(
         slots.join(new_map, "virtual_slot").select(

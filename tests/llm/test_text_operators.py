@@ -15,7 +15,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from hirelens.llm import bpe, byte_model, exact_dedup, grading, mixing, shards, simhash
+from hirelens.llm import bpe, byte_model, exact_dedup, grading, mixing, shards, simhash, stored_copies
 from hirelens.llm.components import components
 from hirelens.llm.fuse_filter import FuseFilter
 from tests.llm.conftest import TEXTS
@@ -80,6 +80,30 @@ def test_equal_digests_of_different_texts_stay_apart(spark):
     assert exact_dedup._same_bytes(digests, ours, known, texts).count() == 0
 
 
+def test_new_documents_are_checked_against_stored_snapshots(spark, scratch_dir):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "doc_id long, text string")
+
+    monday, tuesday = f"{scratch_dir}/monday", f"{scratch_dir}/tuesday"
+    stored_copies.store(batch((1, "a b"), (2, "ab"), (3, None), (4, "only monday")), "doc_id", "text", monday)
+    stored_copies.store(batch((1, "new"), (5, "a  b")), "doc_id", "text", tuesday)
+    today = batch((1, "AB"), (2, "a\tb"), (6, "ne w"), (7, " "), (8, "fresh"), (9, "fre sh"), (None, "fresh"))
+    got = stored_copies.check(today, "doc_id", "text", [monday, tuesday])
+    assert {row.doc_id: (row.keep_id, row.known_in, row.kept) for row in got.collect()} == {
+        1: (1, None, True),
+        2: (1, monday, False),
+        6: (1, tuesday, False),
+        7: (3, monday, False),
+        8: (9, None, False),
+        9: (9, None, True),
+        None: (9, None, False),
+    }
+    assert stored_copies.check(today, "doc_id", "text", []).where("kept").count() == 5
+    empty = f"{scratch_dir}/empty"
+    stored_copies.store(today.limit(0), "doc_id", "text", empty)
+    assert stored_copies.check(today, "doc_id", "text", [empty]).where("kept").count() == 5
+
+
 def test_near_groups_equal_all_pairs(documents):
     got = {row.doc_id: row for row in simhash.near_groups(documents, "doc_id", "text", 4, 4).collect()}
     prints = {}
@@ -168,6 +192,22 @@ def test_shards_are_even_and_without_gaps(spark):
     assert shards.deal(docs.limit(0), "doc_id", "text", 3).count() == 0
 
 
+def test_a_later_run_keeps_records_in_their_shards(spark, scratch_dir):
+    def shard_of(rows, **maps):
+        docs = spark.range(rows).selectExpr("id AS doc_id", "repeat('x', int(id % 90)) AS text")
+        dealt = shards.deal(docs, "doc_id", "text", 8, **maps).collect()
+        return {row.doc_id: row.shard for row in dealt}, {row.map_version for row in dealt}
+
+    first, versions = shard_of(20_000, map_path=f"{scratch_dir}/1")
+    assert versions == {1}
+    stored = spark.read.parquet(f"{scratch_dir}/1")
+    later, versions = shard_of(21_000, slot_map=stored, map_path=f"{scratch_dir}/2")
+    assert versions == {2} and len(later) == 21_000
+    assert sum(later[i] != shard for i, shard in first.items()) < 0.03 * len(first)
+    sizes = Counter(later.values())
+    assert max(sizes.values()) < 1.1 * min(sizes.values())
+
+
 def test_a_new_shard_takes_slots_and_no_other_shard_does(spark):
     sizes = spark.range(shards.SLOTS).selectExpr("int(id) AS virtual_slot", "100 + id % 50 AS bytes")
     old = shards.rebalance(shards.first_map(spark, 5), sizes, 5)
