@@ -110,9 +110,11 @@ def leaves_to_search(forest: list[Tree], sample: np.ndarray, norm: float, near:
     points = _lengthened(sample, norm)
     homes = np.stack([tree.leaf_of(points) for tree in forest], axis=1)
     asking = sample[:TRIALS]
-    scores = asking @ sample.T
-    np.fill_diagonal(scores, -np.inf)
-    nearest_to = np.argpartition(-scores, near - 1)[:, :near]
+    nearest_to = []
+    for place, query in enumerate(asking):
+        scores = sample @ query
+        scores[place] = -np.inf
+        nearest_to.append(np.argpartition(scores, -near)[-near:])
     searched = 16
     while searched < total:
         reached_at = []
