@@ -130,3 +130,13 @@ def test_acceptance_monitor_equals_batch_report(spark, scratch_dir):
     got = feeds.latest_result(spark, result)
     want = funnel.monthly_acceptance(spark.createDataFrame(offers, schemas.OFFERS))
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_daily_activity_takes_an_arrival_of_several_files_as_one_batch(spark, scratch_dir):
+    landing, result = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "result")
+    rows = [event for batch in WAVE_1 + WAVE_2 for event in batch]
+    spark.createDataFrame(rows, schemas.PIPELINE_EVENTS).repartition(3).write.parquet(landing)
+    feeds.start_daily_stage_activity(spark, landing, result, os.path.join(scratch_dir, "ckpt")).awaitTermination()
+    assert os.listdir(result) == ["batch=0"]
+    got = {(r.event_date.day, r.stage_name): r.events for r in feeds.latest_result(spark, result).collect()}
+    assert got == {(1, "Phone Screen"): 2, (2, "Phone Screen"): 1, (21, "Final Round"): 1}
