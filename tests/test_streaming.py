@@ -140,3 +140,18 @@ def test_daily_activity_takes_an_arrival_of_several_files_as_one_batch(spark, sc
     assert os.listdir(result) == ["batch=0"]
     got = {(r.event_date.day, r.stage_name): r.events for r in feeds.latest_result(spark, result).collect()}
     assert got == {(1, "Phone Screen"): 2, (2, "Phone Screen"): 1, (21, "Final Round"): 1}
+
+
+def test_alerts_do_not_depend_on_the_order_of_files_within_an_arrival(spark, scratch_dir):
+    landing, work = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "work")
+    # Made-up feed: candidate 101 moves on in time, candidate 102 a day too late.
+    rows = [_event(n, D(2024, 1, 1), dt.datetime(2024, 1, 1, 9)) for n in (1, 2)]
+    for number, candidate, day in ((3, 101, 6), (4, 102, 8)):
+        moved = list(_event(number, D(2024, 1, day), dt.datetime(2024, 1, day, 9)))
+        moved[1] = candidate
+        rows.append(tuple(moved))
+    for number, row in enumerate(reversed(rows)):
+        _land(spark, [row], os.path.join(landing, f"part-{number}"))
+    feeds.start_stall_alerts(spark, landing, work, os.path.join(scratch_dir, "ckpt")).awaitTermination()
+    alerts = feeds.read_stall_alerts(spark, work).collect()
+    assert [(alert.event_id, alert.raised_at) for alert in alerts] == [(2, dt.datetime(2024, 1, 7))]
