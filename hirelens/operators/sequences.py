@@ -7,7 +7,8 @@ when one key holds a large share of the rows. ``with_neighbours`` therefore:
 1. finds the hot keys from a sample of about ``HOT_SAMPLES / hot_rows`` of
    the rows, counted per key: a key of ``hot_rows`` rows shows up about
    ``HOT_SAMPLES`` times. At most ``2 * total / hot_rows`` keys pass; the
-   planner broadcasts them while they are few. Both paths below are exact, so a key the
+   planner broadcasts them while they are few. Without any, one plain window per key is
+   all there is to do. Both paths are exact, so a key the
    sample misses is still right, only not split;
 2. runs one window over all rows, partitioned by (key, chunk): the chunk is
    NULL for ordinary keys, so each stays whole, and the first order value
@@ -23,6 +24,8 @@ Everything stays in the JVM; no group is ever collected into one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,38 @@ HOT_ROWS = 1_000_000
 # Expected sampled rows of a group of exactly HOT_ROWS rows; a key is treated
 # as hot when its sampled rows exceed half of this.
 HOT_SAMPLES = 100
+# Rows that one task sorts or keeps apart at a time, however long the table is.
+ROWS_PER_TASK = 500_000
+
+
+def _sampled_sizes(source: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, float]:
+    """Sampled rows per key (column ``_seen``), and the share of the rows that was sampled."""
+    fraction = min(1.0, HOT_SAMPLES / float(hot_rows))
+    sampled = source.select(key).where(F.col(key).isNotNull()).sample(False, fraction, seed=11)
+    return sampled.groupBy(key).agg(F.count("*").alias("_seen")), fraction
+
+
+def distinct_by(
+    df: DataFrame,
+    key: str,
+    hot_rows: int = HOT_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
+    ranges: bool = False,
+) -> DataFrame:
+    """Each row with a key once, the rows of a key together, in tasks of about ``rows_per_task`` rows.
+
+    Windows, groups and joins by the key then need no further shuffle, and a task's memory does
+    not grow with the table. With ``ranges``, a task holds neighbouring keys. Where a key is hot,
+    rows are spread by all their columns instead.
+    """
+    known = df.where(F.col(key).isNotNull())
+    sizes, fraction = _sampled_sizes(known, key, hot_rows)
+    seen, largest = sizes.agg(F.sum("_seen"), F.max("_seen")).first()
+    if (largest or 0) > fraction * hot_rows / 2:
+        return known.distinct()
+    tasks = max(math.ceil((seen or 0) / fraction / rows_per_task), df.sparkSession.sparkContext.defaultParallelism)
+    deal = known.repartitionByRange if ranges else known.repartition
+    return deal(tasks, key).distinct()
 
 
 def _neighbour_cols(carry: list[str], w: Window) -> list:
@@ -58,13 +93,15 @@ def with_neighbours(
     raw rows before deduplication, which is cheaper to read.
     """
     cols = df.columns
-    fraction = min(1.0, HOT_SAMPLES / float(hot_rows))
-    source = df if sample_from is None else sample_from.select(key)
-    sampled = source.where(F.col(key).isNotNull()).sample(False, fraction, seed=11)
-    sizes = sampled.groupBy(key).agg(F.count("*").alias("_seen"))
+    sizes, fraction = _sampled_sizes(df if sample_from is None else sample_from, key, hot_rows)
     hot = sizes.where(F.col("_seen") > fraction * hot_rows / 2).select(
         key, F.lit(True).alias("_hot")
     )
+    if hot.isEmpty():
+        together = Window.partitionBy(key).orderBy(*order)
+        beside = df.select(*cols, *_neighbour_cols(carry, together))
+        names = [f"{side}_{c}" for side in ("prev", "next") for c in carry]
+        return beside.select(*cols, *[F.when(F.col(key).isNotNull(), F.col(n)).alias(n) for n in names])
     tagged = df.join(hot, key, "left")
     # Cold keys keep one window partition per key (chunk NULL); hot keys get
     # one per key and first order value.

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from hirelens.functions.expressions import days_between
 from hirelens.operators import cleaning, forecast, funnel, headcount, quality, stats
 from hirelens.operators.cleaning import CLEAN_CANDIDATES_SQL, CLEAN_STAGE_EVENTS_SQL
-from hirelens.operators.sequences import with_neighbours
+from hirelens.operators.sequences import distinct_by, with_neighbours
 from hirelens.sources import schemas
 from hirelens.sources.batched_table import IDS_PER_BUCKET, BatchedTable
 from hirelens.sources.readers import (
@@ -324,8 +324,10 @@ STAGE_GAPS = (
 
 
 def _linked_events(events: DataFrame) -> DataFrame:
-    each = events.select(STAGE_GAPS.names[:5]).distinct()
-    linked = with_neighbours(each, "candidate_id", ["event_date", "event_id"], ["event_id", "event_date"])
+    each = distinct_by(events.select(STAGE_GAPS.names[:5]), "candidate_id", ranges=True)
+    linked = with_neighbours(
+        each, "candidate_id", ["event_date", "event_id"], ["event_id", "event_date"], sample_from=events
+    )
     return linked.withColumn("days_in_stage", days_between("next_event_date", "event_date"))
 
 

@@ -21,6 +21,10 @@ PLACE = T.StructType([T.StructField("_version", T.StringType()), T.StructField("
 NEWEST = T.StructType([*PLACE.fields, T.StructField("step", T.LongType())])
 
 
+def _place() -> Column:
+    return F.concat_ws("/", "_version", F.col("_bucket").cast("string"))
+
+
 class BatchedTable:
     """The table under a folder; rows without an id have a bucket of their own.
 
@@ -45,13 +49,20 @@ class BatchedTable:
     def _steps(self) -> DataFrame:
         return self.spark.read.schema(NEWEST).parquet(self.newest_dir)
 
-    def _current(self) -> DataFrame:
-        newest = self._steps().groupBy("_bucket").agg(F.max_by("_version", "step").alias("_version"))
-        return self.spark.read.schema(self._stored()).parquet(self.rows_dir).join(newest, ["_version", "_bucket"])
+    def _current(self, touched: DataFrame | None = None) -> DataFrame:
+        """The newest rows of all buckets, or of the touched ones; no other files are read.
+
+        Only the names of the buckets' versions pass through the driver.
+        """
+        steps = self._steps() if touched is None else self._steps().join(touched, "_bucket", "left_semi")
+        newest = steps.groupBy("_bucket").agg(F.max_by("_version", "step").alias("_version")).select(_place())
+        places = [row[0] for row in newest.collect()]
+        stored = self.spark.read.schema(self._stored()).parquet(self.rows_dir)
+        return stored.where(_place().isin(places)).select(self.schema.names)
 
     def read(self) -> DataFrame:
         """The rows after the last merge."""
-        return self._current().select(self.schema.names)
+        return self._current()
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace each bucket that the batch touches by what combine makes of its old and new rows.
@@ -59,7 +70,7 @@ class BatchedTable:
         batch: the table's columns. combine must treat every id by itself and keep its column.
         """
         touched = batch.select(self._bucket()).distinct()
-        old = self._current().join(touched, "_bucket", "left_semi").select(self.schema.names)
+        old = self._current(touched)
         version = uuid.uuid4().hex
         merged = combine(old.unionByName(batch.select(self.schema.names))).select(*self.schema.names, self._bucket())
         merged.withColumn("_version", F.lit(version)).write.mode("append").partitionBy("_version", "_bucket").parquet(

@@ -14,6 +14,7 @@ from hirelens.sources.batched_table import BatchedTable
 from hirelens.sources.readers import read_table
 from tests.compare import assert_matches
 from tests.conftest import data_root
+from tests.test_plans import plan_text
 
 EVENT = "event_id long, candidate_id long, stage_name string, recruiter_id long, event_date date"
 
@@ -44,6 +45,14 @@ def test_gaps_equal_those_of_all_events_at_once(spark, scratch_dir, folder):
     assert_matches(got, jobs.STAGE_GAPS_SQL, source)
 
 
+def test_reading_old_rows_for_a_merge_shuffles_none(spark, scratch_dir):
+    events = spark.createDataFrame([event(1, 5, 1), event(2, 70, 2)], EVENT)
+    jobs.keep_stage_gaps(spark, [events], scratch_dir, ids_per_bucket=10)
+    table = BatchedTable(spark, scratch_dir, jobs.STAGE_GAPS, "candidate_id", ids_per_bucket=10)
+    assert {row.event_id for row in table.read().collect()} == {1, 2}
+    assert "Exchange" not in plan_text(table.read())
+
+
 def test_merges_leave_other_buckets_alone_and_survive_failures(spark, scratch_dir):
     rows = spark.createDataFrame([(1, None), (25, None), (None, None)], "candidate_id long, application_date date")
     table = BatchedTable(spark, scratch_dir, rows.schema, "candidate_id", ids_per_bucket=10)

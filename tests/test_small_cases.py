@@ -324,3 +324,19 @@ def test_assign_ids_matches_row_number(spark):
         for r in df.select("candidate_id", F.row_number().over(Window.orderBy(*order)).alias("n")).collect()
     }
     assert got == want
+
+
+def test_distinct_rows_lie_together_in_tasks_of_limited_size(spark):
+    from hirelens.operators.sequences import distinct_by
+
+    # Made-up rows: 400 keys with two rows each, all of them twice, and rows without a key.
+    rows = spark.range(1600).selectExpr("id % 400 AS k", "id % 800 AS v").union(spark.sql("SELECT NULL, id FROM range(9)"))
+    for ranges in (False, True):
+        dealt = distinct_by(rows, "k", hot_rows=100, rows_per_task=20, ranges=ranges)
+        placed = dealt.withColumn("task", F.spark_partition_id())
+        assert {(r.k, r.v) for r in placed.collect()} == {(v % 400, v) for v in range(800)}
+        assert placed.count() == 800
+        assert placed.groupBy("k").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
+        assert placed.select("task").distinct().count() > 40
+    hot = distinct_by(rows.selectExpr("k * 0 AS k", "v"), "k", hot_rows=100)
+    assert sorted(r.v for r in hot.collect()) == list(range(800))
