@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.expressions import null_safe_join, pct, quarter_start
@@ -24,12 +24,22 @@ def _grouped_by():
     return F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in DIMENSIONS])
 
 
+def _cell(rows: DataFrame, subset: Sequence[str]) -> Column:
+    """A row's place among the groups of one subset: its name and values, NULL for the other dimensions."""
+    values = [
+        (F.col(name) if name in subset else F.lit(None).cast(rows.schema[name].dataType)).alias(name)
+        for name in DIMENSIONS
+    ]
+    return F.struct(F.lit(",".join(subset)).alias("grouped_by"), *values)
+
+
 def funnel_subtotals(events: DataFrame, candidates: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Candidates, passes and median days in stage for each subset of quarter, stage, recruiter and department.
 
     Takes each event once and one row per candidate. Events are reduced to one
     row per candidate and cell, and gaps to a count per cell and number of days,
     before either is repeated for the subsets. A gap belongs to its earlier event.
+    Where a candidate's events lie together, so do its repeated rows, and only counts are shuffled.
     """
     known = events.where(F.col("candidate_id").isNotNull())
     departments = candidates.select("candidate_id", "department")
@@ -38,8 +48,11 @@ def funnel_subtotals(events: DataFrame, candidates: DataFrame, sample_from: Data
         .agg(F.coalesce(F.max(F.col("outcome") == PASS), F.lit(False)).alias("passed"))
         .join(departments, "candidate_id", "left")
     )
-    per_candidate = seen.groupingSets([[*some, "candidate_id"] for some in SUBSETS], *DIMENSIONS, "candidate_id").agg(
-        _grouped_by().alias("grouped_by"), F.max("passed").alias("passed")
+    cells = F.array(*[_cell(seen, some) for some in SUBSETS])
+    per_candidate = (
+        seen.select("candidate_id", "passed", F.explode(cells).alias("cell"))
+        .groupBy("candidate_id", *[F.col(f"cell.{name}").alias(name) for name in ["grouped_by", *DIMENSIONS]])
+        .agg(F.max("passed").alias("passed"))
     )
     keys = ["grouped_by", *DIMENSIONS]
     counts = per_candidate.groupBy(*keys).agg(

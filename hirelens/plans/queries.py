@@ -27,6 +27,7 @@ from hirelens.operators import (
     stats,
     workload,
 )
+from hirelens.operators.sequences import ROWS_PER_TASK, distinct_by
 from hirelens.plans import jobs
 from hirelens.sources.sinks import CatalogTarget, write_parquet
 from hirelens.sources.workspace import new_run_dir
@@ -71,17 +72,17 @@ class Tables:
 
     @property
     def event_steps(self) -> DataFrame:
-        """Each stage event once, with no more than its place in its candidate's order.
+        """Each candidate's stage events once, with no more than their place in the candidate's order.
 
         Copies of an event share its id, so these columns tell events apart, and
-        removing copies shuffles no others.
+        removing copies shuffles no others. A candidate's events lie together.
         """
         return self.event_steps_with()
 
-    def event_steps_with(self, *more: str) -> DataFrame:
+    def event_steps_with(self, *more: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
         """``event_steps`` with further event columns."""
         steps = ["candidate_id", "stage_name", "event_date", "event_id"]
-        return self.raw("pipeline_events").select(*steps, *more).distinct()
+        return distinct_by(self.raw("pipeline_events").select(*steps, *more), "candidate_id", rows_per_task=rows_per_task)
 
     @property
     def offer_roles(self) -> DataFrame:
@@ -554,7 +555,8 @@ def funnel_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every subtotal of candidates, passes and stage delay for dashboards."""
     t = Tables(spark, source_dir)
     return breakdown.funnel_subtotals(
-        t.event_steps_with("recruiter_id", "outcome"),
+        # A task repeats its rows for each subset, so it takes fewer of them.
+        t.event_steps_with("recruiter_id", "outcome", rows_per_task=ROWS_PER_TASK // len(breakdown.SUBSETS) * 2),
         cleaning.dedup_candidates(t.raw("candidates")),
         sample_from=t.raw("pipeline_events"),
     )

@@ -71,3 +71,11 @@ def test_event_filters_reach_the_scan(spark, sf001):
     text = plan_text(queries.recruiter_performance(spark, sf001))
     assert "PushedFilters: [IsNotNull(candidate_id), IsNotNull(recruiter_id)]" in text
     assert "ReadSchema: struct<candidate_id:bigint,event_date:date,recruiter_id:bigint>" in text
+
+
+@pytest.mark.parametrize("name", ["stage_sequence_check", "funnel_subtotals"])
+def test_events_are_shuffled_by_candidate_alone(spark, sf001, name):
+    """Later steps then find a candidate's rows together, in tasks whose size does not grow with the table."""
+    text = plan_text(getattr(queries, name)(spark, sf001))
+    keys = [k for k in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", text) if "candidate_id" in k]
+    assert keys and all(re.fullmatch(r"candidate_id#\d+L?", key) for key in keys), keys
