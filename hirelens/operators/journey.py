@@ -111,7 +111,7 @@ def stage_sequence_check(events: DataFrame, sample_from: DataFrame | None = None
     )
     per = flagged.groupBy("candidate_id").agg(
         F.max("_order").alias("highest_stage"),
-        F.count_distinct("_order").alias("_present"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1, _order)"))).alias("_present"),
         F.count_if("_back").alias("out_of_order"),
     )
     out = per.select(
