@@ -28,6 +28,8 @@ LEAF_ROWS = 400
 FOUND = 0.93
 TRIALS = 500
 BLOCK_ROWS = 4096
+#: The part of its leaves, nearest first, in which a query looks for the least score of its results.
+FIRST_LEAVES = 1 / 8
 
 
 @dataclass
@@ -97,6 +99,33 @@ def search_leaves(forest: list[Tree], query: np.ndarray, leaves: int) -> list[tu
     return found
 
 
+class KnownScores:
+    """The sample's vectors by leaf, which tell what score a query's nearest must at least have."""
+
+    def __init__(self, forest: list[Tree], sample: np.ndarray, norm: float):
+        self.sample, self.norm = sample, norm
+        points = _lengthened(sample, norm) if forest else sample
+        homes = [tree.leaf_of(points) for tree in forest]
+        self.members = [np.argsort(home, kind="stable") for home in homes]
+        self.ends = [
+            np.cumsum(np.bincount(home, minlength=len(tree.normals) + 1))
+            for home, tree in zip(homes, forest, strict=True)
+        ]
+
+    def least(self, query: np.ndarray, leaves: list[tuple[int, int]], count: int) -> float:
+        """A score that at least so many different vectors in the first of these leaves reach."""
+        first = leaves[: math.ceil(len(leaves) * FIRST_LEAVES)]
+        inside = [
+            self.members[tree][self.ends[tree][leaf - 1] if leaf else 0 : self.ends[tree][leaf]]
+            for tree, leaf in first
+        ]
+        scores = self.sample[np.unique(np.concatenate(inside))] @ query
+        if len(scores) < count:
+            return -np.inf
+        # Sums in another order may differ in their last digits.
+        return np.partition(scores, -count)[-count] - 1e-9 * self.norm * np.linalg.norm(query)
+
+
 def leaves_to_search(forest: list[Tree], sample: np.ndarray, norm: float, near: int, share: float) -> int:
     """How many leaves a query must search to find this share of the vectors nearest to it.
 
@@ -221,6 +250,7 @@ def nearest(
         # All leaves of one tree hold every vector once, and cost no more than so many leaves of several.
         forest = forest[:1]
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
+    known = vectors.sparkSession.sparkContext.broadcast(KnownScores(forest, sample, norm))
 
     @F.pandas_udf("array<long>")
     def leaves_of(batch: pd.Series) -> pd.Series:
@@ -228,11 +258,13 @@ def nearest(
         found = [tree.leaf_of(points) * TREES + number for number, tree in enumerate(shared.value)]
         return pd.Series(list(np.stack(found, axis=1)))
 
-    @F.pandas_udf("array<long>")
-    def leaves_for(batch: pd.Series) -> pd.Series:
-        queries = _directions(_matrix(batch), norm)
-        reached = [search_leaves(shared.value, query, searched) for query in queries]
-        return pd.Series([[leaf * TREES + tree for tree, leaf in some] for some in reached])
+    @F.pandas_udf("leaves array<long>, least double")
+    def leaves_for(batch: pd.Series) -> pd.DataFrame:
+        queries = _matrix(batch)
+        reached = [search_leaves(shared.value, query, searched) for query in _directions(queries, norm)]
+        least = [known.value.least(query, some, count + 1) for query, some in zip(queries, reached, strict=True)]
+        names = [[leaf * TREES + tree for tree, leaf in some] for some in reached]
+        return pd.DataFrame({"leaves": names, "least": least})
 
     held = saved(
         classes.select(F.explode(leaves_of("vector")).alias("leaf"), "class", "vector"), "leaves"
@@ -247,13 +279,15 @@ def nearest(
     )
     queries = asking.select("vector").distinct().join(classes.select("vector", "class"), "vector")
     asked = (
-        queries.select(F.explode(leaves_for("vector")).alias("leaf"), "class", "vector")
+        queries.select(leaves_for("vector").alias("way"), "class", "vector")
+        .select(F.explode("way.leaves").alias("leaf"), "way.least", "class", "vector")
         .join(blocks, "leaf")
         .select(
             "leaf",
             F.explode(F.sequence(F.lit(0).cast("long"), F.col("last").cast("long"))).alias("block"),
             F.col("class").alias("id"),
             "vector",
+            "least",
         )
     )
 
@@ -267,12 +301,15 @@ def nearest(
             some = asks.iloc[start : start + 1024]
             scores = _matrix(some["vector"]) @ points.T
             best = np.argsort(-scores, axis=1, kind="stable")[:, : count + 1]
+            near = np.take_along_axis(scores, best, 1)
+            # What scores less than enough others of the query's leaves cannot be in its result.
+            asker, place = np.nonzero(~(near < some["least"].to_numpy()[:, None]))
             out.append(
                 pd.DataFrame(
                     {
-                        "query": np.repeat(some["id"].to_numpy(), best.shape[1]),
-                        "class": there[best].ravel(),
-                        "score": np.take_along_axis(scores, best, 1).ravel(),
+                        "query": some["id"].to_numpy()[asker],
+                        "class": there[best[asker, place]],
+                        "score": near[asker, place],
                     }
                 )
             )
